@@ -27,6 +27,10 @@ CONDITION_WORDS = [
     "section_count", "section_offset", "section_name", "is_dll", "uint32", "imports", "entry_point",
 ]
 
+# One byte of content as a regex over ISO-8859-1 text. It never matches the padding
+# character (U+0100) that the scans put before a window.
+ANY_BYTE = "[\\x00-\\xFF]"
+
 # Catalog size the scan compiles into one plan; larger catalogs are scanned in several passes.
 RULES_PER_PASS = 1000
 # Hard bound on the catalog held by the driver while compiling.
@@ -52,10 +56,10 @@ def _token_regex(t):
     jump = F.regexp_extract(t, r"\[0*([0-9]+)\]", 1)
     return (
         F.when(t.rlike(r"^[0-9A-Fa-f]{2}$"), F.concat(F.lit("\\x"), up))
-        .when(t == "??", F.lit("."))
+        .when(t == "??", F.lit(ANY_BYTE))
         .when(t.rlike(r"^[0-9A-Fa-f]\?$"), F.concat(F.lit("[\\x"), nib_hi, F.lit("0-\\x"), nib_hi, F.lit("F]")))
         .when(t.rlike(r"^\?[0-9A-Fa-f]$"), any_hi)
-        .when(t.rlike(r"^\[[0-9]+\]$"), F.concat(F.lit(".{"), jump, F.lit("}")))
+        .when(t.rlike(r"^\[[0-9]+\]$"), F.concat(F.lit(ANY_BYTE + "{"), jump, F.lit("}")))
         .when(t.startswith("("), alts)
     )
 
@@ -186,6 +190,8 @@ class Pattern:
     anchor: str | None
     lo: int | None
     hi: int | None
+    lit: str | None = None
+    lit_off: int = 0
 
 
 @dataclass
@@ -396,16 +402,40 @@ class _Translator:
         return sql, terms
 
 
+def literal_run(hex_pattern: str | None) -> tuple[str | None, int]:
+    """Longest run of literal bytes of a hex pattern, as ISO-8859-1 text, and its byte offset.
+
+    Every occurrence of the pattern contains this run at that offset, so a
+    cheap substring test can rule a window out before the regex runs.
+    """
+    if not hex_pattern:
+        return None, 0
+    best, best_off, run, run_off, off = "", 0, "", 0, 0
+    for tok in hex_pattern.split():
+        if re.fullmatch(r"[0-9A-Fa-f]{2}", tok):
+            if not run:
+                run_off = off
+            run += chr(int(tok, 16))
+            if len(run) > len(best):
+                best, best_off = run, run_off
+            off += 1
+            continue
+        run = ""
+        m = re.fullmatch(r"\[0*([0-9]+)\]", tok)
+        off += int(m.group(1)) if m else 1
+    return (best or None), best_off
+
+
 def compile_catalog(catalog: DataFrame, patterns: DataFrame) -> CompiledCatalog:
-    """Compile the valid rules of ``catalog`` (from :func:`load_signature_catalog`).
+    """Compile the catalog of :func:`load_signature_catalog`.
 
-    The catalog is code, not data: it is read once on the driver, bounded by
+    Every well-formed pattern gets an integer id; the conditions of valid rules
+    become Spark SQL predicates over the per-sample features. The catalog is
+    code, not data: it is read once on the driver, bounded by
     ``MAX_CATALOG_PATTERNS``, the way a signature engine loads its rule files.
     """
     valid = catalog.filter("valid")
-    pats = compile_patterns(patterns.dropDuplicates(RULE_KEY + ["pattern_id"])).join(
-        valid.select(*RULE_KEY), RULE_KEY, "left_semi"
-    )
+    pats = compile_patterns(patterns.dropDuplicates(RULE_KEY + ["pattern_id"])).filter("pattern_ok")
     n = pats.count()
     if n > MAX_CATALOG_PATTERNS:
         raise ValueError(f"signature catalog has {n} patterns, above the bound of {MAX_CATALOG_PATTERNS}")
@@ -420,10 +450,13 @@ def compile_catalog(catalog: DataFrame, patterns: DataFrame) -> CompiledCatalog:
         compiled.rules.append(rule)
         by_key[(r.format, r.arch, r.kind, r.rule)] = rule
     for i, p in enumerate(pat_rows):
+        lit, lit_off = literal_run(p.hex)
         pat = Pattern(i, p.format, p.arch, p.kind, p.rule, p.pattern_id, p.hex is not None, p.regex, int(p.width),
-                      p.anchor, p.lo, p.hi)
+                      p.anchor, p.lo, p.hi, lit, lit_off)
         compiled.patterns.append(pat)
-        by_key[(p.format, p.arch, p.kind, p.rule)].patterns.append(pat)
+        owner = by_key.get((p.format, p.arch, p.kind, p.rule))
+        if owner is not None:
+            owner.patterns.append(pat)
     by_name = {}
     for rule in compiled.rules:
         by_name.setdefault((rule.format, rule.arch, rule.rule), rule)

@@ -1,63 +1,115 @@
-"""Signature matching: patterns and rule conditions evaluated per sample.
-
-The compiled catalog becomes literal column expressions, grouped by
-(format, arch) in one CASE so each sample only evaluates the patterns and
-rules of its own routing key. Regexes are literals, compiled once per task.
-Anchored patterns are matched inside a short window cut from the binary at
-the anchor, so their cost does not grow with the file. Content never enters a
-shuffle: every content-derived feature is computed in the scan stage and the
-content is dropped before the only join (imports, keyed by path).
+"""Signature matching: patterns and rule conditions evaluated as joins.
+
+The compiled catalog is data. Its patterns form a small table that is
+broadcast (after a size check) and joined to *probes* of the samples: one
+probe per anchor that the sample's (format, arch) uses, holding only a short
+window of bytes around the anchor, plus one probe with the whole content for
+patterns that may occur anywhere. Each joined row then evaluates one regex,
+guarded by a cheap test for the pattern's longest literal byte run, so most
+pairs never reach the regex engine. Content never enters a shuffle: probes
+are cut in the scan stage, and only narrow match rows are aggregated by path.
+
+Rule conditions are Spark SQL predicates over per-sample features (pattern
+hits, first offsets, header fields, imports). Samples are joined to the
+broadcast rule table on (format, arch), and one CASE over the rule id picks the
+condition of each row, so the plan grows with the number of rules, not with
+the number of rules times the number of samples.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ..functions.binary import clamped_slice, latin1, u32le
 from .catalog import CompiledCatalog, Pattern, Rule
 
+# Padding put before a window; the hex and text regexes never match it.
 PAD = "Ā"
-# Patterns per array expression; larger groups are split into several arrays.
-PATTERNS_PER_ARRAY = 250
-RULES_PER_ARRAY = 250
+# Bytes of context kept on each side of a window, for fullword tests of wide text.
+CONTEXT = 2
+# Upper bound on the bytes of catalog tables sent to every task.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 META_FIELDS = [
     ("name", "string"), ("version", "string"), ("extra", "string"), ("language", "string"),
     ("bytecode", "boolean"), ("start", "bigint"), ("absoluteStart", "bigint"), ("strength", "string"),
     ("comment", "string"), ("author", "string"),
 ]
-YARA_TYPE = (
-    "array<struct<type:string,rule:string,name:string,version:string,extra:string,language:string,"
-    "bytecode:boolean,start:bigint,absoluteStart:bigint,strength:string,comment:string,author:string>>"
+RECORD_TYPE = (
+    "struct<type:string,rule:string,name:string,version:string,extra:string,language:string,"
+    "bytecode:boolean,start:bigint,absoluteStart:bigint,strength:string,comment:string,author:string>"
 )
+YARA_TYPE = f"array<{RECORD_TYPE}>"
 
+PATTERN_SCHEMA = (
+    "pidx int, format string, arch string, kind string, rule string, pattern_id string, is_hex boolean, "
+    "anchor string, lo bigint, hi bigint, width bigint, lit string, lit_off int, probe string, mode string, sre string"
+)
 
-def _chunks(items, size):
-    return [items[i : i + size] for i in range(0, len(items), size)] or [[]]
 
+# ---------------------------------------------------------------------------
+# Catalog tables
 
-def _per_group(compiled: CompiledCatalog, items_by_group: dict, build, element_type: str) -> Column:
-    """CASE over (format, arch): each branch is the concatenated array built for that group."""
-    expr = None
-    for (fmt, arch), items in sorted(items_by_group.items()):
-        if not items:
-            continue
-        arrays = [F.array(*[build(x) for x in chunk]) for chunk in _chunks(items, PATTERNS_PER_ARRAY)]
-        arr = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
-        cond = (F.col("format") == fmt) & (F.col("arch") == arch)
-        expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
-    empty = F.array().cast(element_type)
-    return empty if expr is None else expr.otherwise(empty)
 
+def _checked_broadcast(df: DataFrame, approx_bytes: int, what: str) -> DataFrame:
+    if approx_bytes > MAX_BROADCAST_BYTES:
+        raise ValueError(f"{what} needs about {approx_bytes} bytes, above the broadcast bound {MAX_BROADCAST_BYTES}")
+    return F.broadcast(df)
 
-def anchor_offset(anchor: str | None) -> Column | None:
-    """File offset of a pattern anchor; NULL when undefined for the sample."""
-    if anchor is None:
-        return None
+
+def _search_regex(p: Pattern, mode: str) -> str:
+    if mode == "anchored" and p.anchor is not None:
+        span = int(p.hi) - int(p.lo)
+        return f"(?s)^(.{{{CONTEXT}}}.{{0,{span}}}?)(?:{p.regex})"
+    if mode == "all":
+        return f"(?s)(?=(?:{p.regex}))"
+    return f"(?s)(?:{p.regex})"
+
+
+def pattern_frame(spark: SparkSession, compiled: CompiledCatalog, modes=("anchored",), patterns=None) -> DataFrame:
+    """The compiled patterns as a broadcast table, one row per pattern and search mode.
+
+    modes: "anchored" (smallest start under the pattern's own anchor; NULL
+    anchor means anywhere), "first" (first occurrence anywhere, for ``@$x``
+    terms), "all" (every occurrence anywhere).
+    """
+    rows, size = [], 0
+    pats = compiled.patterns if patterns is None else patterns
+    for mode in modes:
+        for p in pats:
+            if mode == "first" and patterns is None and p.idx not in compiled.first_patterns:
+                continue
+            probe = p.anchor if mode == "anchored" else None
+            sre = _search_regex(p, mode)
+            size += len(sre) + 200
+            rows.append((p.idx, p.format, p.arch, p.kind, p.rule, p.pattern_id, p.is_hex, p.anchor, p.lo, p.hi,
+                         p.width, p.lit, p.lit_off, probe, mode, sre))
+    df = spark.createDataFrame(rows, PATTERN_SCHEMA)
+    return _checked_broadcast(df, size, "pattern table")
+
+
+def _anchor_bounds(patterns, modes) -> dict:
+    """(format, arch) -> {probe anchor: (min lo, max end)}; probe None is the whole content."""
+    out: dict = {}
+    for mode in modes:
+        for p in patterns:
+            probe = p.anchor if mode == "anchored" else None
+            group = out.setdefault((p.format, p.arch), {})
+            if probe is None:
+                group[None] = None
+                continue
+            lo, end = int(p.lo), int(p.hi) + int(p.width)
+            cur = group.get(probe)
+            group[probe] = (lo, end) if cur is None else (min(cur[0], lo), max(cur[1], end))
+    return out
+
+
+def anchor_base(anchor: str) -> Column:
+    """File offset of an anchor for the sample; NULL when it is undefined."""
     if anchor == "entry":
         return F.col("entry_offset")
     if anchor == "file":
@@ -65,105 +117,142 @@ def anchor_offset(anchor: str | None) -> Column | None:
     if anchor == "overlay":
         return F.when(F.col("overlay_size") > 0, F.col("overlay_offset"))
     if anchor.startswith("section:"):
-        return F.get(F.col("section_offsets"), int(anchor.split(":", 1)[1]))
+        return F.get(F.col("section_offsets"), int(anchor.split(":", 1)[1])).cast("long")
     return F.lit(None).cast("long")
 
 
-def anchored_start(p: Pattern) -> Column:
-    """Smallest start s with anchor+lo <= s <= anchor+hi where ``p`` occurs, else NULL."""
-    if p.anchor is None:
-        return first_start(p)
-    base = anchor_offset(p.anchor) + F.lit(p.lo)
-    span = int(p.hi) - int(p.lo)
-    length = F.col("length")
-    pad = F.when(base >= 2, F.lit("")).when(base == 1, F.lit(PAD)).otherwise(F.lit(PAD * 2))
-    ws = F.greatest(base - 2, F.lit(0))
-    size = (base - ws) + span + p.width + 2
-    window = F.concat(pad, F.decode(clamped_slice(F.col("content"), ws, size, length), "ISO-8859-1"))
-    prefix = F.regexp_extract(window, f"(?s)^(.{{2}}.{{0,{span}}}?)(?:{p.regex})", 1)
-    ok = (base >= 0) & (base <= length) & (F.length(prefix) >= 2)
-    return F.when(ok, base + F.length(prefix) - 2)
-
-
-def first_start(p: Pattern) -> Column:
-    """Start of the first occurrence of ``p`` anywhere in the sample, else NULL."""
-    pos = F.regexp_instr(F.col("text"), F.lit(f"(?s){p.regex}"), F.lit(0))
-    return F.when(pos > 0, (pos - 1).cast("long"))
-
-
-def all_starts(p: Pattern) -> Column:
-    """Lengths of the pieces between all (overlapping) occurrences, for :func:`explode_starts`."""
-    parts = F.split(F.concat(F.lit(PAD), F.col("text")), f"(?s)(?={p.regex})", -1)
-    return F.transform(parts, lambda s: F.length(s).cast("long"))
-
-
-def _pattern_struct(p: Pattern, start: Column) -> Column:
-    return F.struct(
-        F.lit(p.idx).alias("p"),
-        F.lit(p.kind).alias("kind"),
-        F.lit(p.rule).alias("rule"),
-        F.lit(p.pattern_id).alias("pattern_id"),
-        F.lit(p.anchor).cast("string").alias("anchor"),
-        F.lit(p.lo).cast("long").alias("lo"),
-        F.lit(p.hi).cast("long").alias("hi"),
-        F.lit(p.is_hex).alias("is_hex"),
-        start.alias("s"),
-    )
+PROBE_TYPE = "array<struct<probe:string,base:bigint,wstart:bigint,wtext:string>>"
 
 
-HIT_TYPE = "array<struct<p:int,kind:string,rule:string,pattern_id:string,anchor:string,lo:bigint,hi:bigint,is_hex:boolean,s:bigint>>"
+def _probe(anchor: str | None, bounds) -> Column:
+    content, length = F.col("content"), F.col("length")
+    if anchor is None:
+        return F.struct(
+            F.lit(None).cast("string").alias("probe"), F.lit(0).cast("long").alias("base"),
+            F.lit(0).cast("long").alias("wstart"), latin1(content).alias("wtext"),
+        )
+    lo, end = bounds
+    base = anchor_base(anchor)
+    wstart = F.greatest(base + lo - CONTEXT, F.lit(0).cast("long"))
+    wend = base + end + CONTEXT
+    ok = base.isNotNull() & (base + lo <= length)
+    wtext = F.when(ok, F.decode(clamped_slice(content, wstart, F.least(wend - wstart, F.lit(2**31 - 1)), length), "ISO-8859-1"))
+    return F.struct(F.lit(anchor).alias("probe"), base.alias("base"), wstart.alias("wstart"), wtext.alias("wtext"))
 
 
-def _by_group(items):
-    out = {}
-    for x in items:
-        out.setdefault((x.format, x.arch), []).append(x)
-    return out
+def probes_column(patterns, modes) -> Column:
+    """Per sample: the probes its (format, arch) needs, as an array (one CASE branch per group)."""
+    expr = None
+    for (fmt, arch), group in sorted(_anchor_bounds(patterns, modes).items()):
+        arr = F.array(*[_probe(a, b) for a, b in sorted(group.items(), key=lambda kv: (kv[0] is not None, kv[0] or ""))])
+        cond = (F.col("format") == fmt) & (F.col("arch") == arch)
+        expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
+    empty = F.array().cast(PROBE_TYPE)
+    return empty if expr is None else expr.otherwise(empty)
+
+
+# ---------------------------------------------------------------------------
+# Samples, probes and pattern matches
 
 
 def prepare_samples(samples: DataFrame) -> DataFrame:
-    """Structure columns plus ``text`` and section arrays used by patterns and conditions."""
+    """Structure columns (sections, entry point, overlay) and section arrays used by conditions."""
     from .structure import with_structure
 
     df = with_structure(samples)
-    return (
-        df.withColumn("text", latin1(F.col("content")))
-        .withColumn("section_offsets", F.transform("sections", lambda s: s["raw_offset"]))
-        .withColumn("section_names", F.transform("sections", lambda s: s["name"]))
+    return df.withColumn("section_offsets", F.transform("sections", lambda s: s["raw_offset"])).withColumn(
+        "section_names", F.transform("sections", lambda s: s["name"])
     )
 
 
-def with_pattern_hits(df: DataFrame, compiled: CompiledCatalog, mode: str = "anchored", patterns=None) -> DataFrame:
-    """Add ``hits``: matched patterns of the sample's (format, arch) with their start.
+def probe_rows(samples: DataFrame, compiled: CompiledCatalog, modes=("anchored",), patterns=None,
+               keep: list | None = None) -> DataFrame:
+    """One row per sample and catalog pattern of its (format, arch) with ``s``, the match start or NULL.
 
-    mode "anchored": smallest start under the pattern's own anchor and range.
-    mode "first": first occurrence anywhere, whatever the anchor.
-    mode "all": lengths between all occurrences (see :func:`explode_starts`).
+    ``samples`` are prepared samples (see :func:`prepare_samples`); ``keep``
+    lists sample columns carried to every row (content is never carried).
     """
+    spark = samples.sparkSession
     pats = compiled.patterns if patterns is None else patterns
-    if mode == "all":
-        build = lambda p: _pattern_struct(p, F.lit(None).cast("long")).withField("pieces", all_starts(p))
-        arr = _per_group(compiled, _by_group(pats), build, HIT_TYPE.replace("s:bigint>>", "s:bigint,pieces:array<bigint>>>"))
-        return df.withColumn("hits", F.filter(arr, lambda x: F.size(x["pieces"]) > 1))
-    start = anchored_start if mode == "anchored" else first_start
-    arr = _per_group(compiled, _by_group(pats), lambda p: _pattern_struct(p, start(p)), HIT_TYPE)
-    return df.withColumn("hits", F.filter(arr, lambda x: x["s"].isNotNull()))
-
-
-def explode_starts(df: DataFrame, keep: list) -> DataFrame:
-    """One row per occurrence from ``hits`` built in mode "all"."""
-    rows = df.select(*keep, F.explode("hits").alias("h")).select(
-        *keep, "h.kind", "h.rule", "h.pattern_id", "h.is_hex", F.posexplode("h.pieces").alias("i", "piece")
+    keep = keep or []
+    frame = pattern_frame(spark, compiled, modes, patterns)
+    base_cols = ["path", "format", "arch", "length"] + [k for k in keep if k not in ("path", "format", "arch", "length")]
+    probes = samples.select(*base_cols, F.explode_outer(probes_column(pats, modes)).alias("pr")).select(
+        *base_cols, "pr.probe", "pr.base", "pr.wstart", "pr.wtext"
+    )
+    joined = probes.join(
+        frame.withColumnRenamed("format", "_f").withColumnRenamed("arch", "_a").withColumnRenamed("probe", "_probe"),
+        (F.col("format") == F.col("_f")) & (F.col("arch") == F.col("_a")) & F.col("probe").eqNullSafe(F.col("_probe")),
+        "left",
+    )
+    return joined.withColumn("s", _match_start()).drop("_f", "_a", "_probe")
+
+
+def _match_start() -> Column:
+    wtext, lit = F.col("wtext"), F.col("lit")
+    span = F.col("hi") - F.col("lo")
+    rel = F.col("base") + F.col("lo") - F.col("wstart")
+    c = F.least(rel, F.lit(CONTEXT))
+    piece = F.concat(
+        F.repeat(F.lit(PAD), (F.lit(CONTEXT) - c).cast("int")),
+        F.substring(wtext, (rel - c + 1).cast("int"), (c + span + F.col("width") + CONTEXT).cast("int")),
+    )
+    fixed = span == 0
+    lit_in_piece = lit.isNull() | F.when(
+        fixed, F.substring(piece, (F.col("lit_off") + CONTEXT + 1).cast("int"), F.length(lit)) == lit
+    ).otherwise(F.instr(piece, lit) > 0)
+    prefix = F.call_function("regexp_extract", piece, F.col("sre"), F.lit(1))
+    anchored = F.when(
+        F.col("probe").isNotNull() & wtext.isNotNull() & (rel >= 0) & lit_in_piece & (F.length(prefix) >= CONTEXT),
+        F.col("base") + F.col("lo") + F.length(prefix) - CONTEXT,
+    )
+    lit_in_text = lit.isNull() | (F.instr(wtext, lit) > 0)
+    pos = F.call_function("regexp_instr", wtext, F.col("sre"), F.lit(0))
+    anywhere = F.when(lit_in_text & (pos > 0), (pos - 1).cast("long"))
+    return F.when(F.col("pidx").isNull(), F.lit(None).cast("long")).when(
+        F.col("probe").isNull(), anywhere
+    ).otherwise(anchored.cast("long"))
+
+
+def match_rows(samples: DataFrame, compiled: CompiledCatalog, mode: str = "anchored", patterns=None) -> DataFrame:
+    """Matching (sample, pattern) pairs: path, kind, rule, pattern_id, anchor, lo, hi, is_hex, start."""
+    rows = probe_rows(samples, compiled, (mode,), patterns)
+    return rows.filter(F.col("s").isNotNull()).select(
+        "path", "kind", "rule", "pattern_id", "anchor", "lo", "hi", "is_hex", F.col("s").alias("start")
     )
-    w = Window.partitionBy(*keep, "kind", "rule", "pattern_id").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def all_occurrences(samples: DataFrame, compiled: CompiledCatalog, patterns) -> DataFrame:
+    """Every start of every pattern in ``patterns``: path, kind, rule, pattern_id, start.
+
+    The text is split before each (overlapping) occurrence with a zero-width
+    lookahead; the piece lengths are summed in order to give the starts.
+    """
+    spark = samples.sparkSession
+    frame = pattern_frame(spark, compiled, ("all",), patterns)
+    text = samples.select("path", "format", "arch", F.concat(F.lit(PAD), latin1(F.col("content"))).alias("wtext"))
+    joined = text.join(frame.select("format", "arch", "kind", "rule", "pattern_id", "lit", "sre"), ["format", "arch"])
+    pieces = F.when(
+        F.col("lit").isNull() | (F.instr("wtext", F.col("lit")) > 0),
+        F.call_function("split", F.col("wtext"), F.col("sre"), F.lit(-1)),
+    )
+    keys = ["path", "kind", "rule", "pattern_id"]
+    split = joined.select(*keys, F.transform(pieces, lambda s: F.length(s).cast("long")).alias("lens")).filter(
+        F.size("lens") > 1
+    )
+    rows = split.select(*keys, F.size("lens").alias("n"), F.posexplode("lens").alias("i", "piece"))
+    w = Window.partitionBy(*keys).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.withColumn("start", F.sum("piece").over(w) - 1)
-        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*keep, "kind", "rule", "pattern_id")))
         .filter(F.col("i") < F.col("n") - 1)
-        .drop("piece", "n", "i")
+        .select(*keys, "start")
     )
 
 
+# ---------------------------------------------------------------------------
+# Per-sample features and rule evaluation
+
+
 def imports_features(import_entries: DataFrame, ordinal_names: DataFrame) -> DataFrame:
     """Per path: lower-case ``dll|name`` and ``dll#ordinal`` sets used by import conditions."""
     from .imports import resolve_ordinals
@@ -178,6 +267,10 @@ def imports_features(import_entries: DataFrame, ordinal_names: DataFrame) -> Dat
     )
 
 
+FEATURE_COLUMNS = ["format", "arch", "length", "section_count", "section_offsets", "section_names", "is_dll",
+                   "overlay_offset", "overlay_size", "entry_offset"]
+
+
 def sample_features(
     samples: DataFrame,
     compiled: CompiledCatalog,
@@ -187,136 +280,132 @@ def sample_features(
 ) -> DataFrame:
     """Every feature a rule condition reads, one row per accepted sample, content dropped.
 
-    Columns: path, format, arch, length, hit_ids, first_map, u32_<off>, section
-    features, overlay, entry_offset, imp_names, imp_ords and ``keep``.
+    Columns: path, format, arch, length, hit_ids (patterns that match under
+    their anchor), first_map (pattern id -> first offset, for ``@$x``),
+    u32_<off>, section fields, overlay, entry_offset, imp_names, imp_ords and
+    ``keep``. One shuffle of one narrow row per sample (the probe rows of a
+    sample are combined map-side).
     """
-    df = with_pattern_hits(prepare_samples(samples), compiled, "anchored")
-    df = df.withColumn("hit_ids", F.transform("hits", lambda x: x["p"]))
-    firsts = [p for p in compiled.patterns if p.idx in compiled.first_patterns]
-    if firsts:
-        arr = _per_group(compiled, _by_group(firsts), lambda p: F.struct(F.lit(p.idx).alias("k"), first_start(p).alias("v")),
-                         "array<struct<k:int,v:bigint>>")
-        df = df.withColumn("first_map", F.map_from_entries(F.filter(arr, lambda x: x["v"].isNotNull())))
-    else:
-        df = df.withColumn("first_map", F.create_map().cast("map<int,bigint>"))
+    df = prepare_samples(samples)
     for off in sorted(compiled.u32_offsets):
         df = df.withColumn(f"u32_{off}", u32le(F.col("content"), F.lit(off), F.col("length")))
-    cols = ["path", "format", "arch", "length", "hits", "hit_ids", "first_map", "section_count", "section_offsets",
-            "section_names", "is_dll", "overlay_offset", "overlay_size", "entry_offset"]
-    cols += [f"u32_{off}" for off in sorted(compiled.u32_offsets)] + [k for k in keep if k not in cols]
-    df = df.select(*cols)
+    carried = FEATURE_COLUMNS + [f"u32_{off}" for off in sorted(compiled.u32_offsets)]
+    carried += [k for k in keep if k not in carried and k != "path"]
+    modes = ("anchored", "first") if compiled.first_patterns else ("anchored",)
+    rows = probe_rows(df, compiled, modes, keep=carried)
+    hit = F.when((F.col("mode") == "anchored") & F.col("s").isNotNull(), F.col("pidx"))
+    first = F.when((F.col("mode") == "first") & F.col("s").isNotNull(), F.struct(F.col("pidx").alias("k"), F.col("s").alias("v")))
+    feats = rows.groupBy("path").agg(
+        *[F.first(c).alias(c) for c in carried],
+        F.collect_set(hit).alias("hit_ids"),
+        F.map_from_entries(F.collect_list(first)).alias("first_map"),
+    )
     if compiled.uses_imports and import_entries is not None:
-        feats = imports_features(import_entries, ordinal_names)
-        df = df.join(feats, "path", "left")
+        feats = feats.join(imports_features(import_entries, ordinal_names), "path", "left")
     else:
-        df = df.withColumn("imp_names", F.lit(None).cast("array<string>")).withColumn(
+        feats = feats.withColumn("imp_names", F.lit(None).cast("array<string>")).withColumn(
             "imp_ords", F.lit(None).cast("array<string>")
         )
-    return df
+    return feats
 
 
-def _meta_value(rule: Rule, key: str, typ: str) -> Column:
+def _meta_value(rule: Rule, key: str, typ: str):
     raw = rule.meta.get(key)
     if raw is None:
-        return F.lit(None).cast(typ)
+        return None
     if typ == "boolean":
-        return F.lit({"true": True, "false": False}.get(raw)).cast("boolean")
+        return {"true": True, "false": False}.get(raw)
     if typ == "bigint":
-        return F.lit(int(raw) if re.fullmatch(r"[+-]?\d+", raw.strip()) else None).cast("bigint")
-    return F.lit(raw).cast("string")
+        return int(raw) if re.fullmatch(r"[+-]?\d+", raw.strip()) else None
+    return raw
 
 
-def rule_struct(rule: Rule, holds: Column) -> Column:
-    return F.struct(
-        F.lit(rule.idx).alias("r"),
-        F.lit(rule.kind).alias("kind"),
-        F.lit(rule.rule).alias("rule"),
-        F.lit(rule.private).alias("private"),
-        holds.alias("holds"),
-    )
+QUANTIFIED = re.compile(r"^\s*(all|any|\d+)\s+of\s+them\s*$")
+
+RULE_SCHEMA = (
+    f"ridx int, format string, arch string, kind string, rule string, private boolean, pids array<int>, "
+    f"quantified boolean, need int, record {RECORD_TYPE}"
+)
 
 
-def match_record(rule: Rule) -> Column:
-    """The reported match record of a rule: type, rule and metadata less internal keys."""
-    return F.struct(
-        F.lit(rule.kind).alias("type"),
-        F.lit(rule.rule).alias("rule"),
-        *[_meta_value(rule, k, t).alias(k) for k, t in META_FIELDS],
-    )
+def rule_frame(spark: SparkSession, compiled: CompiledCatalog) -> DataFrame:
+    """The compiled rules as a broadcast table: id, key, pattern ids, quantifier and match record."""
+    rows, size = [], 0
+    for r in compiled.rules:
+        m = QUANTIFIED.match(r.condition) if r.condition else None
+        quantified = r.condition is None or m is not None
+        need = None
+        if quantified:
+            word = m.group(1) if m else "any"
+            need = {"all": len(r.patterns), "any": 1}.get(word) or int(word)
+        record = (r.kind, r.rule, *[_meta_value(r, k, t) for k, t in META_FIELDS])
+        size += 300 + sum(len(str(v)) for v in record if v is not None)
+        rows.append((r.idx, r.format, r.arch, r.kind, r.rule, r.private, [p.idx for p in r.patterns], quantified, need, record))
+    return _checked_broadcast(spark.createDataFrame(rows, RULE_SCHEMA), size, "rule table")
 
 
-def holds_expr(rule: Rule) -> Column:
-    return F.coalesce(F.expr(rule.sql), F.lit(False))
+def _case(key: str, branches: list[tuple[int, str]], default: str = "NULL") -> Column:
+    if not branches:
+        return F.expr(default)
+    body = " ".join(f"WHEN {i} THEN ({sql})" for i, sql in branches)
+    return F.expr(f"CASE {key} {body} ELSE {default} END")
 
 
-RULE_TYPE = "array<struct<r:int,kind:string,rule:string,private:boolean,holds:boolean>>"
+def holds_column(compiled: CompiledCatalog) -> Column:
+    """The truth of the row's rule condition (``ridx`` selects it); undefined operands give false."""
+    return F.coalesce(_case("ridx", [(r.idx, r.sql) for r in compiled.rules]), F.lit(False))
 
 
-def with_rule_results(features: DataFrame, compiled: CompiledCatalog) -> DataFrame:
-    """Add ``rules``: every rule of the sample's (format, arch) with whether its condition holds."""
-    arr = _per_group(compiled, _by_group(compiled.rules), lambda r: rule_struct(r, holds_expr(r)), RULE_TYPE)
-    return features.withColumn("rules", arr)
+def rule_rows(features: DataFrame, compiled: CompiledCatalog) -> DataFrame:
+    """One row per sample and rule of its (format, arch): features plus rule columns and ``holds``."""
+    rules = rule_frame(features.sparkSession, compiled)
+    joined = features.join(rules, ["format", "arch"])
+    return joined.withColumn("holds", holds_column(compiled))
 
 
-def with_yara(features: DataFrame, compiled: CompiledCatalog) -> DataFrame:
-    """Add ``yara``: sorted match records of the non-private rules that hold; NULL when none."""
-    public = [r for r in compiled.rules if not r.private]
-    arr = _per_group(
-        compiled, _by_group(public), lambda r: F.when(holds_expr(r), match_record(r)), YARA_TYPE
+def with_yara(features: DataFrame, compiled: CompiledCatalog, keep=()) -> DataFrame:
+    """Per sample: ``yara``, the match records of its non-private rules that hold, sorted; NULL when none.
+
+    The rule join is a broadcast join, so it keeps the path partitioning of the
+    features and the regrouping by path needs no further shuffle.
+    """
+    rows = rule_rows(features, compiled)
+    rec = F.when(F.col("holds") & ~F.col("private"), F.col("record"))
+    cols = [c for c in features.columns if c != "path"]
+    out = features.join(
+        rows.groupBy("path").agg(F.array_sort(F.collect_list(rec)).alias("_yara")), "path", "left"
     )
-    matched = F.filter(arr, lambda x: x.isNotNull())
-    return features.withColumn("yara", F.when(F.size(matched) > 0, F.array_sort(matched)))
+    return out.withColumn("yara", F.when(F.size("_yara") > 0, F.col("_yara")).cast(YARA_TYPE)).drop("_yara")
+
+
+TERM_SCHEMA = "tidx int, format string, arch string, kind string, rule string, term_kind string, term int"
 
 
 def term_rows(features: DataFrame, compiled: CompiledCatalog, kind: str, with_value: bool) -> DataFrame:
     """One row per sample, rule and condition term of ``kind`` (integer, section, overlay, imports)."""
-    items = []
+    rows, holds, values = [], [], []
     for rule in compiled.rules:
         n = 0
         for term in rule.terms:
             if kind in term.kinds:
-                items.append((rule, n, term))
+                t = len(rows)
+                rows.append((t, rule.format, rule.arch, rule.kind, rule.rule, kind, n))
+                holds.append((t, term.sql))
+                values.append((t, term.value_sql or "NULL"))
                 n += 1
-
-    class _Item:
-        def __init__(self, rule, n, term):
-            self.format, self.arch, self.rule, self.n, self.term = rule.format, rule.arch, rule, n, term
-
-    objs = [_Item(*x) for x in items]
-
-    def build(it):
-        value = F.expr(it.term.value_sql).cast("long") if it.term.value_sql else F.lit(None).cast("long")
-        return F.struct(
-            F.lit(it.rule.kind).alias("kind"),
-            F.lit(it.rule.rule).alias("rule"),
-            F.lit(it.n).alias("term"),
-            value.alias("value"),
-            F.coalesce(F.expr(it.term.sql), F.lit(False)).alias("holds"),
-        )
-
-    arr = _per_group(compiled, _by_group(objs), build,
-                     "array<struct<kind:string,rule:string,term:int,value:bigint,holds:boolean>>")
-    out = features.select("path", F.explode(arr).alias("t")).select("path", "t.*")
+    spark = features.sparkSession
+    frame = _checked_broadcast(spark.createDataFrame(rows, TERM_SCHEMA), 200 * len(rows), "term table")
+    out = features.join(frame, ["format", "arch"])
+    out = out.withColumn("value", _case("tidx", values).cast("long")).withColumn(
+        "holds", F.coalesce(_case("tidx", holds), F.lit(False))
+    )
     cols = ["path", "kind", "rule", "term"] + (["value"] if with_value else []) + ["holds"]
     return out.select(*cols)
 
 
-QUANTIFIED = re.compile(r"^\s*(all|any|\d+)\s+of\s+them\s*$")
-
-
 def quantified_rows(features: DataFrame, compiled: CompiledCatalog) -> DataFrame:
     """Rules whose condition counts their patterns: matched count and whether the count holds."""
-    rules = [r for r in compiled.rules if r.condition is None or QUANTIFIED.match(r.condition)]
-
-    def build(r: Rule):
-        ids = F.array(*[F.lit(p.idx) for p in r.patterns])
-        matched = F.size(F.array_intersect(F.col("hit_ids"), ids))
-        m = QUANTIFIED.match(r.condition or "any of them")
-        need = {"all": len(r.patterns), "any": 1}.get(m.group(1)) or int(m.group(1))
-        return F.struct(
-            F.lit(r.kind).alias("kind"), F.lit(r.rule).alias("rule"), matched.alias("matched"),
-            (matched >= need).alias("holds"),
-        )
-
-    arr = _per_group(compiled, _by_group(rules), build, "array<struct<kind:string,rule:string,matched:int,holds:boolean>>")
-    return features.select("path", F.explode(arr).alias("q")).select("path", "q.*")
+    rules = rule_frame(features.sparkSession, compiled).filter("quantified")
+    out = features.join(rules, ["format", "arch"])
+    matched = F.size(F.array_intersect(F.col("hit_ids"), F.col("pids")))
+    return out.select("path", "kind", "rule", matched.alias("matched"), (matched >= F.col("need")).alias("holds"))

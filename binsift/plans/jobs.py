@@ -111,15 +111,9 @@ def _prepared(spark, folder):
     return inputs, compiled, samples
 
 
-def _hit_rows(df: DataFrame, start_name: str = "start") -> DataFrame:
-    return df.select("path", F.explode("hits").alias("h")).select(
-        "path", "h.kind", "h.rule", "h.pattern_id", "h.anchor", "h.lo", "h.hi", "h.is_hex", F.col("h.s").alias(start_name)
-    )
-
-
 def _anchored(spark, folder):
     _, compiled, samples = _prepared(spark, folder)
-    return _hit_rows(M.with_pattern_hits(samples, compiled, "anchored"))
+    return M.match_rows(samples, compiled, "anchored")
 
 
 def match_at_entry(spark, folder):
@@ -143,15 +137,14 @@ def match_anywhere(spark, folder):
 
 def match_first_offset(spark, folder):
     _, compiled, samples = _prepared(spark, folder)
-    rows = _hit_rows(M.with_pattern_hits(samples, compiled, "first"), "first_offset")
-    return rows.select("path", "kind", "rule", "pattern_id", "first_offset")
+    rows = M.match_rows(samples, compiled, "first", patterns=compiled.patterns)
+    return rows.select("path", "kind", "rule", "pattern_id", F.col("start").alias("first_offset"))
 
 
 def _all_occurrences(spark, folder, hex_patterns: bool):
     _, compiled, samples = _prepared(spark, folder)
     pats = [p for p in compiled.patterns if p.is_hex == hex_patterns]
-    df = M.with_pattern_hits(samples, compiled, "all", patterns=pats)
-    return M.explode_starts(df, ["path"]).select("path", "kind", "rule", "pattern_id", "start")
+    return M.all_occurrences(samples, compiled, pats)
 
 
 def match_hex_pattern(spark, folder):

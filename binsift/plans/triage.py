@@ -54,8 +54,16 @@ class TriageInputs:
                             self.import_entries, self.ordinal_names)
 
 
+_COMPILED: dict = {}
+
+
 def compiled_catalog(inputs: TriageInputs) -> K.CompiledCatalog:
-    return K.compile_catalog(K.load_signature_catalog(inputs.rules, inputs.patterns), inputs.patterns)
+    """The compiled catalog of the inputs, compiled once per session and catalog plan."""
+    spark = inputs.rules.sparkSession
+    key = (spark.sparkContext.applicationId, inputs.rules.semanticHash(), inputs.patterns.semanticHash())
+    if key not in _COMPILED:
+        _COMPILED[key] = K.compile_catalog(K.load_signature_catalog(inputs.rules, inputs.patterns), inputs.patterns)
+    return _COMPILED[key]
 
 
 def accepted(inputs: TriageInputs) -> DataFrame:
@@ -71,9 +79,9 @@ def features(inputs: TriageInputs, compiled: K.CompiledCatalog, keep=("sha256",
 
 def scan_rows(inputs: TriageInputs, compiled: K.CompiledCatalog, keep=()) -> DataFrame:
     """One row per accepted sample and rule of its format and arch: (path, kind, rule, private, holds)."""
-    f = M.with_rule_results(features(inputs, compiled, keep=("family", "sha256") + tuple(keep)), compiled)
+    f = M.rule_rows(features(inputs, compiled, keep=("family", "sha256") + tuple(keep)), compiled)
     cols = ["path", "format", "arch"] + [c for c in ("family", "sha256") + tuple(keep) if c in f.columns]
-    return f.select(*cols, F.explode("rules").alias("x")).select(*cols, "x.kind", "x.rule", "x.private", "x.holds")
+    return f.select(*cols, "kind", "rule", "private", "holds")
 
 
 def signature_scan(inputs: TriageInputs, compiled: K.CompiledCatalog | None = None) -> DataFrame:
