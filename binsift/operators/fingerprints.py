@@ -219,8 +219,10 @@ def similar_samples(samples: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     Jaccard estimated from bottom-1024 sketches of the 8-byte shingle sets
     (exact when both sets have at most 1024 shingles).
     """
-    sk = distinct_contents(samples).select("sha", _sketch_udf("content").alias("s"))
-    sk = sk.select("sha", "s.sketch", "s.minhash").filter(F.col("sketch").isNotNull())
+    # Sketches are computed where the content is read; only the narrow sketches
+    # are shuffled to keep one per distinct content, never the content itself.
+    sk = samples.select(F.sha2("content", 256).alias("sha"), _sketch_udf("content").alias("s"))
+    sk = sk.select("sha", "s.sketch", "s.minhash").filter(F.col("sketch").isNotNull()).dropDuplicates(["sha"])
     n_bands = MINHASH_BINS // BAND_ROWS
     bands = sk.select(
         "sha",

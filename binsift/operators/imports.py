@@ -129,25 +129,31 @@ def import_similarity(import_entries: DataFrame, ordinal_names: DataFrame, thres
     ).dropDuplicates(["path_a", "path_b"])
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node with the smallest node id of its component (min-label propagation).
-
-    ``nodes(id)``, ``edges(src, dst)``. Each round is a join and an aggregation;
-    lineage is cut with ``checkpoint()`` into the session's checkpoint folder.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each node with the smallest node id of its component.
+
+    ``nodes(id)``, ``edges(src, dst)``. Each round takes the smallest label
+    over a node's neighbours and then jumps to the label of its label, so the
+    number of rounds grows with the log of the component diameter. It runs
+    until no label changes; lineage is cut with ``checkpoint()`` into the
+    session's checkpoint folder every round.
     """
     from ..session import checkpoint_dir
 
     checkpoint_dir(nodes.sparkSession)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select(F.col("id"), F.col("id").alias("label"))
-    for _ in range(max_rounds):
+    labels = nodes.select(F.col("id"), F.col("id").alias("label")).checkpoint()
+    while True:
         proposed = und.join(labels, und["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        new = labels.unionByName(proposed).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+        step = labels.unionByName(proposed).groupBy("id").agg(F.min("label").alias("label"))
+        hop = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.id"), "left").select(
+            F.col("s.id").alias("id"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")
+        )
+        new = hop.checkpoint()
         changed = new.alias("n").join(labels.alias("o"), "id").filter(F.col("n.label") != F.col("o.label")).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def similarity_clusters(import_entries: DataFrame, ordinal_names: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -363,9 +363,10 @@ def merge_families(spark, folder):
 # --- pipelines ----------------------------------------------------------------
 
 def analyze_corpus(spark, folder):
-    res = T.analyze_corpus(_inputs(spark, folder))
-    S.write_results(res, scratch_folder(spark, "results"))
-    return res
+    """Nested results of the corpus, written as JSON Lines (nulls kept) and read back."""
+    out = scratch_folder(spark, "results")
+    S.write_results(T.analyze_corpus(_inputs(spark, folder)).select(*O.RESULT_COLUMNS), out)
+    return S.read_results_folder(spark, out, O.RESULT_DDL)
 
 
 def triage_directory(spark, folder):
@@ -432,3 +433,16 @@ def similar_samples(spark, folder):
     from ..operators import fingerprints as H
 
     return H.similar_samples(C.accepted_samples(_t(spark, folder, "binaries")))
+
+
+# --- SQL statements of job results --------------------------------------------
+
+def stated_sql() -> dict[str, str]:
+    """DuckDB SQL that states the result of a job over its tables (as views named after them).
+
+    Kept beside the jobs as ``<job>.sql`` for the jobs whose whole result SQL
+    can state; the tests compare each job with its statement.
+    """
+    from pathlib import Path
+
+    return {p.stem: p.read_text() for p in sorted(Path(__file__).parent.glob("*.sql"))}

@@ -18,11 +18,18 @@ BINARIES_DDL = "path string, family string, length bigint, content binary, modif
 
 
 def start_stream_triage(
-    spark: SparkSession, inputs: T.TriageInputs, source: str, out_dir: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, inputs: T.TriageInputs, source: str, out_dir: str, checkpoint: str,
+    files_per_batch: int | None = None,
 ):
-    """Start the streaming triage query; returns the StreamingQuery (trigger: all available data)."""
+    """Start the streaming triage query; returns the StreamingQuery (trigger: all available data).
+
+    ``files_per_batch`` bounds the files of one micro-batch (unset: all new files).
+    """
     compiled = T.compiled_catalog(inputs)
-    stream = spark.readStream.schema(BINARIES_DDL).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    reader = spark.readStream.schema(BINARIES_DDL)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         res = T.analyze_corpus(inputs.with_binaries(batch), with_digests=False, compiled=compiled)
