@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
@@ -76,7 +77,7 @@ def sketch(content):
     return bottom.tolist(), mins.tolist()
 
 
-@F.pandas_udf("struct<sketch:array<bigint>,minhash:array<bigint>>")
+@F.pandas_udf(T.StructType([T.StructField("sketch", T.ArrayType(T.LongType())), T.StructField("minhash", T.ArrayType(T.LongType()))]))
 def _sketch_udf(contents: pd.Series) -> pd.DataFrame:
     out = [sketch(c) for c in contents]
     return pd.DataFrame({"sketch": [o[0] for o in out], "minhash": [o[1] for o in out]})
@@ -110,7 +111,7 @@ def cut_points(content) -> tuple:
     return ends.tolist(), bits
 
 
-@F.pandas_udf("struct<ends:array<bigint>,bits:int>")
+@F.pandas_udf(T.StructType([T.StructField("ends", T.ArrayType(T.LongType())), T.StructField("bits", T.IntegerType())]))
 def _cuts_udf(contents: pd.Series) -> pd.DataFrame:
     out = [cut_points(c) for c in contents]
     return pd.DataFrame({"ends": [o[0] for o in out], "bits": [o[1] for o in out]})
@@ -146,7 +147,7 @@ def trigram_code(content):
     return packed.tobytes().hex(), int(len(b) - 2)
 
 
-@F.pandas_udf("struct<code:string,trigrams:bigint>")
+@F.pandas_udf(T.StructType([T.StructField("code", T.StringType()), T.StructField("trigrams", T.LongType())]))
 def _trigram_udf(contents: pd.Series) -> pd.DataFrame:
     out = [trigram_code(c) for c in contents]
     return pd.DataFrame({"code": [o[0] for o in out], "trigrams": [o[1] for o in out]})
@@ -195,7 +196,7 @@ def features(content) -> list:
     return np.unique((x >> np.uint64(1)).astype(np.int64)).tolist()
 
 
-@F.pandas_udf("array<bigint>")
+@F.pandas_udf(T.ArrayType(T.LongType()))
 def _features_udf(contents: pd.Series) -> pd.Series:
     return pd.Series([features(c) for c in contents])
 

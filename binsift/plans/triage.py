@@ -205,19 +205,22 @@ def family_toolchain_profile(inputs: TriageInputs) -> DataFrame:
 
 def unmatched_samples(inputs: TriageInputs) -> DataFrame:
     res = analyze_corpus(inputs, with_digests=False)
-    rows = results_report(res, keep=["path", "sha256", "format", "arch", "die"])
+    res = res.select("*", F.col("sha256").alias("_id"), F.col("format").alias("_fmt"), F.col("arch").alias("_arch"),
+                     F.col("die").isNotNull().alias("_has_report"))
+    rows = results_report(res, keep=["path", "_id", "_fmt", "_arch", "_has_report"])
     empty = F.lit(True)
     for c in LABEL_COLUMNS:
         empty = empty & (F.col(safe_name(c)) == "")
     return rows.filter(empty).select(
-        "path", F.col("sha256"), F.col("format"), F.col("arch"), F.col("die").isNotNull().alias("has_report")
+        "path", F.col("_id").alias("sha256"), F.col("_fmt").alias("format"), F.col("_arch").alias("arch"),
+        F.col("_has_report").alias("has_report"),
     )
 
 
 def detector_agreement(inputs: TriageInputs) -> DataFrame:
     res = analyze_corpus(inputs, with_digests=False)
-    rule_labels = R.record_labels(F.lit(None), F.col("yara"))
-    die_labels = R.record_labels(F.col("die.values"), F.lit(None))
+    rule_labels = R.record_labels(F.lit(None).cast(D.VALUES_TYPE), F.col("yara"))
+    die_labels = R.record_labels(F.col("die.values"), F.lit(None).cast(M.YARA_TYPE))
 
     def per_category(labels, cat):
         folded = F.filter(labels, lambda x: report_category(x["category"]) == cat)
