@@ -20,6 +20,7 @@ from ..operators import report as R
 from ..operators import structure as X
 from ..session import scratch_folder
 from ..sources import files as S
+from ..sources.tables import binaries as S_binaries
 from ..sources.tables import read_table
 from . import outputs as O
 from . import triage as T
@@ -414,25 +415,25 @@ def approx_family_counts(spark, folder):
 def chunk_fingerprints(spark, folder):
     from ..operators import fingerprints as H
 
-    return H.chunk_fingerprints(C.accepted_samples(_t(spark, folder, "binaries")))
+    return H.chunk_fingerprints(C.accepted_samples(S_binaries(spark, folder)))
 
 
 def histogram_fingerprints(spark, folder):
     from ..operators import fingerprints as H
 
-    return H.histogram_fingerprints(C.accepted_samples(_t(spark, folder, "binaries")))
+    return H.histogram_fingerprints(C.accepted_samples(S_binaries(spark, folder)))
 
 
 def feature_fingerprints(spark, folder):
     from ..operators import fingerprints as H
 
-    return H.feature_fingerprints(C.accepted_samples(_t(spark, folder, "binaries")))
+    return H.feature_fingerprints(C.accepted_samples(S_binaries(spark, folder)))
 
 
 def similar_samples(spark, folder):
     from ..operators import fingerprints as H
 
-    return H.similar_samples(C.accepted_samples(_t(spark, folder, "binaries")))
+    return H.similar_samples(C.accepted_samples(S_binaries(spark, folder)))
 
 
 # --- SQL statements of job results --------------------------------------------

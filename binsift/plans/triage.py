@@ -21,6 +21,7 @@ from ..operators import detectors as D
 from ..operators import imports as I
 from ..operators import matching as M
 from ..operators import report as R
+from ..sources.tables import binaries as binaries_table
 from ..sources.tables import read_table
 
 REACHABLE = [("pe", "x86"), ("pe", "x64"), ("elf", "x86"), ("elf", "x64")]
@@ -45,7 +46,7 @@ class TriageInputs:
     def from_folder(cls, spark: SparkSession, folder: str) -> "TriageInputs":
         t = lambda name: read_table(spark, folder, name)
         return cls(
-            t("binaries"), t("signature_rules"), t("signature_patterns"), t("detector_reports"), t("digests"),
+            binaries_table(spark, folder), t("signature_rules"), t("signature_patterns"), t("detector_reports"), t("digests"),
             t("import_entries"), t("ordinal_names"),
         )
 
