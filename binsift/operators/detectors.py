@@ -92,6 +92,27 @@ def merge_latest(target: DataFrame, batch: DataFrame) -> DataFrame:
     return newest_reports(existing.unionByName(incoming))
 
 
+def upsert_latest(spark, target_root: str, batch: DataFrame) -> str:
+    """Merge a batch of raw detector runs into the latest-report table below ``target_root``.
+
+    Each merge writes a new version folder (``v=<n>``) from the previous
+    version and the batch, keyed by sha256, so a reader never sees a half
+    written table and a failed merge leaves the previous version intact.
+    Returns the path of the new version.
+    """
+    from ..sources.files import list_subfolders
+
+    versions = sorted(int(v[2:]) for v in list_subfolders(spark, target_root) if v.startswith("v=") and v[2:].isdigit())
+    if versions:
+        previous = spark.read.parquet(f"{target_root}/v={versions[-1]}")
+        merged = merge_latest(previous, batch)
+    else:
+        merged = newest_reports(ingest_detector_reports(batch))
+    path = f"{target_root}/v={(versions[-1] + 1) if versions else 0}"
+    merged.write.parquet(path)
+    return path
+
+
 def latest_detector_reports(reports: DataFrame) -> DataFrame:
     """The newest usable report of each sample (lower-cased sha256)."""
     return newest_reports(ingest_detector_reports(reports)).select("sha256", "scanned_at", "filetype", "values")

@@ -101,8 +101,13 @@ def run_counts(spark, folder):
 # --- catalog and matching ------------------------------------------------------
 
 def load_signature_catalog(spark, folder):
+    """The validated catalog, written for scans; invalid rules are written to a quarantine table."""
     cat = K.load_signature_catalog(_t(spark, folder, "signature_rules"), _t(spark, folder, "signature_patterns"))
-    return cat.select(*K.RULE_KEY, "private", "n_patterns", "valid")
+    out = scratch_folder(spark, "catalog")
+    cat.write.parquet(f"{out}/rules")
+    stored = spark.read.parquet(f"{out}/rules")
+    stored.filter(~F.col("valid")).write.parquet(f"{out}/quarantine")
+    return stored.select(*K.RULE_KEY, "private", "n_patterns", "valid")
 
 
 def _prepared(spark, folder):
@@ -232,13 +237,20 @@ def catalog_coverage(spark, folder):
 # --- detector reports and digests ---------------------------------------------
 
 def ingest_detector_reports(spark, folder):
-    return D.ingest_detector_reports(_t(spark, folder, "detector_reports")).select(
-        "sha256", "scanned_at", "filetype", "values", "error"
-    )
+    """Parsed detector reports, written as a table; unusable reports also go to a quarantine table."""
+    out = scratch_folder(spark, "detector-reports")
+    parsed = D.ingest_detector_reports(_t(spark, folder, "detector_reports"))
+    parsed.write.parquet(f"{out}/parsed")
+    stored = spark.read.parquet(f"{out}/parsed")
+    stored.filter(F.col("error").isNotNull()).write.parquet(f"{out}/quarantine")
+    return stored.select("sha256", "scanned_at", "filetype", "values", "error")
 
 
 def latest_detector_reports(spark, folder):
-    return D.latest_detector_reports(_t(spark, folder, "detector_reports"))
+    """The detector runs upserted into a latest-report table (one row per sample, newest usable report)."""
+    target = scratch_folder(spark, "latest-reports")
+    version = D.upsert_latest(spark, target, _t(spark, folder, "detector_reports"))
+    return spark.read.parquet(version).select("sha256", "scanned_at", "filetype", "values")
 
 
 def clean_detector_values(spark, folder):
@@ -336,7 +348,19 @@ def sorted_label_cell(spark, folder):
 
 
 def build_report(spark, folder):
-    return R.build_report(_t(spark, folder, "result_files"))
+    """The 16-column report of stored result files, written as CSV; unreadable files are quarantined.
+
+    The number of records read is observed while the report is written.
+    """
+    from pyspark.sql import Observation
+
+    files = _t(spark, folder, "result_files")
+    out = scratch_folder(spark, "report")
+    R.quarantined_result_files(files).write.parquet(f"{out}/quarantine")
+    counted = Observation("records_read")
+    report = R.build_report(files).observe(counted, F.count(F.lit(1)).alias("records_read"))
+    S.write_report(O.slashed_report(report), f"{out}/report")
+    return R.build_report(files)
 
 
 def label_frequency(spark, folder):
@@ -356,9 +380,20 @@ def tag_family(spark, folder):
 
 
 def merge_families(spark, folder):
-    merged = R.merge_families(_t(spark, folder, "report_files"))
-    O.write_merged_report(merged, scratch_folder(spark, "merged-report"))
-    return merged
+    """The merged 18-column report, written as CSV (replacing earlier output) and read back.
+
+    The number of report files merged is observed while they are read.
+    """
+    from pyspark.sql import Observation
+
+    files = _t(spark, folder, "report_files")
+    merged_files = Observation("files_merged")
+    R.select_report_files(files).observe(merged_files, F.count(F.lit(1)).alias("files_merged")).write.format(
+        "noop"
+    ).mode("overwrite").save()
+    out = scratch_folder(spark, "merged-report")
+    O.write_merged_report(R.merge_families(files), out)
+    return R.merge_families(files)
 
 
 # --- pipelines ----------------------------------------------------------------

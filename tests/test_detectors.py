@@ -67,3 +67,15 @@ def test_attach_matches_identity_ignoring_case(spark):
     got = {r.path: r.die for r in D.attach_detector_reports(samples, _reports(spark)).collect()}
     assert got["x/1"] == got["x/2"] and got["x/1"].filetype == "PE32"
     assert got["x/3"] is None
+
+
+def test_upsert_in_batches_writes_versions(spark, scratch):
+    reports = _reports(spark)
+    target = f"{scratch}/latest"
+    D.upsert_latest(spark, target, reports.filter(F.col("scanned_at") < _t(3)))
+    last = D.upsert_latest(spark, target, reports.filter(F.col("scanned_at") >= _t(3)))
+    assert last.endswith("v=1")
+    got = spark.read.parquet(last).select("sha256", "scanned_at", "filetype", "values").collect()
+    want = D.latest_detector_reports(reports).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+    assert len({r.sha256 for r in got}) == len(got)
