@@ -25,6 +25,7 @@ HEX_TOKEN = r"^([0-9A-Fa-f]{2}|\?\?|[0-9A-Fa-f]\?|\?[0-9A-Fa-f]|\[0*[1-9][0-9]*\
 CONDITION_WORDS = [
     "and", "or", "not", "of", "them", "all", "any", "true", "false", "filesize", "overlay_size",
     "section_count", "section_offset", "section_name", "is_dll", "uint32", "imports", "entry_point",
+    "resource_count", "resource_type", "resource_name", "any_resource_name", "version_info", "contains",
 ]
 
 # One byte of content as a regex over ISO-8859-1 text. It never matches the padding
@@ -227,6 +228,8 @@ class CompiledCatalog:
     u32_offsets: set = field(default_factory=set)
     first_patterns: set = field(default_factory=set)
     uses_imports: bool = False
+    uses_resources: bool = False
+    uses_version: bool = False
 
     def groups(self):
         """(format, arch) pairs present in the catalog."""
@@ -306,6 +309,27 @@ class _Translator:
                 rule.quantified = True
                 rule.count_needed = need
                 continue
+            if kind == "id" and text == "contains" and units:
+                prev = units.pop()
+                needle = _sql_str(str(_literal(toks[i + 1])))
+                units.append((f"(instr({prev[0]}, {needle}) > 0)", prev[1], False, False))
+                i += 2
+                continue
+            if kind == "id" and text in ("resource_type", "resource_name", "any_resource_name", "version_info") and nxt == "(":
+                arg = _literal(toks[i + 2])
+                i += 4
+                if text == "version_info":
+                    self.catalog.uses_version = True
+                    units.append((f"try_element_at(version, {_sql_str(str(arg))})", {"version"}, True, False))
+                    continue
+                self.catalog.uses_resources = True
+                if text == "any_resource_name":
+                    sql = f"coalesce(exists(resources, r -> r.name rlike {_sql_str(str(arg))}), false)"
+                    units.append((sql, {"resources"}, False, False))
+                else:
+                    field = text.split("_", 1)[1]
+                    units.append((f"get(resources, {int(arg)}).{field}", {"resources"}, True, False))
+                continue
             if kind == "id" and text in ("section_offset", "section_name", "uint32", "imports") and nxt == "(":
                 j, args = i + 2, []
                 while toks[j][1] != ")":
@@ -356,6 +380,9 @@ class _Translator:
                 units.append(("section_count", {"section"}, True, False))
             elif text == "is_dll":
                 units.append(("is_dll", {"section"}, False, False))
+            elif text == "resource_count":
+                self.catalog.uses_resources = True
+                units.append(("size(resources)", {"resources"}, True, False))
             elif text == "entry_point":
                 units.append(("entry_offset", {"entry"}, True, False))
             else:

@@ -267,6 +267,26 @@ def imports_features(import_entries: DataFrame, ordinal_names: DataFrame) -> Dat
     )
 
 
+def directory_features(samples: DataFrame, compiled: CompiledCatalog) -> DataFrame:
+    """Per PE path: ``resources`` (type, name in directory order) and ``version`` (version strings).
+
+    Read from the bytes only when the catalog's conditions use them.
+    """
+    from .pe_directories import resource_table, version_strings
+
+    pe = samples.filter(F.col("format") == "pe")
+    out = pe.select("path")
+    if compiled.uses_resources:
+        res = resource_table(pe).groupBy("path").agg(
+            F.array_sort(F.collect_list(F.struct("index", "type", "name"))).alias("_r")
+        )
+        res = res.select("path", F.transform("_r", lambda r: F.struct(r["type"].alias("type"), r["name"].alias("name"))).alias("resources"))
+        out = out.join(res, "path", "left")
+    if compiled.uses_version:
+        out = out.join(version_strings(pe).withColumnRenamed("strings", "version"), "path", "left")
+    return out
+
+
 FEATURE_COLUMNS = ["format", "arch", "length", "section_count", "section_offsets", "section_names", "is_dll",
                    "overlay_offset", "overlay_size", "entry_offset"]
 
@@ -300,6 +320,11 @@ def sample_features(
         F.collect_set(hit).alias("hit_ids"),
         F.map_from_entries(F.collect_list(first)).alias("first_map"),
     )
+    if compiled.uses_resources or compiled.uses_version:
+        feats = feats.join(directory_features(df, compiled), "path", "left")
+    for name, typ in (("resources", "array<struct<type:string,name:string>>"), ("version", "map<string,string>")):
+        if name not in feats.columns:
+            feats = feats.withColumn(name, F.lit(None).cast(typ))
     if compiled.uses_imports and import_entries is not None:
         feats = feats.join(imports_features(import_entries, ordinal_names), "path", "left")
     else:

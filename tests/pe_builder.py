@@ -40,3 +40,51 @@ def elf64(entry=0x400080, load_vaddr=0x400000, load_offset=0, filesz=0x200, body
         for off, data in body.items():
             buf[off:off + len(data)] = data
     return bytes(buf)
+
+
+def _version_blob(strings: dict) -> bytes:
+    """A version resource holding one string table with ``strings``."""
+
+    def entry(key: str, value: bytes, wtype: int, children: bytes = b"") -> bytes:
+        body = key.encode("utf-16le") + b"\0\0"
+        if (6 + len(body)) % 4:
+            body += b"\0\0"
+        body += value
+        if len(body) % 4 != 2 and value:
+            body += b"\0\0"
+        out = struct.pack("<HHH", 6 + len(body) + len(children), len(value) // 2, wtype) + body
+        if len(out) % 4:
+            out += b"\0\0"
+        return out + children
+
+    table = b"".join(entry(k, v.encode("utf-16le") + b"\0\0", 1) for k, v in strings.items())
+    return entry("VS_VERSION_INFO", b"", 0, entry("StringFileInfo", b"", 1, entry("040904b0", b"", 1, table)))
+
+
+def pe32_with_resources(type_name="MYTYPE", strings=None) -> bytes:
+    """A PE32 with a .rsrc section: one named resource type and one version resource."""
+    strings = strings or {"CompanyName": "Acme Corp", "ProductName": "Widget"}
+    sections = ((".text", 0x1000, 0x200, 0x200), (".data", 0x2000, 0x200, 0x400), (".rsrc", 0x3000, 0x400, 0x600))
+    r = bytearray(0x400)
+
+    def directory(at, entries, named=0):
+        struct.pack_into("<IIHHHH", r, at, 0, 0, 0, 0, named, len(entries) - named)
+        for k, (ident, target) in enumerate(entries):
+            struct.pack_into("<II", r, at + 16 + 8 * k, ident, target)
+
+    directory(0x00, [(0x80000000 | 0x100, 0x80000000 | 0x30), (16, 0x80000000 | 0x60)], named=1)
+    directory(0x30, [(1, 0x80000000 | 0x48)])
+    directory(0x48, [(0x409, 0xC0)])
+    directory(0x60, [(1, 0x80000000 | 0x78)])
+    directory(0x78, [(0x409, 0xD0)])
+    blob = _version_blob(strings)
+    struct.pack_into("<II", r, 0xC0, 0x3000 + 0x180, 4)
+    struct.pack_into("<II", r, 0xD0, 0x3000 + 0x200, len(blob))
+    name = type_name.encode("utf-16le")
+    struct.pack_into("<H", r, 0x100, len(type_name))
+    r[0x102:0x102 + len(name)] = name
+    r[0x200:0x200 + len(blob)] = blob
+    buf = bytearray(pe32(sections=sections))
+    buf[0x600:0xA00] = r
+    struct.pack_into("<II", buf, 0x80 + 24 + 96 + 16, 0x3000, 0x400)
+    return bytes(buf)

@@ -110,3 +110,37 @@ def test_signature_scan_reports_public_rules_once(spark, catalog):
 def test_literal_run():
     assert K.literal_run("?? 4D 5A [2] 90 90 90") == ("\x90\x90\x90", 5)
     assert K.literal_run("?? ??") == (None, 0)
+
+
+def test_resource_and_version_terms(spark):
+    from .pe_builder import pe32_with_resources
+
+    rules = spark.createDataFrame(
+        [
+            ("pe", "x86", "installer", "res_rule", False,
+             'resource_count == 2 and resource_type(0) == "MYTYPE" and any_resource_name("^1$")', _meta("R")),
+            ("pe", "x86", "compiler", "ver_rule", False, 'version_info("CompanyName") contains "Acme" and $m', _meta("V")),
+            ("pe", "x86", "packer", "missing_rule", False, 'version_info("Nope") == "x" or resource_type(5) == "1"', _meta("M")),
+        ],
+        RULES,
+    )
+    patterns = spark.createDataFrame(
+        [("pe", "x86", kind, rule, "$m", "4D 5A", None, [], "file", 0, 0)
+         for kind, rule in (("installer", "res_rule"), ("compiler", "ver_rule"), ("packer", "missing_rule"))],
+        PATTERNS,
+    )
+    empty = spark.createDataFrame([], "path string, dll_pos int, func_pos int, dll string, func string, ordinal int")
+    ords = spark.createDataFrame([], "dll string, ordinal int, func string")
+    b = pe32_with_resources()
+    samples = spark.createDataFrame([("r", len(b), b), ("p", 1024, pe32())], "path string, length bigint, content binary")
+    inputs = T.TriageInputs(samples, rules, patterns, None, None, empty, ords)
+    compiled = T.compiled_catalog(inputs)
+    feats = T.features(inputs, compiled)
+    res_terms = sorted((r.path, r.rule, r.term, r.holds) for r in M.term_rows(feats, compiled, "resources", False).collect())
+    assert [t for t in res_terms if t[0] == "r" and t[1] == "res_rule"] == [
+        ("r", "res_rule", 0, True), ("r", "res_rule", 1, True), ("r", "res_rule", 2, True)]
+    assert all(not t[3] for t in res_terms if t[0] == "p")
+    ver_terms = sorted((r.path, r.rule, r.holds) for r in M.term_rows(feats, compiled, "version", False).collect())
+    assert ("r", "ver_rule", True) in ver_terms and ("p", "ver_rule", False) in ver_terms
+    scan = sorted((r.path, r.rule) for r in T.signature_scan(inputs, compiled).collect())
+    assert scan == [("r", "res_rule"), ("r", "ver_rule")]

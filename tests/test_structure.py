@@ -89,3 +89,13 @@ def test_truncated_and_random_bytes_never_raise(spark):
     P.import_table(samples).collect()
     P.resource_table(samples).collect()
     P.version_strings(samples).collect()
+
+
+def test_resources_and_version_strings(spark):
+    from .pe_builder import pe32_with_resources
+
+    samples = C.accepted_samples(_df(spark, [("r", pe32_with_resources()), ("plain", pe32())]))
+    res = [(r.path, r["index"], r.type, r.name, r.language) for r in P.resource_table(samples).orderBy("index").collect()]
+    assert res == [("r", 0, "MYTYPE", "1", "1033"), ("r", 1, "16", "1", "1033")]
+    ver = {r.path: r.strings for r in P.version_strings(samples).collect()}
+    assert ver == {"r": {"CompanyName": "Acme Corp", "ProductName": "Widget"}}
