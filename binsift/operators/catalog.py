@@ -6,6 +6,17 @@ run as Spark jobs over the catalog tables. The validated catalog is then
 compiled into column expressions, the way a signature engine compiles its
 rule files once per scan: each rule condition becomes a Spark SQL predicate
 (Spark parses it) over per-sample feature columns.
+
+Condition language (NULL condition: any of the rule's patterns):
+``$a`` (pattern matches under its anchor), ``@$a`` (first offset anywhere),
+``all of them``, ``any of them``, ``N of them`` or of a list ``($a, $b*)``,
+``filesize``, ``uint32(off)``, ``entry_point``, ``section_count``,
+``section_offset(i)``, ``section_name(i)``, ``is_dll``, ``overlay_size``,
+``imports("dll", "func" or ordinal)``, ``resource_count``,
+``resource_type(i)``, ``resource_name(i)``, ``any_resource_name("regex")``,
+``version_info("Key")``, ``x contains "text"``, comparisons, arithmetic,
+``and``, ``or``, parentheses, and the names of other rules of the same format
+and arch (private helper rules are evaluated, never reported).
 """
 
 from __future__ import annotations
