@@ -45,7 +45,7 @@ ANY_BYTE = "[\\x00-\\xFF]"
 
 # Catalog size the scan compiles into one plan; larger catalogs are scanned in several passes.
 RULES_PER_PASS = 1000
-# Hard bound on the catalog held by the driver while compiling.
+# Hard bound on the catalog held by the Spark driver while compiling.
 MAX_CATALOG_PATTERNS = 200_000
 
 
@@ -469,7 +469,7 @@ def compile_catalog(catalog: DataFrame, patterns: DataFrame) -> CompiledCatalog:
 
     Every well-formed pattern gets an integer id; the conditions of valid rules
     become Spark SQL predicates over the per-sample features. The catalog is
-    code, not data: it is read once on the driver, bounded by
+    code, not data: it is read once on the Spark driver, bounded by
     ``MAX_CATALOG_PATTERNS``, the way a signature engine loads its rule files.
     """
     valid = catalog.filter("valid")
