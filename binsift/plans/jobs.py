@@ -482,3 +482,17 @@ def stated_sql() -> dict[str, str]:
     from pathlib import Path
 
     return {p.stem: p.read_text() for p in sorted(Path(__file__).parent.glob("*.sql"))}
+
+
+# --- trends -------------------------------------------------------------------
+
+def toolchain_trend(spark, folder):
+    """Per month of last change, report category and label: the accepted samples carrying the label.
+
+    Shows when toolchains, packers and installers appear or fade in a corpus.
+    Samples without a change time fall in a NULL month.
+    """
+    inputs = _inputs(spark, folder)
+    rows = T.triage_report(inputs, keep=("path",))
+    months = inputs.binaries.select("path", F.date_format("modified_at", "yyyy-MM").alias("month"))
+    return T.label_trend(rows.join(months, "path"))

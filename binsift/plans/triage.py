@@ -204,6 +204,14 @@ def family_toolchain_profile(inputs: TriageInputs) -> DataFrame:
     )
 
 
+def label_trend(rows: DataFrame) -> DataFrame:
+    """Report rows with a ``month`` column to (month, category, label, samples)."""
+    stacked = F.array(*[F.struct(F.lit(c).alias("category"), F.col(safe_name(c)).alias("cell")) for c in LABEL_COLUMNS])
+    long = rows.select("month", F.inline(stacked)).filter(F.col("cell") != "")
+    long = long.select("month", "category", F.explode(F.split("cell", ";")).alias("label"))
+    return long.groupBy("month", "category", "label").agg(F.count(F.lit(1)).alias("samples"))
+
+
 def unmatched_samples(inputs: TriageInputs) -> DataFrame:
     res = analyze_corpus(inputs, with_digests=False)
     res = res.select("*", F.col("sha256").alias("_id"), F.col("format").alias("_fmt"), F.col("arch").alias("_arch"),
