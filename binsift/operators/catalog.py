@@ -46,7 +46,7 @@ ANY_BYTE = "[\\x00-\\xFF]"
 # Catalog size the scan compiles into one plan; larger catalogs are scanned in several passes.
 RULES_PER_PASS = 1000
 # Hard bound on the catalog held by the Spark driver while compiling.
-MAX_CATALOG_PATTERNS = 200_000
+MAX_CATALOG_PATTERNS = 50_000
 
 
 def _token_regex(t):
@@ -474,13 +474,14 @@ def compile_catalog(catalog: DataFrame, patterns: DataFrame) -> CompiledCatalog:
     """
     valid = catalog.filter("valid")
     pats = compile_patterns(patterns.dropDuplicates(RULE_KEY + ["pattern_id"])).filter("pattern_ok")
-    n = pats.count()
-    if n > MAX_CATALOG_PATTERNS:
-        raise ValueError(f"signature catalog has {n} patterns, above the bound of {MAX_CATALOG_PATTERNS}")
-    rule_rows = valid.orderBy(*RULE_KEY).collect()
     pat_rows = pats.select(*RULE_KEY, "pattern_id", "hex", "regex", "width", "anchor", "lo", "hi").orderBy(
         *RULE_KEY, "pattern_id"
-    ).collect()
+    ).limit(MAX_CATALOG_PATTERNS + 1).collect()
+    if len(pat_rows) > MAX_CATALOG_PATTERNS:
+        raise ValueError(f"signature catalog has more than {MAX_CATALOG_PATTERNS} patterns")
+    rule_rows = valid.orderBy(*RULE_KEY).limit(MAX_CATALOG_PATTERNS + 1).collect()
+    if len(rule_rows) > MAX_CATALOG_PATTERNS:
+        raise ValueError(f"signature catalog has more than {MAX_CATALOG_PATTERNS} rules")
     compiled = CompiledCatalog(rules=[], patterns=[])
     by_key = {}
     for i, r in enumerate(rule_rows):

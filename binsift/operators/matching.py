@@ -391,15 +391,15 @@ def rule_rows(features: DataFrame, compiled: CompiledCatalog) -> DataFrame:
 def with_yara(features: DataFrame, compiled: CompiledCatalog, keep=()) -> DataFrame:
     """Per sample: ``yara``, the match records of its non-private rules that hold, sorted; NULL when none.
 
-    The rule join is a broadcast join, so it keeps the path partitioning of the
-    features and the regrouping by path needs no further shuffle.
+    The rule join is a broadcast (left) join, so it keeps the path
+    partitioning of the features and the regrouping by path needs no further
+    shuffle; samples without rules of their (format, arch) keep one row.
     """
-    rows = rule_rows(features, compiled)
+    rules = rule_frame(features.sparkSession, compiled)
+    rows = features.join(rules, ["format", "arch"], "left").withColumn("holds", holds_column(compiled))
     rec = F.when(F.col("holds") & ~F.col("private"), F.col("record"))
     cols = [c for c in features.columns if c != "path"]
-    out = features.join(
-        rows.groupBy("path").agg(F.array_sort(F.collect_list(rec)).alias("_yara")), "path", "left"
-    )
+    out = rows.groupBy("path").agg(*[F.first(c).alias(c) for c in cols], F.array_sort(F.collect_list(rec)).alias("_yara"))
     return out.withColumn("yara", F.when(F.size("_yara") > 0, F.col("_yara")).cast(YARA_TYPE)).drop("_yara")
 
 
