@@ -136,11 +136,15 @@ def digest_table(digests: DataFrame) -> DataFrame:
 
 
 def attach_digests(samples: DataFrame, digests: DataFrame, imphash: DataFrame) -> DataFrame:
-    """Samples with the five digests: imphash computed (PE only), the others from the digest table."""
+    """Samples with the five digests: imphash computed (PE only), the others from the digest table.
+
+    ``imphash`` holds (path, imphash) for paths with import rows; a PE sample
+    without import rows gets ''.
+    """
     table = digest_table(digests)
     df = samples.join(table, F.lower(samples["sha256"]) == table["_sha"], "left").drop("_sha")
     df = df.join(imphash.withColumnRenamed("imphash", "_imphash"), "path", "left")
     is_pe = F.col("format") == "pe"
-    return df.withColumn("imphash", F.when(is_pe, F.col("_imphash"))).withColumn(
+    return df.withColumn("imphash", F.when(is_pe, F.coalesce(F.col("_imphash"), F.lit("")))).withColumn(
         "impfuzzy", F.when(is_pe, F.col("impfuzzy"))
     ).drop("_imphash")

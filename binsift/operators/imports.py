@@ -53,6 +53,12 @@ def import_string(import_entries: DataFrame, ordinal_names: DataFrame) -> DataFr
     return grouped.select("path", F.array_join(F.transform(kept, lambda e: e["token"]), ",").alias("imports"))
 
 
+def import_hashes(import_entries: DataFrame, ordinal_names: DataFrame) -> DataFrame:
+    """MD5 of the import string of every path with import rows (path, imphash)."""
+    strings = import_string(import_entries, ordinal_names)
+    return strings.select("path", F.md5(F.encode("imports", "UTF-8")).alias("imphash"))
+
+
 def import_hash(pe_samples: DataFrame, import_entries: DataFrame, ordinal_names: DataFrame) -> DataFrame:
     """MD5 of the import string of each PE sample; '' when it has no import rows."""
     strings = import_string(import_entries, ordinal_names)

@@ -266,7 +266,7 @@ def attach_detector_reports(spark, folder):
 def attach_digests(spark, folder):
     inputs = _inputs(spark, folder)
     samples = T.accepted(inputs).select("path", "sha256", "format")
-    out = D.attach_digests(samples, inputs.digests, T.imphash_table(inputs, samples))
+    out = D.attach_digests(samples, inputs.digests, I.import_hashes(inputs.import_entries, inputs.ordinal_names))
     return out.select("path", "ssdeep", "tlsh", "sdhash", "imphash", "impfuzzy")
 
 

@@ -103,7 +103,7 @@ def analyze_corpus(inputs: TriageInputs, with_digests: bool = True, compiled: K.
     f = f.select("path", "sha256", "magic", "format", "arch", "yara", *[c for c in ("family",) if c in f.columns])
     f = D.attach_detector_reports(f, inputs.detector_reports)
     if with_digests:
-        f = D.attach_digests(f, inputs.digests, imphash_table(inputs, f))
+        f = D.attach_digests(f, inputs.digests, I.import_hashes(inputs.import_entries, inputs.ordinal_names))
         hashes = F.struct("ssdeep", "tlsh", "sdhash", "imphash", "impfuzzy")
     else:
         hashes = F.lit(None)

@@ -137,3 +137,26 @@ def test_sections_entries_and_overlay(spark, corpus):
     assert {tuple(r) for r in jobs.section_table(spark, folder).collect()} == want_secs
     assert {r.path: r.entry_offset for r in jobs.entry_points(spark, folder).collect()} == want_entry
     assert {r.path: (r.overlay_offset, r.overlay_size) for r in jobs.overlay_table(spark, folder).collect()} == want_over
+
+
+def test_import_hash_and_digests(spark, corpus):
+    folder, files = corpus
+    accepted = _accepted(files)
+    strings = {r.path: r.imports for r in jobs.import_string(spark, folder).collect()}
+    want_hash = {p: hashlib.md5(strings[p].encode()).hexdigest() if p in strings else ""
+                 for p, (fmt, _) in accepted.items() if fmt == "pe"}
+    assert {r.path: r.imphash for r in jobs.import_hash(spark, folder).collect()} == want_hash
+    ids = {r.path: r.sha256.lower() for r in jobs.sample_identity(spark, folder).collect()}
+    digests = {}
+    for r in {tuple(x) for x in spark.read.parquet(f"{folder}/digests.parquet").collect()}:
+        cur = digests.setdefault(r[0].lower(), [None] * 4)
+        for k, v in enumerate(r[1:5]):
+            if v is not None and (cur[k] is None or v < cur[k]):
+                cur[k] = v
+    cols = spark.read.parquet(f"{folder}/digests.parquet").columns[1:5]
+    got = {r.path: r.asDict() for r in jobs.attach_digests(spark, folder).collect()}
+    for p, (fmt, _) in accepted.items():
+        d = dict(zip(cols, digests.get(ids[p], [None] * 4)))
+        assert got[p]["ssdeep"] == d["ssdeep"] and got[p]["tlsh"] == d["tlsh"] and got[p]["sdhash"] == d["sdhash"]
+        assert got[p]["impfuzzy"] == (d["impfuzzy"] if fmt == "pe" else None)
+        assert got[p]["imphash"] == want_hash.get(p)
