@@ -224,6 +224,13 @@ def similar_samples(samples: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     # are shuffled to keep one per distinct content, never the content itself.
     sk = samples.select(F.sha2("content", 256).alias("sha"), _sketch_udf("content").alias("s"))
     sk = sk.select("sha", "s.sketch", "s.minhash").filter(F.col("sketch").isNotNull()).dropDuplicates(["sha"])
+    # Band keys and scoring both read the sketches; a reliable checkpoint (in the
+    # session's checkpoint folder) keeps the content from being read and
+    # sketched once per use.
+    from ..session import checkpoint_dir
+
+    checkpoint_dir(samples.sparkSession)
+    sk = sk.checkpoint()
     n_bands = MINHASH_BINS // BAND_ROWS
     bands = sk.select(
         "sha",
