@@ -18,6 +18,8 @@ STATED = jobs.stated_sql()
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray)):
