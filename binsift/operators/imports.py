@@ -19,21 +19,28 @@ from ..functions.labels import import_library
 
 
 def resolve_ordinals(import_entries: DataFrame, ordinal_names: DataFrame, keep_ordinal: bool = False) -> DataFrame:
-    """Each import entry with ``name``: func, else the listed ordinal name, else ``ord<N>``."""
+    """Each import entry with ``name``: func, else the listed ordinal name, else ``ord<N>``.
+
+    Only entries imported by ordinal alone take part in the lookup join; the
+    named entries (nearly all rows, and a popular library's rows are a large
+    share) pass by without a shuffle.
+    """
     names = ordinal_names.select(F.lower("dll").alias("_dll"), F.col("ordinal").alias("_ord"), F.col("func").alias("_fn"))
     names = names.dropDuplicates(["_dll", "_ord"])
-    joined = import_entries.join(
-        names,
-        (F.lower(import_entries["dll"]) == names["_dll"]) & (import_entries["ordinal"] == names["_ord"]),
-        "left",
-    )
+    by_ordinal = F.col("func").isNull() & F.col("ordinal").isNotNull()
+    lookup = import_entries.filter(by_ordinal)
+    joined = lookup.join(
+        names, (F.lower(lookup["dll"]) == names["_dll"]) & (lookup["ordinal"] == names["_ord"]), "left"
+    ).drop("_dll", "_ord")
+    named = import_entries.filter(~by_ordinal).withColumn("_fn", F.lit(None).cast("string"))
+    both = named.unionByName(joined)
     name = F.coalesce(
         F.col("func"), F.col("_fn"), F.when(F.col("ordinal").isNotNull(), F.concat(F.lit("ord"), F.col("ordinal").cast("string")))
     )
     cols = ["path", "dll_pos", "func_pos", "dll", name.alias("name")]
     if keep_ordinal:
         cols.append("ordinal")
-    return joined.select(*cols)
+    return both.select(*cols)
 
 
 def normalize_import(import_entries: DataFrame, ordinal_names: DataFrame) -> DataFrame:
