@@ -127,9 +127,12 @@ def attach_detector_reports(samples: DataFrame, reports: DataFrame) -> DataFrame
 
 
 def digest_table(digests: DataFrame) -> DataFrame:
-    """One row per lower-cased identity: each digest the smallest non-NULL value by code point."""
-    d = digests.dropDuplicates()
-    return d.groupBy(F.lower("sha256").alias("_sha")).agg(
+    """One row per lower-cased identity: each digest the smallest non-NULL value by code point.
+
+    Exact repeats cannot change a minimum, so they need no separate removal
+    (and the wide rows no extra shuffle); the minimum is combined map-side.
+    """
+    return digests.groupBy(F.lower("sha256").alias("_sha")).agg(
         F.min("ssdeep").alias("ssdeep"), F.min("tlsh").alias("tlsh"), F.min("sdhash").alias("sdhash"),
         F.min("impfuzzy").alias("impfuzzy"),
     )
