@@ -1,13 +1,14 @@
 """Signature matching: patterns and rule conditions evaluated as joins.
 
-The compiled catalog is data. Its patterns form a small table that is
-broadcast (after a size check) and joined to *probes* of the samples: one
+The compiled catalog is data. Its anchored patterns form a small table that
+is broadcast (after a size check) and joined to *probes* of the samples: one
 probe per anchor that the sample's (format, arch) uses, holding only a short
-window of bytes around the anchor, plus one probe with the whole content for
-patterns that may occur anywhere. Each joined row then evaluates one regex,
-guarded by a cheap test for the pattern's longest literal byte run, so most
-pairs never reach the regex engine. Content never enters a shuffle: probes
-are cut in the scan stage, and only narrow match rows are aggregated by path.
+window of bytes around the anchor. Patterns that may occur anywhere are
+gathered per (format, arch) into one broadcast array, run by a higher-order
+function over the sample's single text. Every regex is guarded by a cheap
+test for the pattern's longest literal byte run, so most pairs never reach
+the regex engine. Content never enters a shuffle: probes are cut in the scan
+stage, and only narrow match rows are aggregated by path.
 
 Rule conditions are Spark SQL predicates over per-sample features (pattern
 hits, first offsets, header fields, imports). Samples are joined to the
@@ -140,11 +141,17 @@ def _probe(anchor: str | None, bounds) -> Column:
     return F.struct(F.lit(anchor).alias("probe"), base.alias("base"), wstart.alias("wstart"), wtext.alias("wtext"))
 
 
-def probes_column(patterns, modes) -> Column:
-    """Per sample: the probes its (format, arch) needs, as an array (one CASE branch per group)."""
+def probes_column(patterns, modes, whole_text: bool = True) -> Column:
+    """Per sample: the probes its (format, arch) needs, as an array (one CASE branch per group).
+
+    ``whole_text=False`` leaves out the probe holding the whole content.
+    """
     expr = None
     for (fmt, arch), group in sorted(_anchor_bounds(patterns, modes).items()):
-        arr = F.array(*[_probe(a, b) for a, b in sorted(group.items(), key=lambda kv: (kv[0] is not None, kv[0] or ""))])
+        items = [(a, b) for a, b in group.items() if whole_text or a is not None]
+        if not items:
+            continue
+        arr = F.array(*[_probe(a, b) for a, b in sorted(items, key=lambda kv: (kv[0] is not None, kv[0] or ""))])
         cond = (F.col("format") == fmt) & (F.col("arch") == arch)
         expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
     empty = F.array().cast(PROBE_TYPE)
@@ -165,27 +172,63 @@ def prepare_samples(samples: DataFrame) -> DataFrame:
     )
 
 
+PATTERN_FIELDS = ["pidx", "kind", "rule", "pattern_id", "is_hex", "anchor", "lo", "hi", "width", "lit", "lit_off",
+                  "probe", "mode", "sre"]
+
+
+def text_pattern_sets(frame: DataFrame) -> DataFrame:
+    """Per (format, arch): the patterns searched in the whole content, as one array (broadcast).
+
+    A sample meets its group's set once, and a higher-order function runs
+    each pattern over the one copy of its text, so the content is not copied
+    once per pattern as a row-per-pair join would do.
+    """
+    sets = frame.filter(F.col("probe").isNull()).groupBy("format", "arch").agg(
+        F.collect_list(F.struct(*PATTERN_FIELDS)).alias("pats")
+    )
+    return F.broadcast(sets)
+
+
+def _text_start(p: Column) -> Column:
+    text = F.col("_text")
+    found = p["lit"].isNull() | (F.call_function("instr", text, p["lit"]) > 0)
+    pos = F.call_function("regexp_instr", text, p["sre"], F.lit(0))
+    return F.when(found & (pos > 0), (pos - 1).cast("long"))
+
+
 def probe_rows(samples: DataFrame, compiled: CompiledCatalog, modes=("anchored",), patterns=None,
                keep: list | None = None) -> DataFrame:
     """One row per sample and catalog pattern of its (format, arch) with ``s``, the match start or NULL.
 
     ``samples`` are prepared samples (see :func:`prepare_samples`); ``keep``
     lists sample columns carried to every row (content is never carried).
+    Anchored patterns are joined to their anchor windows; patterns searched
+    in the whole content run as one array over the sample's text.
     """
     spark = samples.sparkSession
     pats = compiled.patterns if patterns is None else patterns
     keep = keep or []
     frame = pattern_frame(spark, compiled, modes, patterns)
     base_cols = ["path", "format", "arch", "length"] + [k for k in keep if k not in ("path", "format", "arch", "length")]
-    probes = samples.select(*base_cols, F.explode_outer(probes_column(pats, modes)).alias("pr")).select(
+    out_cols = base_cols + PATTERN_FIELDS + ["s"]
+    probes = samples.select(*base_cols, F.explode_outer(probes_column(pats, modes, whole_text=False)).alias("pr")).select(
         *base_cols, "pr.probe", "pr.base", "pr.wstart", "pr.wtext"
     )
+    anchored = frame.filter(F.col("probe").isNotNull()).withColumnRenamed("format", "_f").withColumnRenamed(
+        "arch", "_a").withColumnRenamed("probe", "_probe")
     joined = probes.join(
-        frame.withColumnRenamed("format", "_f").withColumnRenamed("arch", "_a").withColumnRenamed("probe", "_probe"),
-        (F.col("format") == F.col("_f")) & (F.col("arch") == F.col("_a")) & F.col("probe").eqNullSafe(F.col("_probe")),
+        anchored,
+        (F.col("format") == F.col("_f")) & (F.col("arch") == F.col("_a")) & (F.col("probe") == F.col("_probe")),
         "left",
+    ).withColumn("s", _match_start()).drop("probe").withColumnRenamed("_probe", "probe")
+    windows = joined.select(*out_cols)
+    text = samples.select(*base_cols, latin1(F.col("content")).alias("_text")).join(
+        text_pattern_sets(frame), ["format", "arch"]
     )
-    return joined.withColumn("s", _match_start()).drop("_f", "_a", "_probe")
+    whole = text.select(
+        *base_cols, F.inline(F.transform("pats", lambda p: p.withField("s", _text_start(p))))
+    )
+    return windows.unionByName(whole.select(*out_cols))
 
 
 def _match_start() -> Column:
@@ -206,12 +249,7 @@ def _match_start() -> Column:
         F.col("probe").isNotNull() & wtext.isNotNull() & (rel >= 0) & lit_in_piece & (F.length(prefix) >= CONTEXT),
         F.col("base") + F.col("lo") + F.length(prefix) - CONTEXT,
     )
-    lit_in_text = lit.isNull() | (F.instr(wtext, lit) > 0)
-    pos = F.call_function("regexp_instr", wtext, F.col("sre"), F.lit(0))
-    anywhere = F.when(lit_in_text & (pos > 0), (pos - 1).cast("long"))
-    return F.when(F.col("pidx").isNull(), F.lit(None).cast("long")).when(
-        F.col("probe").isNull(), anywhere
-    ).otherwise(anchored.cast("long"))
+    return F.when(F.col("pidx").isNotNull(), anchored.cast("long"))
 
 
 def match_rows(samples: DataFrame, compiled: CompiledCatalog, mode: str = "anchored", patterns=None) -> DataFrame:
@@ -226,20 +264,25 @@ def all_occurrences(samples: DataFrame, compiled: CompiledCatalog, patterns) ->
     """Every start of every pattern in ``patterns``: path, kind, rule, pattern_id, start.
 
     The text is split before each (overlapping) occurrence with a zero-width
-    lookahead; the piece lengths are summed in order to give the starts.
+    lookahead; the piece lengths are summed in order to give the starts. All
+    patterns of a sample's group run as one array over its single text.
     """
     spark = samples.sparkSession
     frame = pattern_frame(spark, compiled, ("all",), patterns)
-    text = samples.select("path", "format", "arch", F.concat(F.lit(PAD), latin1(F.col("content"))).alias("wtext"))
-    joined = text.join(frame.select("format", "arch", "kind", "rule", "pattern_id", "lit", "sre"), ["format", "arch"])
-    pieces = F.when(
-        F.col("lit").isNull() | (F.instr("wtext", F.col("lit")) > 0),
-        F.call_function("split", F.col("wtext"), F.col("sre"), F.lit(-1)),
+    text = samples.select("path", "format", "arch", F.concat(F.lit(PAD), latin1(F.col("content"))).alias("_text")).join(
+        text_pattern_sets(frame), ["format", "arch"]
     )
+
+    def pieces(p: Column) -> Column:
+        found = p["lit"].isNull() | (F.call_function("instr", F.col("_text"), p["lit"]) > 0)
+        parts = F.when(found, F.call_function("split", F.col("_text"), p["sre"], F.lit(-1)))
+        return F.struct(
+            p["kind"].alias("kind"), p["rule"].alias("rule"), p["pattern_id"].alias("pattern_id"),
+            F.transform(parts, lambda x: F.length(x).cast("long")).alias("lens"),
+        )
+
     keys = ["path", "kind", "rule", "pattern_id"]
-    split = joined.select(*keys, F.transform(pieces, lambda s: F.length(s).cast("long")).alias("lens")).filter(
-        F.size("lens") > 1
-    )
+    split = text.select("path", F.inline(F.transform("pats", pieces))).filter(F.size("lens") > 1)
     rows = split.select(*keys, F.size("lens").alias("n"), F.posexplode("lens").alias("i", "piece"))
     w = Window.partitionBy(*keys).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     return (
