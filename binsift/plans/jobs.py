@@ -8,6 +8,8 @@ folder below the session's checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from . import outputs as O
 from . import triage as T
 
 
+LOG = logging.getLogger("binsift")
+
+
 def _t(spark, folder, name):
     return read_table(spark, folder, name)
 
@@ -360,6 +365,7 @@ def build_report(spark, folder):
     counted = Observation("records_read")
     report = R.build_report(files).observe(counted, F.count(F.lit(1)).alias("records_read"))
     S.write_report(O.slashed_report(report), f"{out}/report")
+    LOG.info("build_report: %s records read into %s", counted.get.get("records_read"), out)
     return R.build_report(files)
 
 
@@ -391,6 +397,7 @@ def merge_families(spark, folder):
     R.select_report_files(files).observe(merged_files, F.count(F.lit(1)).alias("files_merged")).write.format(
         "noop"
     ).mode("overwrite").save()
+    LOG.info("merge_families: %s report files merged", merged_files.get.get("files_merged"))
     out = scratch_folder(spark, "merged-report")
     O.write_merged_report(R.merge_families(files), out)
     return R.merge_families(files)
@@ -399,10 +406,25 @@ def merge_families(spark, folder):
 # --- pipelines ----------------------------------------------------------------
 
 def analyze_corpus(spark, folder):
-    """Nested results of the corpus, written as JSON Lines (nulls kept) and read back."""
+    """Nested results of the corpus, written as JSON Lines (nulls kept) and read back.
+
+    The files found and gated are observed while the corpus is read; the
+    valid samples are the records written.
+    """
+    from pyspark.sql import Observation
+
+    inputs = _inputs(spark, folder)
+    seen = Observation("files")
+    observed = inputs.binaries.observe(
+        seen, F.count(F.lit(1)).alias("files_found"), F.count_if(C.gate(F.col("content"))).alias("files_gated")
+    )
     out = scratch_folder(spark, "results")
-    S.write_results(T.analyze_corpus(_inputs(spark, folder)).select(*O.RESULT_COLUMNS), out)
-    return S.read_results_folder(spark, out, O.RESULT_DDL)
+    S.write_results(T.analyze_corpus(inputs.with_binaries(observed)).select(*O.RESULT_COLUMNS), out)
+    stored = S.read_results_folder(spark, out, O.RESULT_DDL)
+    counts = seen.get
+    LOG.info("analyze_corpus: %s files found, %s gated, %s valid", counts.get("files_found"), counts.get("files_gated"),
+             stored.count())
+    return stored
 
 
 def triage_directory(spark, folder):

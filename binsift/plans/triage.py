@@ -59,7 +59,12 @@ _COMPILED: dict = {}
 
 
 def compiled_catalog(inputs: TriageInputs) -> K.CompiledCatalog:
-    """The compiled catalog of the inputs, compiled once per session and catalog plan."""
+    """The compiled catalog of the inputs, compiled once per session and catalog plan.
+
+    The key is the plan of the catalog tables (their paths), not their bytes:
+    a long-running session reloads a catalog rewritten in place only after a
+    restart.
+    """
     spark = inputs.rules.sparkSession
     key = (spark.sparkContext.applicationId, inputs.rules.semanticHash(), inputs.patterns.semanticHash())
     if key not in _COMPILED:
