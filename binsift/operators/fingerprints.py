@@ -89,7 +89,8 @@ def _gear_hash(b: np.ndarray) -> np.ndarray:
     table = _mix(np.arange(256, dtype=np.uint64)) & np.uint64(0xFFFFFFFF)
     codes = table[b]
     h = np.zeros(n, np.uint64)
-    for j in range(GEAR_WINDOW):
+    # Contents shorter than the window only have partial windows.
+    for j in range(min(GEAR_WINDOW, n)):
         r = np.uint64(j % 32)
         rot = ((codes << r) | (codes >> (np.uint64(32) - r))) & np.uint64(0xFFFFFFFF) if j % 32 else codes
         h[j:] ^= rot[: n - j]
@@ -127,6 +128,8 @@ def chunk_fingerprints(samples: DataFrame) -> DataFrame:
     ends = F.col("c.ends")
     starts = F.concat(F.array(F.lit(0).cast("long")), F.slice(ends, 1, F.greatest(F.size(ends) - 1, F.lit(0))))
     df = df.select("path", "content", "c.bits", F.posexplode(F.arrays_zip(starts.alias("offset"), ends.alias("end"))).alias("chunk", "z"))
+    # Empty content has no chunk end; the zipped start alone is not a chunk.
+    df = df.filter(F.col("z.end").isNotNull())
     df = df.select("path", "content", "bits", "chunk", F.col("z.offset").alias("offset"), (F.col("z.end") - F.col("z.offset")).alias("size"))
     piece = F.col("content").substr((F.col("offset") + 1).cast("int"), F.col("size").cast("int"))
     return df.select("path", "bits", F.col("chunk").cast("int"), "offset", "size", F.md5(piece).alias("chunk_hash"))
@@ -163,8 +166,8 @@ def code_distance(a, b):
 
     def bucket(code, i):
         digit = F.conv(F.substring(code, (i / 2).cast("int") + 1, 1), 16, 10).cast("int")
-        shift = F.when(i % 2 == 0, F.lit(2)).otherwise(F.lit(0))
-        return F.shiftright(digit, shift).bitwiseAND(F.lit(3))
+        # A hex digit holds two codes: the even bucket in its high two bits.
+        return F.when(i % 2 == 0, F.floor(digit / 4)).otherwise(digit).cast("int") % 4
 
     diffs = F.transform(F.sequence(F.lit(0), F.lit(127)), lambda i: F.abs(bucket(a, i) - bucket(b, i)))
     return F.aggregate(diffs, F.lit(0), lambda s, x: s + x)
