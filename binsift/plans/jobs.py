@@ -408,8 +408,8 @@ def merge_families(spark, folder):
 def analyze_corpus(spark, folder):
     """Nested results of the corpus, written as JSON Lines (nulls kept) and read back.
 
-    The files found and gated are observed while the corpus is read; the
-    valid samples are the records written.
+    The files found and gated are observed while the corpus is read, and the
+    valid samples while the records are written, so counting adds no pass.
     """
     from pyspark.sql import Observation
 
@@ -419,12 +419,13 @@ def analyze_corpus(spark, folder):
         seen, F.count(F.lit(1)).alias("files_found"), F.count_if(C.gate(F.col("content"))).alias("files_gated")
     )
     out = scratch_folder(spark, "results")
-    S.write_results(T.analyze_corpus(inputs.with_binaries(observed)).select(*O.RESULT_COLUMNS), out)
-    stored = S.read_results_folder(spark, out, O.RESULT_DDL)
-    counts = seen.get
+    written = Observation("written")
+    results = T.analyze_corpus(inputs.with_binaries(observed)).select(*O.RESULT_COLUMNS)
+    S.write_results(results.observe(written, F.count(F.lit(1)).alias("files_valid")), out)
+    counts = {**seen.get, **written.get}
     LOG.info("analyze_corpus: %s files found, %s gated, %s valid", counts.get("files_found"), counts.get("files_gated"),
-             stored.count())
-    return stored
+             counts.get("files_valid"))
+    return S.read_results_folder(spark, out, O.RESULT_DDL)
 
 
 def triage_directory(spark, folder):
