@@ -232,17 +232,31 @@ def unmatched_samples(inputs: TriageInputs) -> DataFrame:
 
 
 def detector_agreement(inputs: TriageInputs) -> DataFrame:
+    """Per sample and category: labels found by both the rule scan and the detector, or by one alone.
+
+    The two label arrays, then their per-category parts, are each computed in
+    a projection of their own, so every row evaluates the label rules once per
+    side instead of once per category and set operation.
+    """
     res = analyze_corpus(inputs, with_digests=False)
-    rule_labels = R.record_labels(F.lit(None).cast(D.VALUES_TYPE), F.col("yara"))
-    die_labels = R.record_labels(F.col("die.values"), F.lit(None).cast(M.YARA_TYPE))
+    labels = res.select(
+        "path",
+        R.record_labels(F.lit(None).cast(D.VALUES_TYPE), F.col("yara")).alias("_rules"),
+        R.record_labels(F.col("die.values"), F.lit(None).cast(M.YARA_TYPE)).alias("_detector"),
+    )
 
-    def per_category(labels, cat):
-        folded = F.filter(labels, lambda x: report_category(x["category"]) == cat)
+    def per_category(side, cat):
+        folded = F.filter(side, lambda x: report_category(x["category"]) == cat)
         return F.array_sort(F.array_distinct(F.transform(folded, lambda x: x["label"])))
 
+    by_category = labels.select(
+        "path",
+        *[per_category(F.col(side), cat).alias(f"{side}_{i}") for side in ("_rules", "_detector")
+          for i, cat in enumerate(LABEL_COLUMNS)],
+    )
     entries = []
-    for cat in LABEL_COLUMNS:
-        r, d = per_category(rule_labels, cat), per_category(die_labels, cat)
+    for i, cat in enumerate(LABEL_COLUMNS):
+        r, d = F.col(f"_rules_{i}"), F.col(f"_detector_{i}")
         entries.append(
             F.struct(
                 F.lit(cat).alias("category"), F.array_sort(F.array_intersect(r, d)).alias("both"),
@@ -250,4 +264,4 @@ def detector_agreement(inputs: TriageInputs) -> DataFrame:
             )
         )
     arr = F.filter(F.array(*entries), lambda x: (F.size(x["both"]) + F.size(x["rules_only"]) + F.size(x["detector_only"])) > 0)
-    return res.select("path", F.inline(arr))
+    return by_category.select("path", F.inline(arr))
