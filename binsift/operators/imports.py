@@ -149,12 +149,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     over a node's neighbours and then jumps to the label of its label, so the
     number of rounds grows with the log of the component diameter. It runs
     until no label changes; lineage is cut with ``checkpoint()`` into the
-    session's checkpoint folder every round.
+    session's checkpoint folder every round. The edges in both directions are
+    checkpointed once first, so the rounds read them back instead of
+    recomputing the plan that found them.
     """
     from ..session import checkpoint_dir
 
     checkpoint_dir(nodes.sparkSession)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    und = und.checkpoint()
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).checkpoint()
     while True:
         proposed = und.join(labels, und["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
