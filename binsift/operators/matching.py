@@ -24,6 +24,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql import types as T
 
 from ..functions.binary import clamped_slice, latin1, u32le
 from .catalog import CompiledCatalog, Pattern, Rule
@@ -203,7 +204,9 @@ def probe_rows(samples: DataFrame, compiled: CompiledCatalog, modes=("anchored",
     ``samples`` are prepared samples (see :func:`prepare_samples`); ``keep``
     lists sample columns carried to every row (content is never carried).
     Anchored patterns are joined to their anchor windows; patterns searched
-    in the whole content run as one array over the sample's text.
+    in the whole content run as one array over the sample's text. Both come
+    from one projection of each sample and one generator, so the content is
+    read once however the scan is partitioned.
     """
     spark = samples.sparkSession
     pats = compiled.patterns if patterns is None else patterns
@@ -211,24 +214,37 @@ def probe_rows(samples: DataFrame, compiled: CompiledCatalog, modes=("anchored",
     frame = pattern_frame(spark, compiled, modes, patterns)
     base_cols = ["path", "format", "arch", "length"] + [k for k in keep if k not in ("path", "format", "arch", "length")]
     out_cols = base_cols + PATTERN_FIELDS + ["s"]
-    probes = samples.select(*base_cols, F.explode_outer(probes_column(pats, modes, whole_text=False)).alias("pr")).select(
-        *base_cols, "pr.probe", "pr.base", "pr.wstart", "pr.wtext"
+    # The window probes and the text are computed below the join to the text
+    # pattern sets, so the text is decoded once per sample, not once per pattern.
+    staged = samples.select(
+        *base_cols, probes_column(pats, modes, whole_text=False).alias("_pr"), latin1(F.col("content")).alias("_text")
+    ).join(text_pattern_sets(frame), ["format", "arch"], "left")
+    probe_type = staged.schema["_pr"].dataType.elementType
+    whole_type = T.StructType(staged.schema["pats"].dataType.elementType.fields + [T.StructField("s", T.LongType())])
+    from_windows = F.transform(
+        "_pr", lambda pr: F.struct(*[pr[f.name].alias(f.name) for f in probe_type.fields], F.lit(None).cast(whole_type).alias("w"))
+    )
+    from_text = F.transform(
+        F.coalesce(F.col("pats"), F.array().cast(T.ArrayType(staged.schema["pats"].dataType.elementType))),
+        lambda p: F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in probe_type.fields],
+                           p.withField("s", _text_start(p)).alias("w")),
+    )
+    units = staged.select(*base_cols, F.explode_outer(F.concat(from_windows, from_text)).alias("u")).select(
+        *base_cols, "u.probe", "u.base", "u.wstart", "u.wtext", "u.w"
     )
     anchored = frame.filter(F.col("probe").isNotNull()).withColumnRenamed("format", "_f").withColumnRenamed(
         "arch", "_a").withColumnRenamed("probe", "_probe")
-    joined = probes.join(
+    joined = units.join(
         anchored,
         (F.col("format") == F.col("_f")) & (F.col("arch") == F.col("_a")) & (F.col("probe") == F.col("_probe")),
         "left",
     ).withColumn("s", _match_start()).drop("probe").withColumnRenamed("_probe", "probe")
-    windows = joined.select(*out_cols)
-    text = samples.select(*base_cols, latin1(F.col("content")).alias("_text")).join(
-        text_pattern_sets(frame), ["format", "arch"]
-    )
-    whole = text.select(
-        *base_cols, F.inline(F.transform("pats", lambda p: p.withField("s", _text_start(p))))
-    )
-    return windows.unionByName(whole.select(*out_cols))
+    in_text = F.col("w").isNotNull()
+    return joined.select(
+        *base_cols,
+        *[F.when(in_text, F.col("w")[f]).otherwise(F.col(f)).alias(f) for f in PATTERN_FIELDS],
+        F.when(in_text, F.col("w")["s"]).otherwise(F.col("s")).alias("s"),
+    ).select(*out_cols)
 
 
 def _match_start() -> Column:
