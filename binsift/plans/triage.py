@@ -198,13 +198,29 @@ def merged_rows(rows: DataFrame) -> DataFrame:
 
 
 def family_toolchain_profile(inputs: TriageInputs) -> DataFrame:
+    """Per family, category and label: samples carrying the label and their share of the family.
+
+    Every report row adds one marker row (NULL category) next to its labels,
+    so a single aggregation, combined map-side, counts both the labels and
+    the family's samples; the report is computed once. The share is then
+    taken over the aggregated rows, whose number per family is bounded by the
+    labels the catalog and detector can name, not by the family's size.
+    """
+    from pyspark.sql import Window
+
     rows = family_report(inputs)
-    stacked = F.array(*[F.struct(F.lit(c).alias("category"), F.col(safe_name(c)).alias("cell")) for c in LABEL_COLUMNS])
-    long = rows.select(F.col("FAMILY").alias("family"), F.inline(stacked)).filter(F.col("cell") != "")
-    long = long.select("family", "category", F.explode(F.split("cell", ";")).alias("label"))
+    stacked = F.array(
+        *[F.struct(F.lit(c).alias("category"), F.col(safe_name(c)).alias("cell")) for c in LABEL_COLUMNS],
+        F.struct(F.lit(None).cast("string").alias("category"), F.lit(None).cast("string").alias("cell")),
+    )
+    long = rows.select(F.col("FAMILY").alias("family"), F.inline(stacked)).filter(
+        F.col("category").isNull() | (F.col("cell") != "")
+    )
+    labels = F.when(F.col("category").isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.split("cell", ";"))
+    long = long.select("family", "category", F.explode(labels).alias("label"))
     counts = long.groupBy("family", "category", "label").agg(F.count(F.lit(1)).alias("samples"))
-    totals = rows.groupBy(F.col("FAMILY").alias("family")).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.join(totals, "family").select(
+    family_size = F.max(F.when(F.col("category").isNull(), F.col("samples"))).over(Window.partitionBy("family"))
+    return counts.withColumn("_n", family_size).filter(F.col("category").isNotNull()).select(
         "family", "category", "label", "samples", (F.col("samples") / F.col("_n")).alias("share")
     )
 
