@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, mixing, quality_rules, sharding
+from . import decontamination, mixing, near_duplicates, neighbour_quality, quality_rules, sharding, supervision, toxicity
 
 SHARDS = 40
+#: Score from which a document is marked.
+MARKED = 0.3
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,6 +18,30 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.quality_verdicts(read_table(spark, folder, "documents"))
 
 
+def _scores(scored: DataFrame, held_out: Column) -> DataFrame:
+    marked = (F.col("score") >= MARKED).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", marked)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; every fourth one by id is held out from learning."""
+    held_out = supervision.fold(F.col("doc_id"), 4) == 2
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return _scores(toxicity.score_toxicity(documents, labels, ~held_out), held_out)
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; every fifth one by id is held out from learning."""
+    held_out = supervision.fold(F.col("doc_id"), 5) == 0
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return _scores(neighbour_quality.score_quality(documents, labels, ~held_out), held_out)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of equal and nearly equal texts that each document belongs to."""
+    return near_duplicates.duplicate_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id")
+
+
 def decontaminate(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats benchmark passages, with a checksum of the items found."""
     report = decontamination.contamination_report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
