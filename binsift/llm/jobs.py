@@ -6,11 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, mixing, near_duplicates, neighbour_quality, quality_rules, sharding, supervision, toxicity
+from . import decontamination, mixing, near_duplicates, neighbour_quality, quality_rules, sharding, supervision, toxicity, url_rules
 
 SHARDS = 40
 #: Score from which a document is marked.
 MARKED = 0.3
+#: Which sites may be crawled: the longest fitting rule decides.
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its address or for its aliases."""
+    judged = url_rules.judge_pages(read_table(spark, folder, "pages"), url_rules.rule_table(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:

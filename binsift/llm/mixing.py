@@ -14,6 +14,7 @@ from .words import spaced_words
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_COPIES = 2
+RESULTS = ("size", "source_size", "target", "copies")
 #: Words that the exact search fits; all above is picked in proportion to the length counts.
 EXACT_WORDS = 16384
 
@@ -98,8 +99,7 @@ def mix_sources(documents: DataFrame, size: Column | None = None, seed: int = 0,
     have size 0 and get the whole copies only; repeated rows are picked one by
     one; columns with the names of results are replaced.
     """
-    names = ("size", "source_size", "target", "copies")
-    sized = documents.drop(*names).withColumn("size", (F.size(spaced_words(F.col("text"))) if size is None else size).cast("long"))
+    sized = documents.drop(*RESULTS).withColumn("size", (F.size(spaced_words(F.col("text"))) if size is None else size).cast("long"))
     histogram = stored(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("rows")), "length-counts")
     sources = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
     goals = source_targets(sources, **targets).withColumnRenamed("source", "__source")
@@ -122,6 +122,7 @@ def mix_sources(documents: DataFrame, size: Column | None = None, seed: int = 0,
 
 def mixed(documents: DataFrame, **options) -> DataFrame:
     """The documents of the mix in their own columns, each as often as the mix takes it."""
-    mix = mix_sources(documents, **options)
-    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("__copy")
-    return mix.select(*(mix[c] for c in documents.columns), repeats).drop("__copy")
+    own = {c: f"__own_{c}" for c in documents.columns if c.lower() in RESULTS}
+    mix = mix_sources(documents.withColumnsRenamed(own), **options)
+    repeats = F.explode(F.expr("array_repeat(0, copies)")).alias("__copy")
+    return mix.select(*(F.col(own.get(c, c)).alias(c) for c in documents.columns), repeats).drop("__copy")

@@ -165,3 +165,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn: Column) -> Da
     """
     model = learn_toxicity(labelled_texts(documents, labels, "toxic", learn, LEARN_ROWS))
     return documents.withColumn("score", toxicity_score(model)("text"))
+
+
+def drop_toxic(documents: DataFrame, labels: DataFrame, learn: Column, least: float) -> DataFrame:
+    """The documents that score below `least`, with their own columns; NULL and empty texts stay."""
+    model = learn_toxicity(labelled_texts(documents, labels, "toxic", learn, LEARN_ROWS))
+    wordless = F.coalesce(F.trim("text"), F.lit("")) == ""
+    return documents.filter(wordless | (toxicity_score(model)("text") < least))
