@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, mixing, near_duplicates, neighbour_quality, quality_rules, sharding, supervision, toxicity, url_rules
+from . import decontamination, mixing, near_duplicates, neighbour_quality, quality_rules, repeated_passages, sharding, supervision, toxicity, url_rules
 
 SHARDS = 40
 #: Score from which a document is marked.
@@ -50,6 +50,11 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.duplicate_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id")
 
 
+def repeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold passages of 50 words or more which other documents hold too."""
+    return repeated_passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
 def decontaminate(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats benchmark passages, with a checksum of the items found."""
     report = decontamination.contamination_report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

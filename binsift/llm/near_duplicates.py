@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,7 +120,8 @@ def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
 
-def _word_hashes(text: str):
+def word_hashes(text: str) -> Column:
+    """Hashes of the words of a text column, in order."""
     return F.transform(spaced_words(F.col(text)), lambda w: F.xxhash64(w))
 
 
@@ -128,7 +129,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (node, leader) whose texts reach SIMILARITY."""
     left = texts.select(F.col("node"), F.col("text").alias("left"))
     right = texts.select(F.col("node").alias("leader"), F.col("text").alias("right"))
-    scored = pairs.join(left, "node").join(right, "leader").select("node", "leader", _similarity(_word_hashes("left"), _word_hashes("right")).alias("similarity"))
+    scored = pairs.join(left, "node").join(right, "leader").select("node", "leader", _similarity(word_hashes("left"), word_hashes("right")).alias("similarity"))
     return scored.filter(F.col("similarity") >= SIMILARITY).select("node", "leader")
 
 
@@ -172,7 +173,7 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     class. A document without words (NULL and empty texts too) is in the class
     of equal texts only; repeated rows are copies; an empty table gives none.
     """
-    signed = documents.select("doc_id", F.coalesce(F.md5("text"), F.lit("")).alias("node"), _band_keys(_word_hashes("text")).alias("bands"))
+    signed = documents.select("doc_id", F.coalesce(F.md5("text"), F.lit("")).alias("node"), _band_keys(word_hashes("text")).alias("bands"))
     signed = stored(signed, "signatures")
     roots = components(near_duplicate_links(signed, documents).select(F.col("node").alias("a"), F.col("leader").alias("b")))
     nodes = signed.groupBy("node").agg(F.min("doc_id").alias("least")).join(roots, "node", "left")
