@@ -20,7 +20,7 @@ def byte_slice(content: Column, offset, n, length: Column | None = None) -> Colu
     """``n`` bytes of ``content`` starting at 0-based ``offset``; NULL if out of range."""
     length = F.length(content) if length is None else length
     off = _col(offset).cast("long")
-    ok = (off >= 0) & (off + n <= length)
+    ok = (off >= 0) & (off <= length - n)
     return F.when(ok, content.substr((off + 1).try_cast("int"), F.lit(n)))
 
 
@@ -47,6 +47,13 @@ def uint_at(content: Column, offset, n: int, big_endian=False, length: Column |
     return F.conv(F.hex(ordered), 16, 10).try_cast("long")
 
 
+def address_at(content: Column, offset, n: int, big_endian: Column, length: Column | None = None) -> Column:
+    """Unsigned integer of ``n`` (up to 8) bytes as a decimal, so that sums of any two addresses are exact."""
+    raw = byte_slice(content, offset, n, length)
+    ordered = F.when(big_endian, raw).otherwise(_reversed(raw))
+    return F.conv(F.hex(ordered), 16, 10).cast("decimal(20,0)")
+
+
 def u16le(content: Column, offset, length: Column | None = None) -> Column:
     return uint_at(content, offset, 2, False, length)
 

@@ -43,8 +43,6 @@ CONDITION_WORDS = [
 # character (U+0100) that the scans put before a window.
 ANY_BYTE = "[\\x00-\\xFF]"
 
-# Catalog size the scan compiles into one plan; larger catalogs are scanned in several passes.
-RULES_PER_PASS = 1000
 # Hard bound on the catalog held by the Spark driver while compiling.
 MAX_CATALOG_PATTERNS = 50_000
 
@@ -82,9 +80,10 @@ def _token_width(t):
 
 def _text_forms(text, modifiers):
     """Regex and byte width of a text pattern with its ascii / wide / nocase / fullword modifiers."""
-    hexed = F.hex(F.encode(text, "UTF-8"))
+    # one byte per character; a character beyond ISO-8859-1 has a wide form only
+    hexed = F.hex(F.encode(F.when(text.rlike(r"^[\x00-\xFF]*$"), text), "ISO-8859-1"))
     ascii_body = F.regexp_replace(hexed, "(..)", r"\\x$1")
-    wide_body = F.regexp_replace(hexed, "(..)", r"\\x$1\\x00")
+    wide_body = F.regexp_replace(F.hex(F.encode(text, "UTF-16LE")), "(..)", r"\\x$1")
     nocase = F.array_contains(modifiers, "nocase")
     full = F.array_contains(modifiers, "fullword")
     wide = F.array_contains(modifiers, "wide")
@@ -97,7 +96,7 @@ def _text_forms(text, modifiers):
     ascii_re = wrap(ascii_body, "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])")
     wide_re = wrap(wide_body, "(?<![0-9A-Za-z]\\x00)", "(?![0-9A-Za-z]\\x00)")
     forms = F.concat_ws("|", F.when(ascii_, ascii_re), F.when(wide, wide_re))
-    n = F.length(hexed) / 2
+    n = F.length(F.encode(text, "UTF-16LE")) / 2
     width = F.when(wide, 2 * n).otherwise(n).cast("long")
     return F.concat(F.lit("(?:"), forms, F.lit(")")), width
 
@@ -111,7 +110,7 @@ def compile_patterns(patterns: DataFrame) -> DataFrame:
     text_regex, text_width = _text_forms(F.col("text"), F.coalesce(F.col("modifiers"), F.array().cast("array<string>")))
     one_source = F.col("hex").isNotNull() != F.col("text").isNotNull()
     bounds_ok = F.col("anchor").isNull() | (
-        F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")) & (F.col("lo") >= 0)
+        F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi"))
     )
     anchor_ok = F.col("anchor").isNull() | F.col("anchor").rlike(r"^(entry|file|overlay|section:[0-9]+)$")
     text_ok = F.col("text").isNull() | (F.length("text") > 0)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .report import is_one_json_value
+
 RAW_SCHEMA = (
     "detects array<struct<filetype:string,"
     "values:array<struct<type:string,name:string,version:string,options:string,string:string>>>>, "
@@ -32,10 +34,10 @@ def ingest_detector_reports(reports: DataFrame) -> DataFrame:
     raw = F.col("report")
     parsed = F.from_json(raw, RAW_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     df = reports.withColumn("_p", parsed)
-    empty = raw.isNull() | (F.trim(raw) == "")
+    empty = raw.isNull() | (raw == "")
     is_object = F.trim(raw).startswith("{")
-    malformed = F.col("_p").isNull() | F.col("_p._corrupt").isNotNull() | ~is_object
-    detects = F.col("_p.detects")
+    malformed = ~is_one_json_value(raw) | (is_object & (F.col("_p").isNull() | F.col("_p._corrupt").isNotNull()))
+    detects = F.when(is_object, F.col("_p.detects"))
     error = (
         F.when(empty, F.lit("null"))
         .when(malformed, F.lit("malformed"))

@@ -20,10 +20,8 @@ IMPORT_DIR = 1
 RESOURCE_DIR = 2
 DESCRIPTOR = 20
 RT_VERSION = 16
-# Longest NUL-terminated name read for a library or function.
-MAX_NAME = 512
-# Resource directory entries read per level (a level is a 16-bit count).
-MAX_LEVEL_ENTRIES = 0xFFFF * 2
+# Bytes read first for a name; a longer name is read on to its end.
+NAME_BYTES = 512
 
 
 def _pe(samples: DataFrame) -> DataFrame:
@@ -60,8 +58,10 @@ def _directory(idx: int) -> tuple[Column, Column]:
 
 
 def _cstring(offset: Column) -> Column:
-    raw = F.decode(clamped_slice(F.col("content"), offset, MAX_NAME, F.col("length")), "ISO-8859-1")
-    return F.substring_index(raw, "\u0000", 1)
+    """The text from ``offset`` up to the first NUL byte or the end of the content."""
+    read = lambda n: F.decode(clamped_slice(F.col("content"), offset, n, F.col("length")), "ISO-8859-1")
+    short = read(NAME_BYTES)
+    return F.substring_index(F.when(F.contains(short, F.lit("\u0000")), short).otherwise(read(F.col("length") - offset)), "\u0000", 1)
 
 
 def _entries_before_zero(offset: Column, limit: Column, width: int) -> Column:
@@ -133,7 +133,7 @@ def _level(df: DataFrame, dir_col: str, keep: list, pos_name: str, id_name: str,
     r, d = F.col("_r0"), F.col(dir_col)
     count = u16le(c, d + 12, n) + u16le(c, d + 14, n)
     fit = F.floor((F.least(F.col("_rend"), n) - d - 16) / 8)
-    m = F.least(count, F.greatest(fit, F.lit(0)), F.lit(MAX_LEVEL_ENTRIES))
+    m = F.least(count, F.greatest(fit, F.lit(0)))
     cols = keep + ([dir_col] if dir_col not in keep else [])
     out = df.select(*cols, F.posexplode(_positions(F.coalesce(m, F.lit(0)))).alias(pos_name, "_k"))
     e = F.col(dir_col) + 16 + F.col("_k") * 8
@@ -181,7 +181,7 @@ def resource_table(samples: DataFrame) -> DataFrame:
 
 
 # Version-resource string entry: type 1, UTF-16 key, NUL (and padding), value, NUL.
-_VERSION_ENTRY = "\u0001([^\u0000\u0001]{1,64})\u0000\u0000?([^\u0000\u0001]*)\u0000"
+_VERSION_ENTRY = "\u0001([^\u0000\u0001]+)\u0000\u0000?([^\u0000\u0001]*)\u0000"
 # Keys of the version-resource frame itself, not strings of the file.
 _FRAME_KEYS = ["VS_VERSION_INFO", "StringFileInfo", "VarFileInfo", "Translation"]
 
@@ -189,8 +189,8 @@ _FRAME_KEYS = ["VS_VERSION_INFO", "StringFileInfo", "VarFileInfo", "Translation"
 def version_strings(samples: DataFrame) -> DataFrame:
     """Key to value map of the string tables in each PE sample's version resource.
 
-    Columns: path, strings (map). The first version resource in directory
-    order is read; keys are those of its string table entries.
+    Columns: path, strings (map). All version resources are read in directory
+    order; of a repeated key the first value counts.
     """
     res = _resources(samples).filter(F.col("type") == str(RT_VERSION))
     data = F.decode(
@@ -203,10 +203,9 @@ def version_strings(samples: DataFrame) -> DataFrame:
         F.arrays_zip(keys.alias("k"), values.alias("v")),
         lambda p: ~p["k"].isin(*_FRAME_KEYS) & ~p["k"].rlike("^[0-9A-Fa-f]{8}$"),
     )
-    from pyspark.sql import Window
-
-    first = F.row_number().over(Window.partitionBy("path").orderBy("_tp", "_np", "_lp"))
-    out = rows.withColumn("_first", first).filter(F.col("_first") == 1)
+    found = rows.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("_tp", "_np", "_lp", pairs.alias("pairs")))).alias("all"))
+    out = found.select("path", F.flatten(F.transform("all", lambda r: r["pairs"])).alias("pairs"))
+    pairs = F.col("pairs")
     return out.select(
         "path",
         F.map_from_entries(

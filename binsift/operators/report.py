@@ -28,10 +28,16 @@ DIGEST_FIELDS = [("SSDEEP", "ssdeep"), ("SDHASH", "sdhash"), ("TLSH", "tlsh"), (
 # ---------------------------------------------------------------------------
 # Stored result files
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text is exactly one valid JSON value, with nothing after it."""
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"mode": "PERMISSIVE"})
+    return F.coalesce((F.size(inside) == 1) & F.get(inside, 0).isNotNull(), F.lit(False))
+
+
 def parse_result_files(files: DataFrame) -> DataFrame:
-    """Add ``records``: the parsed JSON array of ``body``, NULL when it is not a valid array."""
+    """Add ``records``: the parsed JSON array of ``body``, NULL when it is not a valid array and nothing else."""
     parsed = F.from_json(F.col("body"), RECORD_SCHEMA, {"mode": "PERMISSIVE"})
-    valid = F.trim(F.col("body")).startswith("[") & F.col("body").isNotNull()
+    valid = F.trim(F.col("body")).startswith("[") & is_one_json_value(F.col("body"))
     return files.withColumn("records", F.when(valid, parsed))
 
 
@@ -187,13 +193,15 @@ def label_frequency(result_files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # CSV reports (Python csv dialect: ',' separator, '"' quotes doubled, CRLF or LF)
 
-_CELL = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+_CELL = r'"(?:[^"]++|"")*+"[^,\r\n]*+|(?!")[^,\r\n]*+'
 _RECORD = f"(?:{_CELL})(?:,(?:{_CELL}))*+"
 
 
 def _unquote(c: Column) -> Column:
-    inner = c.substr(F.lit(2), F.length(c) - 2)
-    return F.when(c.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
+    """A quote opens a quoted cell at the cell's start only; text after the closing quote belongs to the cell."""
+    quoted = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
+    inner = F.replace(F.regexp_extract(c, quoted, 1), F.lit('""'), F.lit('"'))
+    return F.when(c.startswith('"'), F.concat(inner, F.regexp_extract(c, quoted, 2))).otherwise(c)
 
 
 def parse_csv(body: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.binary import byte_slice, u16le, u32le, uint_at
+from ..functions.binary import address_at, byte_slice, u16le, u32le, uint_at
 
 SECTION_ENTRY = 40
 DLL_FLAG = 0x2000
@@ -79,7 +79,7 @@ def with_elf_entry(df: DataFrame) -> DataFrame:
     wide = uint_at(c, 4, 1, False, n) == 2
     df = df.withColumn("_big", F.when(is_elf, big)).withColumn("_wide", F.when(is_elf, wide))
     b, w = F.col("_big"), F.col("_wide")
-    df = df.withColumn("_entry", F.when(w, uint_at(c, 24, 8, b, n)).otherwise(uint_at(c, 24, 4, b, n)))
+    df = df.withColumn("_entry", F.when(w, address_at(c, 24, 8, b, n)).otherwise(address_at(c, 24, 4, b, n)))
     df = df.withColumn("_phoff", F.when(w, uint_at(c, 32, 8, b, n)).otherwise(uint_at(c, 28, 4, b, n)))
     df = df.withColumn("_phentsize", F.when(w, uint_at(c, 54, 2, b, n)).otherwise(uint_at(c, 42, 2, b, n)))
     df = df.withColumn("_phnum", F.when(w, uint_at(c, 56, 2, b, n)).otherwise(uint_at(c, 44, 2, b, n)))
@@ -91,17 +91,17 @@ def with_elf_entry(df: DataFrame) -> DataFrame:
         base = phoff + i * size
         return F.struct(
             uint_at(c, base, 4, b, n).alias("type"),
-            F.when(w, uint_at(c, base + 8, 8, b, n)).otherwise(uint_at(c, base + 4, 4, b, n)).alias("offset"),
-            F.when(w, uint_at(c, base + 16, 8, b, n)).otherwise(uint_at(c, base + 8, 4, b, n)).alias("vaddr"),
-            F.when(w, uint_at(c, base + 32, 8, b, n)).otherwise(uint_at(c, base + 16, 4, b, n)).alias("filesz"),
+            F.when(w, address_at(c, base + 8, 8, b, n)).otherwise(address_at(c, base + 4, 4, b, n)).alias("offset"),
+            F.when(w, address_at(c, base + 16, 8, b, n)).otherwise(address_at(c, base + 8, 4, b, n)).alias("vaddr"),
+            F.when(w, address_at(c, base + 32, 8, b, n)).otherwise(address_at(c, base + 16, 4, b, n)).alias("filesz"),
         )
 
     ep = F.col("_entry")
     segs = F.when(F.col("_phm").isNotNull(), F.transform(_indexes(F.col("_phm")), header))
     hit = F.get(
-        F.filter(segs, lambda s: (s["type"] == PT_LOAD) & (s["vaddr"] <= ep) & (ep < s["vaddr"] + s["filesz"])), 0
+        F.filter(segs, lambda s: (s["type"] == PT_LOAD) & (s["vaddr"] <= ep) & (ep - s["vaddr"] < s["filesz"])), 0
     )
-    df = df.withColumn("elf_entry_offset", hit["offset"] + ep - hit["vaddr"])
+    df = df.withColumn("elf_entry_offset", (hit["offset"] + (ep - hit["vaddr"])).try_cast("long"))
     return df.drop("_big", "_wide", "_entry", "_phoff", "_phentsize", "_phnum", "_phm")
 
 

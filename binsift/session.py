@@ -30,13 +30,15 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by spark.checkpoint.dir.
 
-    A cluster names a shared folder there. Only when the setting is unset (a
-    local run) a private folder is created and recorded in the session.
+    A cluster names a shared folder there. Only in a local session without the
+    setting a private folder is created and recorded in the session.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="binsift-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
