@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .components import components
+from .hot_keys import join_by_key
 from .storage import stored
 from .words import spaced_words
 
@@ -146,8 +147,9 @@ def near_duplicate_links(signed: DataFrame, documents: DataFrame) -> DataFrame:
     members = bands.select("node", F.explode("bands").alias("key"))
     links, texts = None, None
     for last in (False, True):
-        leaders = members.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("other")).filter("leader <> other")
-        met = stored(members.join(leaders.drop("other"), "key").filter("node <> leader"), "candidates")
+        leaders = members.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("other"), F.count(F.lit(1)).alias("members"))
+        leaders = leaders.filter("leader <> other").drop("other")
+        met = stored(join_by_key(members, leaders, "leaders").filter("node <> leader").drop("members"), "candidates")
         pairs = met.select("node", "leader").distinct()
         if texts is None:  # only texts that meet another one are needed from here on
             needed = pairs.select("node").unionByName(pairs.select(F.col("leader").alias("node"))).distinct()
@@ -161,7 +163,7 @@ def near_duplicate_links(signed: DataFrame, documents: DataFrame) -> DataFrame:
             return links
         apart = met.join(found, ["node", "leader"], "left_anti").select("node", F.col("key").alias("one"))
         again = apart.join(bands.select("node", F.explode("bands").alias("two")), "node").filter("one <> two")
-        members = again.select("node", F.xxhash64(F.least("one", "two"), F.greatest("one", "two")).alias("key")).distinct()
+        members = stored(again.select("node", F.xxhash64(F.least("one", "two"), F.greatest("one", "two")).alias("key")).distinct(), "second-bands")
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from binsift.llm import decontamination, mixing, near_duplicates, neighbour_quality, quality_rules, repeated_passages, sharding, toxicity, url_rules, warc
 from binsift.llm.components import components
+from binsift.llm.hot_keys import join_by_key
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, shard string, size long, node string"
 
@@ -117,6 +118,14 @@ def test_components_of_a_path_a_star_and_a_loop(spark):
     assert roots == {i: 100 for i in range(100, 121)} | {i: 1 for i in range(1, 30)}
 
 
+def test_hot_and_rare_keys_join_alike(spark):
+    rows = [(0, i) for i in range(3000)] + [(k, k) for k in range(1, 1500)] + [(None, 1), (9999, 1)]
+    table = spark.createDataFrame(rows, "key long, node long")
+    per_key = table.filter("key < 9999").groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("leader"))
+    got = sorted((r["key"], r["node"], r["members"], r["leader"]) for r in join_by_key(table, per_key, "test").collect())
+    assert got == sorted([(0, i, 3000, 0) for i in range(3000)] + [(k, k, 1, k) for k in range(1, 1500)])
+
+
 def test_blocks_reach_aliases_and_explicit_allows_stay(spark):
     pages = spark.createDataFrame([
         (1, "https://a.Bad.net/x?utm_source=1#top", None), (2, "http://good.org/1", '<link href="http://a.bad.net/x" rel="canonical">'),
