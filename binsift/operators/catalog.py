@@ -21,12 +21,15 @@ and arch (private helper rules are evaluated, never reported).
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LOG = logging.getLogger("binsift")
+
 RULE_KEY = ["format", "arch", "kind", "rule"]
 
 # Valid hex tokens: a byte, a full wildcard, a nibble wildcard, a jump [n>0], byte alternatives.
@@ -43,9 +46,6 @@ CONDITION_WORDS = [
 # character (U+0100) that the scans put before a window.
 ANY_BYTE = "[\\x00-\\xFF]"
 
-# Hard bound on the catalog held by the Spark driver while compiling.
-MAX_CATALOG_PATTERNS = 50_000
-
 
 def _token_regex(t):
     up = F.upper(t)
@@ -98,11 +98,16 @@ def _text_forms(text, modifiers):
     forms = F.concat_ws("|", F.when(ascii_, ascii_re), F.when(wide, wide_re))
     n = F.length(F.encode(text, "UTF-16LE")) / 2
     width = F.when(wide, 2 * n).otherwise(n).cast("long")
-    return F.concat(F.lit("(?:"), forms, F.lit(")")), width
+    # without any form the pattern occurs nowhere
+    return F.when(forms == "", F.lit("(?!)")).otherwise(F.concat(F.lit("(?:"), forms, F.lit(")"))), width
 
 
 def compile_patterns(patterns: DataFrame) -> DataFrame:
-    """Add ``regex`` (Java regex over ISO-8859-1 text, no capture groups), ``width`` and ``pattern_ok``."""
+    """Add ``regex`` (Java regex over ISO-8859-1 text, no capture groups), ``width``, ``searchable`` and ``pattern_ok``.
+
+    A pattern whose bytes are well formed can be searched for. It is only ok,
+    and has a place at its anchor, if its bounds are well formed too.
+    """
     tokens = F.split(F.trim(F.col("hex")), r"\s+")
     hex_ok = F.forall(tokens, lambda t: t.rlike(HEX_TOKEN))
     hex_regex = F.concat(F.lit("(?:"), F.array_join(F.transform(tokens, _token_regex), ""), F.lit(")"))
@@ -114,11 +119,12 @@ def compile_patterns(patterns: DataFrame) -> DataFrame:
     )
     anchor_ok = F.col("anchor").isNull() | F.col("anchor").rlike(r"^(entry|file|overlay|section:[0-9]+)$")
     text_ok = F.col("text").isNull() | (F.length("text") > 0)
-    ok = one_source & bounds_ok & anchor_ok & text_ok & F.coalesce(F.when(F.col("hex").isNotNull(), hex_ok), F.lit(True))
+    bytes_ok = one_source & text_ok & F.coalesce(F.when(F.col("hex").isNotNull(), hex_ok), F.lit(True))
     return (
-        patterns.withColumn("pattern_ok", F.coalesce(ok, F.lit(False)))
-        .withColumn("regex", F.when(F.col("pattern_ok"), F.when(F.col("hex").isNotNull(), hex_regex).otherwise(text_regex)))
-        .withColumn("width", F.when(F.col("pattern_ok"), F.when(F.col("hex").isNotNull(), hex_width).otherwise(text_width)))
+        patterns.withColumn("searchable", F.coalesce(bytes_ok, F.lit(False)))
+        .withColumn("pattern_ok", F.coalesce(F.col("searchable") & bounds_ok & anchor_ok, F.lit(False)))
+        .withColumn("regex", F.when(F.col("searchable"), F.when(F.col("hex").isNotNull(), hex_regex).otherwise(text_regex)))
+        .withColumn("width", F.when(F.col("searchable"), F.when(F.col("hex").isNotNull(), hex_width).otherwise(text_width)))
     )
 
 
@@ -203,6 +209,7 @@ class Pattern:
     hi: int | None
     lit: str | None = None
     lit_off: int = 0
+    placed: bool = True
 
 
 @dataclass
@@ -229,6 +236,7 @@ class Rule:
     terms: list = field(default_factory=list)
     quantified: bool = False
     count_needed: str | None = None
+    valid: bool = True
 
 
 @dataclass
@@ -467,44 +475,39 @@ def compile_catalog(catalog: DataFrame, patterns: DataFrame) -> CompiledCatalog:
     """Compile the catalog of :func:`load_signature_catalog`.
 
     Every well-formed pattern gets an integer id; the conditions of valid rules
-    become Spark SQL predicates over the per-sample features. The catalog is
-    code, not data: it is read once on the Spark driver, bounded by
-    ``MAX_CATALOG_PATTERNS``, the way a signature engine loads its rule files.
+    become Spark SQL predicates over the per-sample features. Invalid rules,
+    and those whose condition cannot be translated, stay and never hold. The
+    catalog is code, not data: it is read once on the Spark driver, the way a
+    signature engine loads its rule files.
     """
-    valid = catalog.filter("valid")
-    pats = compile_patterns(patterns.dropDuplicates(RULE_KEY + ["pattern_id"])).filter("pattern_ok")
-    pat_rows = pats.select(*RULE_KEY, "pattern_id", "hex", "regex", "width", "anchor", "lo", "hi").orderBy(
+    pats = compile_patterns(patterns.dropDuplicates(RULE_KEY + ["pattern_id"])).filter("searchable")
+    pat_rows = pats.select(*RULE_KEY, "pattern_id", "hex", "regex", "width", "anchor", "lo", "hi", "pattern_ok").orderBy(
         *RULE_KEY, "pattern_id"
-    ).limit(MAX_CATALOG_PATTERNS + 1).collect()
-    if len(pat_rows) > MAX_CATALOG_PATTERNS:
-        raise ValueError(f"signature catalog has more than {MAX_CATALOG_PATTERNS} patterns")
-    rule_rows = valid.orderBy(*RULE_KEY).limit(MAX_CATALOG_PATTERNS + 1).collect()
-    if len(rule_rows) > MAX_CATALOG_PATTERNS:
-        raise ValueError(f"signature catalog has more than {MAX_CATALOG_PATTERNS} rules")
+    ).collect()
+    rule_rows = catalog.orderBy(*RULE_KEY).collect()
     compiled = CompiledCatalog(rules=[], patterns=[])
     by_key = {}
     for i, r in enumerate(rule_rows):
-        rule = Rule(i, r.format, r.arch, r.kind, r.rule, bool(r.private), r.condition, dict(r.meta or {}))
+        rule = Rule(i, r.format, r.arch, r.kind, r.rule, bool(r.private), r.condition, dict(r.meta or {}), valid=r.valid)
         compiled.rules.append(rule)
         by_key[(r.format, r.arch, r.kind, r.rule)] = rule
     for i, p in enumerate(pat_rows):
         lit, lit_off = literal_run(p.hex)
         pat = Pattern(i, p.format, p.arch, p.kind, p.rule, p.pattern_id, p.hex is not None, p.regex, int(p.width),
-                      p.anchor, p.lo, p.hi, lit, lit_off)
+                      p.anchor, p.lo, p.hi, lit, lit_off, p.pattern_ok)
         compiled.patterns.append(pat)
         owner = by_key.get((p.format, p.arch, p.kind, p.rule))
         if owner is not None:
             owner.patterns.append(pat)
     by_name = {}
     for rule in compiled.rules:
-        by_name.setdefault((rule.format, rule.arch, rule.rule), rule)
+        if rule.valid:
+            by_name.setdefault((rule.format, rule.arch, rule.rule), rule)
     translator = _Translator(compiled, by_name)
-    kept = []
-    for rule in compiled.rules:
+    for rule in filter(lambda r: r.valid, compiled.rules):
         try:
             rule.sql, rule.terms = translator.translate(rule)
-            kept.append(rule)
-        except (ConditionError, IndexError, ValueError):
-            continue
-    compiled.rules = kept
+        except (ConditionError, IndexError, ValueError) as error:
+            rule.valid = False
+            LOG.warning("rule %s/%s/%s/%s never holds: %s", rule.format, rule.arch, rule.kind, rule.rule, error)
     return compiled

@@ -97,13 +97,13 @@ def _gear_hash(b: np.ndarray) -> np.ndarray:
     return h
 
 
-def cut_points(content) -> tuple:
-    """Content-defined chunk ends and the block bits used (about 64 chunks per file)."""
+def cut_points(content, coarser: int = 0) -> tuple:
+    """Content-defined chunk ends and the block bits used (about 64 chunks per file, half as many for each step coarser)."""
     b = _bytes(content)
     n = len(b)
     if n == 0:
         return [], 0
-    bits = max(6, int(np.log2(max(n, 1) / 64)) if n > 64 else 6)
+    bits = max(6, int(np.log2(max(n, 1) / 64)) if n > 64 else 6) + coarser
     mask = np.uint64((1 << bits) - 1)
     h = _gear_hash(b)
     ends = np.nonzero((h & mask) == mask)[0] + 1
@@ -112,19 +112,20 @@ def cut_points(content) -> tuple:
     return ends.tolist(), bits
 
 
-@F.pandas_udf(T.StructType([T.StructField("ends", T.ArrayType(T.LongType())), T.StructField("bits", T.IntegerType())]))
-def _cuts_udf(contents: pd.Series) -> pd.DataFrame:
-    out = [cut_points(c) for c in contents]
-    return pd.DataFrame({"ends": [o[0] for o in out], "bits": [o[1] for o in out]})
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("ends", T.ArrayType(T.LongType())), T.StructField("bits", T.IntegerType())])))
+def _cuts_udf(contents: pd.Series) -> pd.Series:
+    return contents.map(lambda c: [dict(zip(("ends", "bits"), cut_points(c, coarser), strict=True)) for coarser in (0, 1)])
 
 
 def chunk_fingerprints(samples: DataFrame) -> DataFrame:
     """One row per content-defined chunk: (path, bits, chunk, offset, size, chunk_hash).
 
     Chunk ends depend only on the 16 bytes before them, so an insertion
-    changes the hashes of the chunks around it and no others.
+    changes the hashes of the chunks around it and no others. Each sample is
+    cut at two neighbouring sizes, so that near copies whose lengths lie on
+    either side of a step in size still have one size in common.
     """
-    df = samples.select("path", "content", _cuts_udf("content").alias("c"))
+    df = samples.select("path", "content", F.explode(_cuts_udf("content")).alias("c"))
     ends = F.col("c.ends")
     starts = F.concat(F.array(F.lit(0).cast("long")), F.slice(ends, 1, F.greatest(F.size(ends) - 1, F.lit(0))))
     df = df.select("path", "content", "c.bits", F.posexplode(F.arrays_zip(starts.alias("offset"), ends.alias("end"))).alias("chunk", "z"))

@@ -57,10 +57,9 @@ PATTERN_SCHEMA = (
 # Catalog tables
 
 
-def _checked_broadcast(df: DataFrame, approx_bytes: int, what: str) -> DataFrame:
-    if approx_bytes > MAX_BROADCAST_BYTES:
-        raise ValueError(f"{what} needs about {approx_bytes} bytes, above the broadcast bound {MAX_BROADCAST_BYTES}")
-    return F.broadcast(df)
+def _broadcast_if_small(df: DataFrame, approx_bytes: int) -> DataFrame:
+    """A hint to send the table to every task; above the bound Spark chooses the join."""
+    return F.broadcast(df) if approx_bytes <= MAX_BROADCAST_BYTES else df
 
 
 def _search_regex(p: Pattern, mode: str) -> str:
@@ -83,6 +82,8 @@ def pattern_frame(spark: SparkSession, compiled: CompiledCatalog, modes=("anchor
     pats = compiled.patterns if patterns is None else patterns
     for mode in modes:
         for p in pats:
+            if mode == "anchored" and not p.placed:
+                continue
             if mode == "first" and patterns is None and p.idx not in compiled.first_patterns:
                 continue
             probe = p.anchor if mode == "anchored" else None
@@ -91,7 +92,7 @@ def pattern_frame(spark: SparkSession, compiled: CompiledCatalog, modes=("anchor
             rows.append((p.idx, p.format, p.arch, p.kind, p.rule, p.pattern_id, p.is_hex, p.anchor, p.lo, p.hi,
                          p.width, p.lit, p.lit_off, probe, mode, sre))
     df = spark.createDataFrame(rows, PATTERN_SCHEMA)
-    return _checked_broadcast(df, size, "pattern table")
+    return _broadcast_if_small(df, size)
 
 
 def _anchor_bounds(patterns, modes) -> dict:
@@ -99,6 +100,8 @@ def _anchor_bounds(patterns, modes) -> dict:
     out: dict = {}
     for mode in modes:
         for p in patterns:
+            if mode == "anchored" and not p.placed:
+                continue
             probe = p.anchor if mode == "anchored" else None
             group = out.setdefault((p.format, p.arch), {})
             if probe is None:
@@ -421,11 +424,13 @@ def rule_frame(spark: SparkSession, compiled: CompiledCatalog) -> DataFrame:
         need = None
         if quantified:
             word = m.group(1) if m else "any"
-            need = {"all": len(r.patterns), "any": 1}.get(word) or int(word)
+            need = len(r.patterns) if word == "all" else 1 if word == "any" else int(word)
+        if not r.valid:
+            need = None
         record = (r.kind, r.rule, *[_meta_value(r, k, t) for k, t in META_FIELDS])
         size += 300 + sum(len(str(v)) for v in record if v is not None)
         rows.append((r.idx, r.format, r.arch, r.kind, r.rule, r.private, [p.idx for p in r.patterns], quantified, need, record))
-    return _checked_broadcast(spark.createDataFrame(rows, RULE_SCHEMA), size, "rule table")
+    return _broadcast_if_small(spark.createDataFrame(rows, RULE_SCHEMA), size)
 
 
 def _case(key: str, branches: list[tuple[int, str]], default: str = "NULL") -> Column:
@@ -478,7 +483,7 @@ def term_rows(features: DataFrame, compiled: CompiledCatalog, kind: str, with_va
                 values.append((t, term.value_sql or "NULL"))
                 n += 1
     spark = features.sparkSession
-    frame = _checked_broadcast(spark.createDataFrame(rows, TERM_SCHEMA), 200 * len(rows), "term table")
+    frame = _broadcast_if_small(spark.createDataFrame(rows, TERM_SCHEMA), 200 * len(rows))
     out = features.join(frame, ["format", "arch"])
     out = out.withColumn("value", _case("tidx", values).cast("long")).withColumn(
         "holds", F.coalesce(_case("tidx", holds), F.lit(False))
@@ -492,4 +497,4 @@ def quantified_rows(features: DataFrame, compiled: CompiledCatalog) -> DataFrame
     rules = rule_frame(features.sparkSession, compiled).filter("quantified")
     out = features.join(rules, ["format", "arch"])
     matched = F.size(F.array_intersect(F.col("hit_ids"), F.col("pids")))
-    return out.select("path", "kind", "rule", matched.alias("matched"), (matched >= F.col("need")).alias("holds"))
+    return out.select("path", "kind", "rule", matched.alias("matched"), F.coalesce(matched >= F.col("need"), F.lit(False)).alias("holds"))

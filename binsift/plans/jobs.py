@@ -24,6 +24,7 @@ from ..session import scratch_folder
 from ..sources import files as S
 from ..sources.tables import binaries as S_binaries
 from ..sources.tables import read_table
+from . import mining as G
 from . import outputs as O
 from . import triage as T
 
@@ -456,6 +457,14 @@ def detector_agreement(spark, folder):
     return T.detector_agreement(_inputs(spark, folder))
 
 
+def family_links(spark, folder):
+    return G.family_links(O.family_inputs(_inputs(spark, folder)))
+
+
+def rule_precision(spark, folder):
+    return G.rule_precision(_inputs(spark, folder))
+
+
 # --- fingerprints -------------------------------------------------------------
 
 def duplicate_samples(spark, folder):

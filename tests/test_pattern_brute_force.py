@@ -39,12 +39,11 @@ def _word_char(content: bytes, at: int, step: int) -> bool:
 
 def _text_starts(content: bytes, text: str, mods) -> set:
     forms = []
-    raw = text.encode("utf-8")
     wide = "wide" in mods
-    if "ascii" in mods or not wide:
-        forms.append((raw, 1))
+    if ("ascii" in mods or not wide) and all(ord(c) < 256 for c in text):
+        forms.append((text.encode("latin-1"), 1))
     if wide:
-        forms.append((b"".join(bytes([c, 0]) for c in raw), 2))
+        forms.append((text.encode("utf-16-le"), 2))
     starts = set()
     for form, step in forms:
         hay = content.lower() if "nocase" in mods else content
@@ -77,8 +76,6 @@ def test_hex_occurrences(spark, corpus):
     for p in pats:
         if p.hex is None or p.text is not None or not all(well_formed.match(t) for t in p.hex.split()):
             continue
-        if p.anchor is not None and (p.lo is None or p.hi is None or p.lo > p.hi):
-            continue
         rx = re.compile(b"(?=" + _hex_regex(p.hex.upper()) + b")", re.S)
         for path, (fmt, arch) in kinds.items():
             if (fmt, arch) != (p.format, p.arch):
@@ -94,7 +91,7 @@ def test_text_occurrences(spark, corpus):
     folder, kinds, content, pats = corpus
     want = set()
     for p in pats:
-        if p.text is None or p.hex is not None or p.text == "" or (p.anchor is not None and (p.lo is None or p.lo > p.hi)):
+        if p.text is None or p.hex is not None or p.text == "":
             continue
         for path, (fmt, arch) in kinds.items():
             if (fmt, arch) == (p.format, p.arch):
