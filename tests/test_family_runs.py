@@ -43,6 +43,7 @@ def test_resume_skips_done_families(spark, expected, scratch):
     folder, inputs, rows = expected
     families = sorted({d["FAMILY"] for d in rows})
     done = set(families[:2])
+    os.makedirs(os.path.join(scratch, "results", f"family={families[2]}"))  # left by a stopped run
     got = Counter(tuple(r) for r in O.resume_triage(inputs, scratch, done=done).collect())
     assert got == Counter(tuple(d[c] for c in MERGED) for d in rows if d["FAMILY"] not in done)
     again = O.resume_triage(inputs, scratch, done=set(families)).collect()
