@@ -70,6 +70,15 @@ def test_near_duplicates_and_passages(docs):
     assert any(p["start"] == 80 and p["end"] == 140 for p in passages[4])
 
 
+def test_passages_with_changed_words_are_found():
+    for n, changes in ((60, [30]), (97, [48]), (400, range(49, 390, 50))):
+        one = np.arange(1000, 1000 + n)
+        other = one.copy()
+        other[list(changes)] = 7
+        a, b = np.r_[np.arange(100), one, np.arange(200, 300)], np.r_[np.arange(300, 400), other, np.arange(400, 500)]
+        assert repeated_passages.shared_passages(a, b, [(105, 105)]) == [(100, 100 + n, 100, 100 + n)]
+
+
 def test_signature_agreement_estimates_weighted_similarity():
     r = np.random.default_rng(0)
     a = r.integers(0, 2**62, 400)
