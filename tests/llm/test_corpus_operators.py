@@ -76,7 +76,13 @@ def test_passages_with_changed_words_are_found():
         other = one.copy()
         other[list(changes)] = 7
         a, b = np.r_[np.arange(100), one, np.arange(200, 300)], np.r_[np.arange(300, 400), other, np.arange(400, 500)]
-        assert repeated_passages.shared_passages(a, b, [(105, 105)]) == [(100, 100 + n, 100, 100 + n)]
+        assert repeated_passages.shared_passages(a, b, [105]) == [(100, 100 + n, 100, 100 + n)]
+
+
+def test_a_passage_is_found_behind_a_fragment_of_it():
+    passage = np.arange(1000, 1055)
+    one, other = np.r_[np.arange(50), passage], np.r_[passage[:40], np.arange(200, 300), passage]
+    assert repeated_passages.shared_passages(one, other, [60]) == [(50, 105, 140, 195)]
 
 
 def test_signature_agreement_estimates_weighted_similarity():
