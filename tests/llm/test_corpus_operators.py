@@ -70,6 +70,19 @@ def test_near_duplicates_and_passages(docs):
     assert any(p["start"] == 80 and p["end"] == 140 for p in passages[4])
 
 
+def passages_of(spark, texts):
+    found = repeated_passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return {r["doc_id"]: [(p["start"], p["end"], p["other_doc_id"]) for p in r["passages"]] for r in found}
+
+
+def test_passages_are_found_beside_texts_that_share_only_a_phrase(spark):
+    line, rest = prose(20, 40), prose(21, 12)
+    alone = [f"{prose(100 + i, 40)} {line} {prose(200 + i, 40)}" for i in range(40)]
+    both = [f"{prose(300 + i, 40)} {line} {rest} {prose(400 + i, 40)}" for i in range(2)]
+    got = passages_of(spark, alone + both)
+    assert set(got) == {40, 41} and all(any(s <= 40 and e >= 92 for s, e, _ in p) for p in got.values())
+
+
 def test_passages_with_changed_words_are_found():
     for n, changes in ((60, [30]), (97, [48]), (400, range(49, 390, 50))):
         one = np.arange(1000, 1000 + n)
@@ -77,6 +90,7 @@ def test_passages_with_changed_words_are_found():
         other[list(changes)] = 7
         a, b = np.r_[np.arange(100), one, np.arange(200, 300)], np.r_[np.arange(300, 400), other, np.arange(400, 500)]
         assert repeated_passages.shared_passages(a, b, [105]) == [(100, 100 + n, 100, 100 + n)]
+        assert set(repeated_passages.window_minima(a)[0]) & set(repeated_passages.window_minima(b)[0])
 
 
 def test_a_passage_is_found_behind_a_fragment_of_it():
