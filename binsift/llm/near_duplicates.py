@@ -133,18 +133,30 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return scored.filter(F.col("similarity") >= SIMILARITY).select("node", "leader")
 
 
+def _unlinked_pairs(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """All pairs (node, leader) of texts that have a bucket in common and are not in one component of the links."""
+    roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    placed = stored(buckets.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "buckets")
+    several = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most")
+    placed = stored(placed.join(several, "key", "left_semi"), "buckets")
+    others = placed.select("key", F.col("node").alias("leader"), F.col("root").alias("other"))
+    return placed.join(others, "key").filter("node > leader and root <> other").select("node", "leader").distinct()
+
+
 def near_duplicate_links(signed: DataFrame, documents: DataFrame) -> DataFrame:
     """Verified links (node, leader) between different texts.
 
     Texts with a common band meet in a bucket, and each is compared with the
     bucket's least text only, so a bucket of any size gives one pair per
     member. Members that differ from it meet again in buckets of two common
-    bands, where texts that are together by chance part.
+    bands, where texts that are together by chance part. At last all members
+    of a bucket that no chain of links joins yet are compared with each other,
+    so the work grows with the square of the unlike texts in one bucket.
     """
     bands = signed.filter(F.col("bands").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     bands = stored(bands, "bands")
     members = bands.select("node", F.explode("bands").alias("key"))
-    links, texts = None, None
+    buckets, links, compared, texts = members, None, None, None
     for last in (False, True):
         leaders = members.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("other")).filter("leader <> other")
         met = stored(members.join(leaders.drop("other"), "key").filter("node <> leader"), "candidates")
@@ -157,8 +169,10 @@ def near_duplicate_links(signed: DataFrame, documents: DataFrame) -> DataFrame:
             texts = stored(own.join(chosen, same, "left_semi").dropDuplicates(["node", "doc_id"]).select("node", "text"), "texts")
         found = stored(_similar(pairs, texts), "links")
         links = found if links is None else links.unionByName(found)
+        compared = pairs if compared is None else compared.unionByName(pairs)
         if last:
-            return links
+            rest = stored(_unlinked_pairs(buckets, links).join(compared, ["node", "leader"], "left_anti"), "candidates")
+            return links.unionByName(stored(_similar(rest, texts), "links"))
         apart = met.join(found, ["node", "leader"], "left_anti").select("node", F.col("key").alias("one"))
         again = apart.join(bands.select("node", F.explode("bands").alias("two")), "node").filter("one <> two")
         members = again.select("node", F.xxhash64(F.least("one", "two"), F.greatest("one", "two")).alias("key")).distinct()
