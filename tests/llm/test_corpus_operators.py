@@ -99,6 +99,14 @@ def test_a_passage_is_found_behind_a_fragment_of_it():
     assert repeated_passages.shared_passages(one, other, [60]) == [(50, 105, 140, 195)]
 
 
+def test_passages_made_of_common_phrases_are_found(spark):
+    passage = prose(30, 56).split()
+    parts = [f"{prose(500 + i, 30)} {' '.join(passage[k : k + 36])} {prose(600 + i, 30)}" for i in range(20) for k in (0, 10, 20)]
+    both = [f"{prose(700 + i, 40)} {' '.join(passage)} {prose(800 + i, 40)}" for i in range(2)]
+    got = passages_of(spark, parts + both)
+    assert set(got) == {60, 61}
+
+
 def test_all_texts_of_a_bucket_are_compared(spark):
     base = prose(40, 200).split()
     texts = []
