@@ -50,7 +50,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     here = F.slice("words", F.greatest(F.col("at"), F.lit(1)), F.col("length"))
     probes = starts.select(
         "doc_id", "digest", "n_words", "at", "length", here.alias("here"), F.when(F.col("at") == 0, itself).otherwise(F.xxhash64(here)).alias("key")
-    )
+    ).filter((F.col("at") == 0) | (F.size("here") == F.col("length")))  # a text shorter than the window has no such window
     found = probes.join(known, "key").filter(F.when(F.col("at") == 0, F.col("gram").isNull()).otherwise(F.col("gram") == F.col("here")))
     span = F.struct((F.col("at") - 1).alias("start"), (F.col("at") - 1 + F.col("length")).alias("end"))
     per_text = found.groupBy("doc_id", "digest", "n_words").agg(

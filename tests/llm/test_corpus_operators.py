@@ -145,6 +145,12 @@ def test_contamination_by_brute_force(spark):
     assert cut[0] == prose(8, 50) + " " + prose(9, 40) and cut[1] == texts[1] and cut[2] == ""
 
 
+def test_a_text_shorter_than_a_window_counts_its_own_words_only(spark):
+    docs = spark.createDataFrame([(0, "Word")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", prose(7, 30)), ("b", "word")], "item_id string, text string")
+    assert [(r["n_words"], r["n_hit"]) for r in decontamination.contamination_report(docs, benchmark).collect()] == [(1, 1)]
+
+
 def test_permutation_and_shards(docs, rows):
     for n in (1, 2, 97, 1000):
         assert sorted(sharding.permute(np.arange(n), n, 5)) == list(range(n))
