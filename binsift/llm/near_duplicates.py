@@ -201,8 +201,10 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
 
     Documents without words all stay: nothing tells what they copy.
     """
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    wordless, documents = documents.filter(~has_words), documents.filter(has_words)
     classes = duplicate_classes(documents)
     kept = classes.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("__id"), F.col("node").alias("__node")).distinct()
     own = documents.withColumn("__text", F.coalesce(F.md5("text"), F.lit("")))
     same = (F.col("__text") == F.col("__node")) & F.col("doc_id").eqNullSafe(F.col("__id"))
-    return own.join(kept, same, "left_semi").dropDuplicates(["__text", "doc_id"]).select(documents.columns)
+    return own.join(kept, same, "left_semi").dropDuplicates(["__text", "doc_id"]).select(documents.columns).unionByName(wordless)

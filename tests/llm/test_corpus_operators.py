@@ -123,6 +123,11 @@ def test_all_texts_of_a_bucket_are_compared(spark):
     assert all(roots.get(i, i) == roots.get(i + 1, -1) for i in range(0, 120, 2))
 
 
+def test_documents_without_words_all_stay(spark):
+    docs = spark.createDataFrame([(0, None), (1, None), (2, ""), (3, ""), (4, " \n"), (5, " \n"), (6, "a b"), (7, "a b")], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in near_duplicates.drop_near_duplicates(docs).collect()) == [0, 1, 2, 3, 4, 5, 6]
+
+
 def test_signature_agreement_estimates_weighted_similarity():
     r = np.random.default_rng(0)
     a = r.integers(0, 2**62, 400)
