@@ -98,7 +98,10 @@ def _gear_hash(b: np.ndarray) -> np.ndarray:
 
 
 def cut_points(content, coarser: int = 0) -> tuple:
-    """Content-defined chunk ends and the block bits used (about 64 chunks per file, half as many for each step coarser)."""
+    """Content-defined chunk ends and the block bits used (about 64 chunks per file, half as many for each step coarser).
+
+    A chunk has at least a quarter of the usual size, so padding does not fall into chunks of a byte each.
+    """
     b = _bytes(content)
     n = len(b)
     if n == 0:
@@ -106,10 +109,12 @@ def cut_points(content, coarser: int = 0) -> tuple:
     bits = max(6, int(np.log2(max(n, 1) / 64)) if n > 64 else 6) + coarser
     mask = np.uint64((1 << bits) - 1)
     h = _gear_hash(b)
-    ends = np.nonzero((h & mask) == mask)[0] + 1
-    ends = ends[ends >= GEAR_WINDOW]
-    ends = np.union1d(ends, [n]).astype(np.int64)
-    return ends.tolist(), bits
+    possible = np.nonzero((h & mask) == mask)[0] + 1
+    least, ends, at = max(GEAR_WINDOW, 1 << (bits - 2)), [], 0
+    while (i := int(np.searchsorted(possible, at + least))) < len(possible):
+        at = int(possible[i])
+        ends.append(at)
+    return ends if at == n else [*ends, n], bits
 
 
 @F.pandas_udf(T.ArrayType(T.StructType([T.StructField("ends", T.ArrayType(T.LongType())), T.StructField("bits", T.IntegerType())])))
@@ -120,8 +125,8 @@ def _cuts_udf(contents: pd.Series) -> pd.Series:
 def chunk_fingerprints(samples: DataFrame) -> DataFrame:
     """One row per content-defined chunk: (path, bits, chunk, offset, size, chunk_hash).
 
-    Chunk ends depend only on the 16 bytes before them, so an insertion
-    changes the hashes of the chunks around it and no others. Each sample is
+    A chunk ends where the 16 bytes before it say so, if the last end is far
+    enough away, so an insertion changes the hashes of a few chunks around it. Each sample is
     cut at two neighbouring sizes, so that near copies whose lengths lie on
     either side of a step in size still have one size in common.
     """

@@ -30,8 +30,10 @@ DIGEST_FIELDS = [("SSDEEP", "ssdeep"), ("SDHASH", "sdhash"), ("TLSH", "tlsh"), (
 
 def is_one_json_value(text: Column) -> Column:
     """Whether a text is exactly one valid JSON value, with nothing after it."""
-    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"mode": "PERMISSIVE"})
-    return F.coalesce((F.size(inside) == 1) & F.get(inside, 0).isNotNull(), F.lit(False))
+    # The text's own checksum follows it in the list: a text that closes the list early hides it, and no text holds it.
+    end = F.md5(text)
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')), "array<string>", {"mode": "PERMISSIVE"})
+    return F.coalesce((F.size(inside) == 2) & F.get(inside, 0).isNotNull() & (F.get(inside, 1) == end), F.lit(False))
 
 
 def parse_result_files(files: DataFrame) -> DataFrame:

@@ -6,44 +6,43 @@ import json
 
 from binsift.operators import report as R
 
-# Two made-up result records in the shape the analysis writes.
+# Made-up result records in the shape the analysis writes.
 RECORDS = [
-    {"sha256": "A" * 64, "magic": "PE32", "format": "pe", "arch": "x86",
-     "die": {"filetype": "PE32", "values": [
-         {"type": "protector", "name": "VMProtect(2.x)", "version": None, "options": None},
-         {"type": "compiler", "name": "Microsoft Visual C/C++(2008)", "version": None, "options": None},
-         {"type": "linker", "name": "Microsoft Linker(9.0)", "version": None, "options": None}]},
-     "yara": [{"type": "packer", "rule": "vmp", "name": "VMProtect", "version": None}]},
+    {"sha256": "A" * 64, "magic": "PE32+", "format": "pe", "arch": "x64",
+     "die": {"filetype": "PE64", "values": [
+         {"type": "linker", "name": "LLD(17.0)", "version": "17.0", "options": None},
+         {"type": "protection", "name": "Enigma(5.2)", "version": None, "options": "anti-dump"},
+         {"type": "Compiler", "name": "Microsoft Visual C#(4)", "version": None, "options": None}]},
+     "yara": [{"type": "packer", "rule": "enigma_5", "name": "enigma", "version": None}]},
     {"sha256": "b" * 64, "magic": "PE32", "format": "pe", "arch": "x86",
      "die": {"filetype": "PE32", "values": [
-         {"type": "sfx", "name": "WinRAR", "version": None, "options": None},
-         {"type": "compiler", "name": "MSVC", "version": None, "options": None},
-         {"type": "compiler", "name": "Aut2Exe", "version": None, "options": None},
-         {"type": "linker", "name": "Microsoft Linker", "version": None, "options": None},
-         {"type": "overlay", "name": "RAR archive", "version": None, "options": None},
-         {"type": "archive", "name": "RAR", "version": None, "options": None},
+         {"type": "installer", "name": "Inno Setup Module(6.1)", "version": None, "options": None},
+         {"type": "compiler", "name": "Delphi(11)", "version": None, "options": None},
+         {"type": "archive", "name": "Microsoft Cabinet File", "version": None, "options": None},
+         {"type": "overlay", "name": "Inno archive", "version": None, "options": None},
          {"type": "library", "name": "Unknown", "version": None, "options": None},
-         {"type": "Sign tool", "name": "Signer", "version": None, "options": None}]},
-     "yara": [{"type": "installer", "rule": "w", "name": "WinRAR SFX", "version": None}],
+         {"type": "emulator", "name": "DosBox", "version": None, "options": None}]},
+     "yara": [{"type": "compiler", "rule": "tcc", "name": "TinyC", "version": None}],
      "hashes": {"ssdeep": "3:abc", "tlsh": None, "sdhash": "x", "imphash": "f" * 32, "impfuzzy": None}},
     {"sha256": "c" * 64, "magic": "ELF", "format": "elf", "arch": "x64", "die": None, "yara": None},
 ]
 
 
-def test_report_rows_reproduce_the_documented_cells(spark):
+def test_report_cells_of_valid_files(spark):
     files = spark.createDataFrame(
-        [("results/f-1.json", json.dumps(RECORDS)), ("results/f-2.json", '[{"sha256": "cut'), ("results/f-3.json", "[]")],
+        [("results/f-1.json", json.dumps(RECORDS)), ("results/f-2.json", '[{"sha256": "cut'), ("results/f-3.json", "[]"),
+         ("results/f-4.json", '[{"sha256": "early"}]] x'), ("results/f-5.json", '[{"sha256": "early"}],0] x')],
         "file_name string, body string",
     )
     rows = {r.SHA256: r.asDict() for r in R.build_report(files).collect()}
     assert len(rows) == 3
     a = rows["A" * 64]
     assert (a["COMPILER"], a["LINKER"], a["PACKER_PROTECTOR"], a["INSTALLER"], a["OTHER"]) == (
-        "msvc", "microsoft linker", "vmprotect", "", "")
+        "msvc", "lld", "enigma", "", "")
     assert a["SSDEEP"] == "" and a["FILE_FORMAT"] == "pe"
     b = rows["b" * 64]
     assert (b["COMPILER"], b["INSTALLER"], b["SFX_ARCHIVE"], b["OVERLAY"], b["LIBRARY"], b["OTHER"]) == (
-        "aut2exe;msvc", "winrar sfx", "rar", "rar archive", "", "signer")
+        "delphi;tinyc", "inno", "microsoft cabinet", "inno installer data", "", "dosbox")
     assert (b["SSDEEP"], b["TLSH"], b["IMPHASH"]) == ("3:abc", "", "f" * 32)
     assert all(rows["c" * 64][c] == "" for c in ("COMPILER", "OTHER", "SSDEEP"))
 
