@@ -87,7 +87,7 @@ def divergence(counts: Column, reference: Column) -> Column:
     total = lambda h: F.aggregate(h, F.lit(0.0), lambda a, x: a + x)
     part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(0.0)
     terms = let(F.struct(total(counts).alias("p"), total(reference).alias("q")), lambda n: F.zip_with(
-        counts, reference, lambda x, y: let(F.struct((x / n["p"]).alias("p"), (y / n["q"]).alias("q")), lambda s: (
+        counts, reference, lambda x, y: let(F.struct(F.try_divide(x, n["p"]).alias("p"), F.try_divide(y, n["q"]).alias("q")), lambda s: (
             part(s["p"], (s["p"] + s["q"]) / 2) + part(s["q"], (s["p"] + s["q"]) / 2)) / 2),
     ))
     return F.coalesce(F.sqrt(F.greatest(F.lit(0.0), total(terms))), F.lit(0.0))

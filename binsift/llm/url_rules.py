@@ -24,11 +24,15 @@ def url_path(url: Column) -> Column:
 
 
 def page_address(url: Column) -> Column:
-    """Host, path and query of a URL without scheme, fragment and tracking parameters: equal for one page."""
+    """Host, path and query of a URL without scheme, fragment and tracking parameters: equal for one page.
+
+    NULL without ://, as such texts name no page.
+    """
     query = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^[^?#]*\?([^#]*)", 1)
     kept = F.regexp_replace(F.regexp_replace(query, rf"(^|&){TRACKING}(?=&|$)", ""), "^&", "")
     path = url_path(url)
-    return F.concat(url_host(url), F.when(path == "", "/").otherwise(path), F.when(kept == "", "").otherwise(F.concat(F.lit("?"), kept)))
+    address = F.concat(url_host(url), F.when(path == "", "/").otherwise(path), F.when(kept == "", "").otherwise(F.concat(F.lit("?"), kept)))
+    return F.when(url.contains("://"), address)
 
 
 def page_target(html: Column) -> Column:
@@ -67,7 +71,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     Aliases are URLs with the same page address, and those joined by canonical
     links, page refreshes and the `redirects` (url, target), over any number of
     steps. An explicit allow holds for its own URL whatever its aliases are.
-    NULL URLs have empty parts and are allowed; NULL pages link nowhere.
+    URLs that are NULL or lack :// have empty parts and no aliases; NULL pages link nowhere.
     """
     urls = stored(pages.select("url").distinct().select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), page_address(F.col("url")).alias("address")), "urls")
     labels = F.split("host", r"\.")

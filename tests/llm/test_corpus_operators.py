@@ -53,7 +53,7 @@ def every_operator(docs, labels, benchmark):
 def test_odd_rows_keep_one_result_each_and_empty_tables_give_none(spark, docs, rows, labels):
     benchmark = spark.createDataFrame([("q", prose(2, 200)), (None, None), ("short", "word")], "item_id string, text string")
     for name, result in every_operator(docs, labels, benchmark).items():
-        assert result.count() == len(rows), name
+        assert len(result.collect()) == len(rows), name
     for name, result in every_operator(docs.limit(0), labels.limit(0), benchmark.limit(0)).items():
         assert result.count() == 0, name
     assert repeated_passages.repeated_passages(docs.limit(0)).count() == 0
@@ -194,7 +194,7 @@ def test_blocks_reach_aliases_and_explicit_allows_stay(spark):
     pages = spark.createDataFrame([
         (1, "https://a.Bad.net/x?utm_source=1#top", None), (2, "http://good.org/1", '<link href="http://a.bad.net/x" rel="canonical">'),
         (3, "http://good.org/2", '<META http-equiv=refresh content="0; url=/1">'), (4, "http://ok.bad.net/fine/", '<link rel=canonical href="http://a.bad.net/x">'),
-        (5, "http://good.org/5", "<p>"), (6, None, None), (7, "no address", ""),
+        (5, "http://good.org/5", "<p>"), (6, None, '<link rel=canonical href="http://a.bad.net/x">'), (7, "no address", ""),
     ], "page_id long, url string, html string")
     rules = url_rules.rule_table(spark, (("block", "bad.net/"), ("allow", "ok.bad.net/fine/")))
     got = {r["page_id"]: (r["host"], r["rule"], r["verdict"]) for r in url_rules.judge_pages(pages, rules).collect()}
