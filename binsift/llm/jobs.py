@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, mixing, near_duplicates, neighbour_quality, quality_rules, repeated_passages, sharding, supervision, toxicity, url_rules
+from . import decontamination, manifest, mixing, near_duplicates, neighbour_quality, quality_rules, repeated_passages, sharding, supervision, toxicity, url_rules
+from .words import LOWER, UPPER
 
 SHARDS = 40
 #: Score from which a document is marked.
@@ -77,3 +78,11 @@ def mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes, with the size and target of its source."""
     mixed = mixing.mix_sources(read_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in the dataset's manifest; texts of every third document lose their capitals first, which the proof must show."""
+    fields = lambda text: [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")] + [text]
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
+    original, changed = manifest.row_digest(*fields(F.col("text"))), manifest.row_digest(*fields(F.translate("text", UPPER, LOWER)))
+    return manifest.prove_rows(read_table(spark, folder, "documents"), original, F.when(tampered, changed).otherwise(original))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 ROWS_PER_RANGE = 4096
 
 
@@ -41,3 +43,21 @@ def numbered(df: DataFrame, name: str, order: list[str | Column], group_rows: Co
         .withColumn(name, F.col("__start") + F.col("__row") - 1)
         .drop("__hash", "__range", "__row", "__start", *(f"__of_{k}" for k in keys))
     )
+
+
+def in_order(df: DataFrame, name: str, order: list[str]) -> DataFrame:
+    """Add `name`: the 0-based position of each row in the order of some columns, NULL first.
+
+    Rows are cut into ranges and sorted within them; only the number of rows of
+    each range passes through one task. The numbered rows are a written table,
+    so a repeated task cannot number them anew.
+    """
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id holds the number of the partition above its lower 33 bits, and the row in it below.
+    placed = stored(ranges.withColumn("__row", F.monotonically_increasing_id()), "ordered")
+    part = F.shiftright("__row", 33)
+    counts = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("__part", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__start"))
+    inside = F.col("__row").bitwiseAND((1 << 33) - 1)
+    return placed.withColumn("__part", part).join(starts, "__part").withColumn(name, F.col("__start") + inside).drop("__part", "__row", "__start")
