@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, manifest, mixing, near_duplicates, neighbour_quality, quality_rules, repeated_passages, sharding, supervision, toxicity, url_rules
+from . import decontamination, language, manifest, mixing, near_duplicates, neighbour_quality, quality_rules, repeated_passages, sharding, supervision, toxicity, url_rules
 from .words import LOWER, UPPER
 
 SHARDS = 40
@@ -86,3 +86,10 @@ def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
     tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
     original, changed = manifest.row_digest(*fields(F.col("text"))), manifest.row_digest(*fields(F.translate("text", UPPER, LOWER)))
     return manifest.prove_rows(read_table(spark, folder, "documents"), original, F.when(tampered, changed).otherwise(original))
+
+
+def predict_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; every fourth one by id is held out from learning."""
+    held_out = supervision.fold(F.col("doc_id"), 4) == 2
+    found = language.predict_language(read_table(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
