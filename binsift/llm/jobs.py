@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, language, manifest, mixing, near_duplicates, neighbour_quality, quality_rules, repeated_passages, sharding, supervision, toxicity, url_rules
+from . import decontamination, language, lexical_search, manifest, mixing, near_duplicates, neighbour_quality, quality_rules, repeated_passages, sharding, supervision, toxicity, url_rules
 from .words import LOWER, UPPER
 
 SHARDS = 40
@@ -93,3 +93,8 @@ def predict_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = supervision.fold(F.col("doc_id"), 4) == 2
     found = language.predict_language(read_table(spark, folder, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def rank_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by their terms."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
