@@ -77,16 +77,14 @@ def _pieces(texts: pd.Series) -> Iterator[tuple[np.ndarray, list[str]]]:
         yield np.array(numbers), block
 
 
-def language_grams(documents: DataFrame, learn: Column) -> DataFrame:
-    """The n-grams that tell a language: lang, gram, from at most LEARN_TEXTS texts of each language.
+def language_grams(usable: DataFrame, languages: DataFrame) -> DataFrame:
+    """The n-grams that tell a language: lang, gram, from about LEARN_TEXTS texts of each language at most.
 
-    The texts are picked by a hash of their ids among the rows with `learn`
-    true and a language, so reruns learn the same.
+    `languages` has the number of texts `n` of each `lang`. The texts are picked
+    by a hash of their ids, so reruns learn the same.
     """
-    usable = documents.filter(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = usable.select("doc_id", "lang").withColumn("__row", F.row_number().over(by_hash)).filter(F.col("__row") <= LEARN_TEXTS)
-    picked = stored(picked.select("doc_id").distinct(), "language-texts")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    texts = usable.select("doc_id", "lang", "text").join(languages, "lang").filter(part * F.col("n") < 1_000_000 * LEARN_TEXTS)
 
     def in_texts(batches):
         for batch in batches:
@@ -96,8 +94,7 @@ def language_grams(documents: DataFrame, learn: Column) -> DataFrame:
                 once["lang"] = batch["lang"].to_numpy()[once["text"]]
                 yield once.groupby(["lang", "gram"], as_index=False).agg(texts=("text", "size"))
 
-    texts = usable.select("doc_id", "lang", "text").join(picked, "doc_id")
-    of_language = usable.groupBy("lang").agg(F.least(F.count(F.lit(1)), F.lit(LEARN_TEXTS)).alias("all"))
+    of_language = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("all"))
     grams = texts.select("lang", "text").mapInPandas(in_texts, "lang string, gram long, texts long")
     grams = grams.groupBy("lang", "gram").agg(F.sum("texts").alias("texts")).join(of_language, "lang").filter(F.col("texts") * ONE_TEXT_IN >= F.col("all"))
     by_texts = Window.partitionBy("lang").orderBy(F.desc("texts"), "gram")
@@ -154,10 +151,10 @@ def predict_language(documents: DataFrame, learn: Column) -> DataFrame:
     be learned, are `und` with score 0. Repeated rows are judged alike; an
     empty table gives an empty result.
     """
-    grams = stored(language_grams(documents, learn), "language-grams")
-    by_texts = documents.filter(learn).join(grams.select("lang").distinct(), "lang").groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [r["lang"] for r in by_texts.collect()]
-    filters = bitmask_filters(grams, languages)
+    usable = documents.filter(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    counts = stored(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "languages")
+    languages = [r["lang"] for r in counts.orderBy(F.desc("n"), "lang").collect()]
+    filters = bitmask_filters(stored(language_grams(usable, counts), "language-grams"), languages)
 
     @F.pandas_udf("lang_pred string, score double")
     def judged(texts: pd.Series) -> pd.DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .components import components
+from .hot_keys import join_by_key
 from .storage import stored
 from .words import spaced_words
 
@@ -21,9 +22,16 @@ BANDS, BAND_ROWS = 20, 4
 COORDINATES = BANDS * BAND_ROWS
 #: Darts thrown per text: enough that each coordinate is hit in most texts at once.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
+#: Texts of a bucket that all others of it are compared with in one round.
+LEADERS = 8
+#: Least agreement of two sketches. Texts of similarity 0.8 fall below it once in 2,000 times.
+LEAST_AGREEMENT = 0.65
 #: Words hashed at a time, which bounds the memory of a task.
 BLOCK_WORDS = 300_000
 
+SIGNED = T.StructType([T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
+NEAREST = T.StructType([T.StructField("leader", T.StringType()), T.StructField("agreement", T.DoubleType())])
+
 
 def mixed(x: np.ndarray, key: int) -> np.ndarray:
     """A 64-bit hash of each value under a key."""
@@ -101,17 +109,34 @@ def _blocks(lengths: pd.Series) -> Iterator[slice]:
     return (slice(a, b) for a, b in zip(edges, edges[1:], strict=False) if b > a)
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _band_keys(words: pd.Series) -> pd.Series:
-    out: list[np.ndarray | None] = []
+@F.pandas_udf(SIGNED)
+def _signed(words: pd.Series) -> pd.DataFrame:
+    """A key for each band of the signature, and one byte for each coordinate; NULL for texts without words."""
+    out: list[tuple[np.ndarray | None, bytes | None]] = []
     for block in _blocks(words.map(len)):
         signatures = dart_signatures(list(words.iloc[block]))
         bits = signatures.view(np.uint64).reshape(len(signatures), BANDS, BAND_ROWS)
         keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bits), 1))
         for i in range(BAND_ROWS):
             keys = mixed(keys + bits[:, :, i], i + 1)
-        out += [None if np.isinf(s[0]) else k for s, k in zip(signatures, keys.view(np.int64), strict=True)]
-    return pd.Series(out, dtype=object)
+        sketches = (mixed(signatures.view(np.uint64), 9) & np.uint64(255)).astype(np.uint8)
+        out += [(None, None) if np.isinf(s[0]) else (k, b.tobytes()) for s, k, b in zip(signatures, keys.view(np.int64), sketches, strict=True)]
+    return pd.DataFrame(out, columns=["bands", "sketch"])
+
+
+@F.pandas_udf(NEAREST)
+def _nearest(sketch: pd.Series, root: pd.Series, leaders: pd.Series) -> pd.DataFrame:
+    """The leader of another component whose sketch agrees best with each text's own."""
+    out = []
+    for own, of, others in zip(sketch, root, leaders, strict=True):
+        others = [o for o in others if o["root"] != of]
+        if others:
+            same = np.frombuffer(b"".join(o["sketch"] for o in others), dtype=np.uint8).reshape(len(others), -1) == np.frombuffer(own, dtype=np.uint8)
+            agreement = same.mean(axis=1)
+            out.append((others[agreement.argmax()]["node"], float(agreement.max())))
+        else:
+            out.append((None, 0.0))
+    return pd.DataFrame(out, columns=["leader", "agreement"])
 
 
 @F.pandas_udf(T.DoubleType())
@@ -133,49 +158,53 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return scored.filter(F.col("similarity") >= SIMILARITY).select("node", "leader")
 
 
-def _unlinked_pairs(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """All pairs (node, leader) of texts that have a bucket in common and are not in one component of the links."""
-    roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-    placed = stored(buckets.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "buckets")
-    several = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most")
-    placed = stored(placed.join(several, "key", "left_semi"), "buckets")
-    others = placed.select("key", F.col("node").alias("leader"), F.col("root").alias("other"))
-    return placed.join(others, "key").filter("node > leader and root <> other").select("node", "leader").distinct()
+def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
+    """One pair (node, leader) at most for each text: the leader of a common bucket and another component that seems nearest.
+
+    Each bucket names LEADERS of its texts, other ones in every turn. A bucket
+    of any size so gives one row per text, and rows of large buckets need not
+    meet in one task.
+    """
+    chosen = [F.min(F.struct(F.xxhash64(F.lit(LEADERS * turn + i), "key", "node").alias("by"), "node", "root", "sketch")).alias(f"l{i}") for i in range(LEADERS)]
+    leaders = buckets.groupBy("key").agg(*chosen, F.min("root").alias("one"), F.max("root").alias("other"), F.count(F.lit(1)).alias("members")).filter("one <> other")
+    leaders = leaders.select("key", "members", F.array_distinct(F.array(*(f"l{i}" for i in range(LEADERS)))).alias("leaders"))
+    met = join_by_key(buckets, leaders, "leaders").select("node", _nearest("sketch", "root", "leaders").alias("n"))
+    nearest = met.filter(F.col("n.agreement") >= LEAST_AGREEMENT).groupBy("node").agg(F.max(F.struct("n.agreement", "n.leader")).alias("n"))
+    return nearest.select("node", "n.leader")
 
 
 def near_duplicate_links(signed: DataFrame, documents: DataFrame) -> DataFrame:
-    """Verified links (node, leader) between different texts.
-
-    Texts with a common band meet in a bucket, and each is compared with the
-    bucket's least text only, so a bucket of any size gives one pair per
-    member. Members that differ from it meet again in buckets of two common
-    bands, where texts that are together by chance part. At last all members
-    of a bucket that no chain of links joins yet are compared with each other,
-    so the work grows with the square of the unlike texts in one bucket.
+    """Verified links (node, leader) between different texts, enough to join all texts of a class.
+
+    Texts with a common band meet in a bucket. In each turn every text is
+    compared with the one that its sketch says is nearest among the leaders of
+    its buckets, unless links join the two already. Turns go on until one finds
+    no link, so the work grows with the number of texts, not with the square of
+    a bucket's size.
     """
-    bands = signed.filter(F.col("bands").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    bands = signed.filter(F.col("bands").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     bands = stored(bands, "bands")
     members = bands.select("node", F.explode("bands").alias("key"))
-    buckets, links, compared, texts = members, None, None, None
-    for last in (False, True):
-        leaders = members.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("other")).filter("leader <> other")
-        met = stored(members.join(leaders.drop("other"), "key").filter("node <> leader"), "candidates")
-        pairs = met.select("node", "leader").distinct()
-        if texts is None:  # only texts that meet another one are needed from here on
-            needed = pairs.select("node").unionByName(pairs.select(F.col("leader").alias("node"))).distinct()
-            own = documents.select(F.md5("text").alias("node"), "doc_id", "text")
-            chosen = bands.join(needed, "node", "left_semi").select("node", "doc_id")
-            same = (own["node"] == chosen["node"]) & own["doc_id"].eqNullSafe(chosen["doc_id"])
-            texts = stored(own.join(chosen, same, "left_semi").dropDuplicates(["node", "doc_id"]).select("node", "text"), "texts")
-        found = stored(_similar(pairs, texts), "links")
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    met = stored(join_by_key(members, shared, "shared-bands").select("key", "node"), "buckets")
+    needed = met.select("node").distinct()
+    sketches = stored(bands.join(needed, "node", "left_semi").select("node", "doc_id", "sketch"), "sketches")
+    own = documents.select(F.md5("text").alias("node"), "doc_id", "text")
+    same = (own["node"] == sketches["node"]) & own["doc_id"].eqNullSafe(sketches["doc_id"])
+    texts = stored(own.join(sketches, same, "left_semi").dropDuplicates(["node", "doc_id"]).select("node", "text"), "texts")
+
+    buckets = stored(met.join(sketches.select("node", "sketch"), "node").withColumn("root", F.col("node")), "buckets")
+    links, turn = None, 0
+    while True:
+        found = stored(_similar(stored(_candidates(buckets, turn), "candidates"), texts), "links")
         links = found if links is None else links.unionByName(found)
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        if last:
-            rest = stored(_unlinked_pairs(buckets, links).join(compared, ["node", "leader"], "left_anti"), "candidates")
-            return links.unionByName(stored(_similar(rest, texts), "links"))
-        apart = met.join(found, ["node", "leader"], "left_anti").select("node", F.col("key").alias("one"))
-        again = apart.join(bands.select("node", F.explode("bands").alias("two")), "node").filter("one <> two")
-        members = again.select("node", F.xxhash64(F.least("one", "two"), F.greatest("one", "two")).alias("key")).distinct()
+        if found.isEmpty():
+            return links
+        turn += 1
+        roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+        buckets = buckets.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        several = buckets.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other")).filter("one <> other")
+        buckets = stored(buckets.join(several, "key", "left_semi"), "buckets")
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -187,8 +216,8 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     class. A document without words (NULL and empty texts too) is in the class
     of equal texts only; repeated rows are copies; an empty table gives none.
     """
-    signed = documents.select("doc_id", F.coalesce(F.md5("text"), F.lit("")).alias("node"), _band_keys(word_hashes("text")).alias("bands"))
-    signed = stored(signed, "signatures")
+    signed = documents.select("doc_id", F.coalesce(F.md5("text"), F.lit("")).alias("node"), _signed(word_hashes("text")).alias("s"))
+    signed = stored(signed.select("doc_id", "node", "s.bands", "s.sketch"), "signatures")
     roots = components(near_duplicate_links(signed, documents).select(F.col("node").alias("a"), F.col("leader").alias("b")))
     nodes = signed.groupBy("node").agg(F.min("doc_id").alias("least")).join(roots, "node", "left")
     nodes = stored(nodes.select("node", "least", F.coalesce("root", "node").alias("root")), "nodes")

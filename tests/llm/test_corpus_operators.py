@@ -107,7 +107,7 @@ def test_passages_made_of_common_phrases_are_found(spark):
     assert set(got) == {60, 61}
 
 
-def test_all_texts_of_a_bucket_are_compared(spark):
+def test_near_copies_meet_in_a_family_of_half_similar_texts(spark):
     base = prose(40, 200).split()
     texts = []
     for i in range(60):  # a family of texts of similarity 0.6 to 0.7, with a near copy of each
@@ -116,11 +116,8 @@ def test_all_texts_of_a_bucket_are_compared(spark):
             words[10 + 50 * k + i % 30] = f"own{i}x{k}"
         texts += [" ".join(words), " ".join([*words[:-1], f"last{i}"])]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    signed = docs.select("doc_id", F.md5("text").alias("node"), F.array(F.lit(1).cast("long"), F.lit(2).cast("long")).alias("bands"))
-    ids = {r["node"]: r["doc_id"] for r in signed.collect()}
-    links = near_duplicates.near_duplicate_links(signed, docs).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    roots = {ids[r["node"]]: r["root"] for r in components(links).collect()}
-    assert all(roots.get(i, i) == roots.get(i + 1, -1) for i in range(0, 120, 2))
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert all(classes[i] == classes[i + 1] for i in range(0, 120, 2))
 
 
 def test_documents_without_words_all_stay(spark):
