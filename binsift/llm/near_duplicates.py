@@ -22,15 +22,19 @@ BANDS, BAND_ROWS = 20, 4
 COORDINATES = BANDS * BAND_ROWS
 #: Darts thrown per text: enough that each coordinate is hit in most texts at once.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
-#: Texts of a bucket that all others of it are compared with in one round.
+#: Texts of a bucket that all others of it are compared with in one turn.
 LEADERS = 8
+#: Texts that each one is compared with in one turn: the components around it are dealt to so many groups.
+PARTNERS = 4
+#: Turns end with the one in which less than one in so many links is new.
+LAST_LINKS = 100
 #: Least agreement of two sketches. Texts of similarity 0.8 fall below it once in 2,000 times.
 LEAST_AGREEMENT = 0.65
 #: Words hashed at a time, which bounds the memory of a task.
 BLOCK_WORDS = 300_000
 
 SIGNED = T.StructType([T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
-NEAREST = T.StructType([T.StructField("leader", T.StringType()), T.StructField("agreement", T.DoubleType())])
+NEAREST = T.StructType([T.StructField("agreement", T.DoubleType()), T.StructField("leader", T.StringType()), T.StructField("root", T.StringType())])
 
 
 def mixed(x: np.ndarray, key: int) -> np.ndarray:
@@ -133,10 +137,11 @@ def _nearest(sketch: pd.Series, root: pd.Series, leaders: pd.Series) -> pd.DataF
         if others:
             same = np.frombuffer(b"".join(o["sketch"] for o in others), dtype=np.uint8).reshape(len(others), -1) == np.frombuffer(own, dtype=np.uint8)
             agreement = same.mean(axis=1)
-            out.append((others[agreement.argmax()]["node"], float(agreement.max())))
+            nearest = others[agreement.argmax()]
+            out.append((float(agreement.max()), nearest["node"], nearest["root"]))
         else:
-            out.append((None, 0.0))
-    return pd.DataFrame(out, columns=["leader", "agreement"])
+            out.append((0.0, None, None))
+    return pd.DataFrame(out, columns=NEAREST.names)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -159,7 +164,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
-    """One pair (node, leader) at most for each text: the leader of a common bucket and another component that seems nearest.
+    """Up to PARTNERS pairs (node, leader) for each text: leaders of common buckets and other components that seem nearest.
 
     Each bucket names LEADERS of its texts, other ones in every turn. A bucket
     of any size so gives one row per text, and rows of large buckets need not
@@ -169,17 +174,17 @@ def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
     leaders = buckets.groupBy("key").agg(*chosen, F.min("root").alias("one"), F.max("root").alias("other"), F.count(F.lit(1)).alias("members")).filter("one <> other")
     leaders = leaders.select("key", "members", F.array_distinct(F.array(*(f"l{i}" for i in range(LEADERS)))).alias("leaders"))
     met = join_by_key(buckets, leaders, "leaders").select("node", _nearest("sketch", "root", "leaders").alias("n"))
-    nearest = met.filter(F.col("n.agreement") >= LEAST_AGREEMENT).groupBy("node").agg(F.max(F.struct("n.agreement", "n.leader")).alias("n"))
+    nearest = met.filter(F.col("n.agreement") >= LEAST_AGREEMENT).groupBy("node", F.pmod(F.xxhash64("n.root"), F.lit(PARTNERS))).agg(F.max("n").alias("n"))
     return nearest.select("node", "n.leader")
 
 
 def near_duplicate_links(signed: DataFrame, documents: DataFrame) -> DataFrame:
-    """Verified links (node, leader) between different texts, enough to join all texts of a class.
+    """Verified links (node, leader) between different texts that join the texts of each class.
 
     Texts with a common band meet in a bucket. In each turn every text is
-    compared with the one that its sketch says is nearest among the leaders of
+    compared with a few that its sketch says are nearest among the leaders of
     its buckets, unless links join the two already. Turns go on until one finds
-    no link, so the work grows with the number of texts, not with the square of
+    hardly any new link, so the work grows with the number of texts, not with the square of
     a bucket's size.
     """
     bands = signed.filter(F.col("bands").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
@@ -198,7 +203,7 @@ def near_duplicate_links(signed: DataFrame, documents: DataFrame) -> DataFrame:
     while True:
         found = stored(_similar(stored(_candidates(buckets, turn), "candidates"), texts), "links")
         links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
+        if found.count() * LAST_LINKS <= links.count():
             return links
         turn += 1
         roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
