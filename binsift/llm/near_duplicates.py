@@ -26,8 +26,6 @@ DARTS = COORDINATES * (np.log(COORDINATES) + 4)
 LEADERS = 8
 #: Texts that each one is compared with in one turn: the components around it are dealt to so many groups.
 PARTNERS = 4
-#: Turns end with the one in which less than one in so many links is new.
-LAST_LINKS = 100
 #: Least agreement of two sketches. Texts of similarity 0.8 fall below it once in 2,000 times.
 LEAST_AGREEMENT = 0.65
 #: Words hashed at a time, which bounds the memory of a task.
@@ -181,11 +179,11 @@ def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
 def near_duplicate_links(signed: DataFrame, documents: DataFrame) -> DataFrame:
     """Verified links (node, leader) between different texts that join the texts of each class.
 
-    Texts with a common band meet in a bucket. In each turn every text is
-    compared with a few that its sketch says are nearest among the leaders of
-    its buckets, unless links join the two already. Turns go on until one finds
-    hardly any new link, so the work grows with the number of texts, not with the square of
-    a bucket's size.
+    Texts with a common band meet in a bucket. Every text is compared with a
+    few that its sketch says are nearest among the leaders of its buckets. A
+    second turn, with other leaders, looks for links between the components
+    that the first one leaves. So the work grows with the number of texts, not
+    with the square of a bucket's size.
     """
     bands = signed.filter(F.col("bands").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     bands = stored(bands, "bands")
@@ -199,17 +197,10 @@ def near_duplicate_links(signed: DataFrame, documents: DataFrame) -> DataFrame:
     texts = stored(own.join(sketches, same, "left_semi").dropDuplicates(["node", "doc_id"]).select("node", "text"), "texts")
 
     buckets = stored(met.join(sketches.select("node", "sketch"), "node").withColumn("root", F.col("node")), "buckets")
-    links, turn = None, 0
-    while True:
-        found = stored(_similar(stored(_candidates(buckets, turn), "candidates"), texts), "links")
-        links = found if links is None else links.unionByName(found)
-        if found.count() * LAST_LINKS <= links.count():
-            return links
-        turn += 1
-        roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-        buckets = buckets.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        several = buckets.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other")).filter("one <> other")
-        buckets = stored(buckets.join(several, "key", "left_semi"), "buckets")
+    first = stored(_similar(stored(_candidates(buckets, 0), "candidates"), texts), "links")
+    roots = components(first.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    buckets = stored(buckets.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets")
+    return first.unionByName(stored(_similar(stored(_candidates(buckets, 1), "candidates"), texts), "links"))
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:
