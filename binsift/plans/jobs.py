@@ -24,6 +24,7 @@ from ..session import scratch_folder
 from ..sources import files as S
 from ..sources.tables import binaries as S_binaries
 from ..sources.tables import read_table
+from . import folders as L
 from . import mining as G
 from . import outputs as O
 from . import triage as T
@@ -437,8 +438,19 @@ def triage_families(spark, folder):
     return O.triage_families(_inputs(spark, folder), scratch_folder(spark, "triage-families"))
 
 
-def resume_triage(spark, folder):
-    return O.resume_triage(_inputs(spark, folder), scratch_folder(spark, "triage-resume"))
+def resume_triage(spark, folder, into=None, done=()):
+    """The family run below ``into`` (a new folder by default), without the families done there or named in ``done``."""
+    return O.resume_triage(_inputs(spark, folder), into or scratch_folder(spark, "triage-resume"), done)
+
+
+def triage_folder(spark, folder, files, into=None, digests=False):
+    """The label report of the loose files below ``files``; ``folder`` holds the catalog and the side tables."""
+    return L.triage_folder(_inputs(spark, folder), files, into or scratch_folder(spark, "triage-folder"), digests)
+
+
+def merge_result_folder(spark, folder, into=None):
+    """The merged report of the JSON result files below ``folder``."""
+    return L.merge_result_folder(spark, folder, into or scratch_folder(spark, "merged-results"))
 
 
 def write_by_family(spark, folder):
