@@ -11,9 +11,13 @@ Condition language (NULL condition: any of the rule's patterns):
 ``$a`` (pattern matches under its anchor), ``@$a`` (first offset anywhere),
 ``all of them``, ``any of them``, ``N of them`` or of a list ``($a, $b*)``,
 ``filesize``, ``uint32(off)``, ``entry_point``, ``section_count``,
-``section_offset(i)``, ``section_name(i)``, ``is_dll``, ``overlay_size``,
+``section_offset(i)``, ``section_size(i)``, ``section_name(i)``,
+``section_index("name")``, ``is_dll``, ``is_32bit``, ``is_64bit``,
+``overlay_offset``, ``overlay_size``,
 ``imports("dll", "func" or ordinal)``, ``resource_count``,
 ``resource_type(i)``, ``resource_name(i)``, ``any_resource_name("regex")``,
+``any resource_name matches /regex/``, ``for N of them : (..)`` with ``@`` for
+the first offset of the pattern at hand,
 ``version_info("Key")``, ``x contains "text"``, comparisons, arithmetic,
 ``and``, ``or``, parentheses, and the names of other rules of the same format
 and arch (private helper rules are evaluated, never reported).
@@ -39,9 +43,13 @@ HEX_TOKEN = r"^([0-9A-Fa-f]{2}|\?\?|[0-9A-Fa-f]\?|\?[0-9A-Fa-f]|\[0*[1-9][0-9]*\
 CONDITION_WORDS = [
     "and", "or", "not", "of", "them", "all", "any", "true", "false", "filesize", "overlay_size",
     "section_count", "section_offset", "section_name", "is_dll", "uint32", "imports", "entry_point",
-    "resource_count", "resource_type", "resource_name", "any_resource_name", "version_info", "contains",
+    "resource_count", "resource_type", "resource_name", "any_resource_name", "version_info", "contains", "matches", "for",
+    "section_index", "section_size", "is_32bit", "is_64bit", "overlay_offset",
 ]
 
+# Features that exist before any pattern is searched, so offsets of reads may be computed from them.
+OFFSET_KINDS = {"integer", "section", "overlay", "entry"}
+
 # One byte of content as a regex over ISO-8859-1 text. It never matches the padding
 # character (U+0100) that the scans put before a window.
 ANY_BYTE = "[\\x00-\\xFF]"
@@ -142,7 +150,7 @@ def load_signature_catalog(rules: DataFrame, patterns: DataFrame) -> DataFrame:
         F.collect_set("pattern_id").alias("pattern_ids"),
     )
     cond = F.coalesce(F.col("condition"), F.lit(""))
-    no_strings = F.regexp_replace(cond, r'"(?:[^"\\]|\\.)*"', " ")
+    no_strings = F.regexp_replace(cond, r'"(?:[^"\\]|\\.)*"|(?<=matches )\s*/(?:[^/\\]|\\.)*/', " ")
     refs = F.regexp_extract_all(no_strings, F.lit(r"(\$\w*\*?)"), 1)
     words = F.regexp_extract_all(
         F.regexp_replace(no_strings, r"\$\w*\*?|0x[0-9A-Fa-f]+", " "), F.lit(r"\b([A-Za-z_]\w*)\b"), 1
@@ -183,12 +191,16 @@ def load_signature_catalog(rules: DataFrame, patterns: DataFrame) -> DataFrame:
 # Compilation of the validated catalog into column expressions.
 
 _TOKEN = re.compile(
-    r"""\s+|(?P<str>"(?:[^"\\]|\\.)*")|(?P<at>@\$\w*)|(?P<pid>\$\w*\*?)|(?P<hex>0x[0-9A-Fa-f]+)|(?P<num>\d+)
-    |(?P<id>[A-Za-z_]\w*)|(?P<op>==|!=|<=|>=|<|>|\(|\)|,|\+|-|\*|\\|%)""",
+    r"""\s+|(?P<str>"(?:[^"\\]|\\.)*")|(?P<re>/(?:[^/\\]|\\.)*/)|(?P<at>@\$\w*)|(?P<here>@)|(?P<pid>\$\w*\*?)|(?P<hex>0x[0-9A-Fa-f]+)|(?P<num>\d+)
+    |(?P<id>[A-Za-z_]\w*)|(?P<op>==|!=|<=|>=|<|>|\(|\)|,|\+|-|\*|\\|%|:)""",
     re.X,
 )
 
 
+# The version string that a term compares, inside the term's SQL.
+VERSION_VALUE = re.compile(r"try_element_at\(version, '(?:[^'\\]|\\.)*'\)")
+
+
 class ConditionError(ValueError):
     """A rule condition that cannot be compiled."""
 
@@ -243,7 +255,8 @@ class Rule:
 class CompiledCatalog:
     rules: list
     patterns: list
-    u32_offsets: set = field(default_factory=set)
+    u32_reads: dict = field(default_factory=dict)  # SQL of an offset -> feature column of the read there
+    sample_columns: set = field(default_factory=set)
     first_patterns: set = field(default_factory=set)
     uses_imports: bool = False
     uses_resources: bool = False
@@ -261,7 +274,7 @@ def _sql_str(s: str) -> str:
 def _literal(tok) -> object:
     kind, text = tok
     if kind == "str":
-        return bytes(text[1:-1], "utf-8").decode("unicode_escape")
+        return text[1:-1].encode("latin-1", "backslashreplace").decode("unicode_escape")
     if kind == "hex":
         return int(text, 16)
     if kind == "num":
@@ -312,12 +325,50 @@ class _Translator:
                 return p.idx
         raise ConditionError(f"unknown pattern {text}")
 
+    def argument(self, rule: Rule, toks, i):
+        """The SQL between the parenthesis at toks[i] and its partner, the kinds of features in it, and the next i."""
+        depth, j = 1, i + 1
+        while depth:
+            depth += {"(": 1, ")": -1}.get(toks[j][1], 0) if toks[j][0] == "op" else 0
+            j += 1
+        inner = self.units(rule, toks[i + 1 : j - 1])
+        return " ".join(u[0] for u in inner), set().union(*[u[1] for u in inner]), j
+
+    def read(self, offset: str, kinds: set) -> str:
+        """The feature column of a 32-bit read at an offset given as SQL."""
+        if not kinds <= OFFSET_KINDS:
+            raise ConditionError(f"a read cannot depend on {', '.join(sorted(kinds - OFFSET_KINDS))}")
+        return self.catalog.u32_reads.setdefault(offset, f"u32_{len(self.catalog.u32_reads)}")
+
+    def for_patterns(self, rule: Rule, toks, i):
+        """``for N of them : (..)`` from toks[i] on: at least N patterns satisfy the part in parentheses."""
+        ids, j = self.pattern_set(rule, toks, i + 3)
+        if toks[i + 2][1] != "of" or toks[j][1] != ":":
+            raise ConditionError("'for N of them : (..)' expected")
+        self.catalog.first_patterns.update(ids)
+        sql, kinds, j = self.argument(rule, toks, j + 1)
+        need = {"all": len(ids), "any": 1}.get(toks[i + 1][1]) or int(toks[i + 1][1])
+        arr = f"array({','.join(map(str, ids))})"
+        return (f"(size(filter({arr}, pattern -> coalesce({sql}, false))) >= {need})", kinds | {"first"}, False, False), j
+
     def units(self, rule: Rule, toks):
         """Group tokens into units: (sql, kinds, is_value, is_connective)."""
         units, i = [], 0
         while i < len(toks):
             kind, text = toks[i]
             nxt = toks[i + 1][1] if i + 1 < len(toks) else None
+            if kind == "id" and text == "for":
+                unit, i = self.for_patterns(rule, toks, i)
+                units.append(unit)
+                continue
+            if text == "any" and nxt == "resource_name":
+                self.catalog.uses_resources = True
+                if toks[i + 2][1] != "matches" or toks[i + 3][0] != "re":
+                    raise ConditionError("'any resource_name matches /regex/' expected")
+                regex = toks[i + 3][1][1:-1].replace("\\/", "/")
+                units.append((f"coalesce(exists(resources, r -> r.text rlike {_sql_str(regex)}), false)", {"resources"}, False, False))
+                i += 4
+                continue
             if (kind == "num" or text in ("all", "any")) and nxt == "of":
                 ids, i = self.pattern_set(rule, toks, i + 2)
                 arr = "array(" + ",".join(str(x) for x in ids) + ")" if ids else "array()"
@@ -333,7 +384,23 @@ class _Translator:
                 units.append((f"(instr({prev[0]}, {needle}) > 0)", prev[1], False, False))
                 i += 2
                 continue
-            if kind == "id" and text in ("resource_type", "resource_name", "any_resource_name", "version_info") and nxt == "(":
+            if kind == "id" and text in ("resource_type", "resource_name") and nxt == "(":
+                self.catalog.uses_resources = True
+                index, _, i = self.argument(rule, toks, i + 1)
+                numeric = i + 1 < len(toks) and toks[i][0] == "op" and toks[i + 1][0] in ("num", "hex")
+                name = "text" if text == "resource_name" else "id" if numeric else "type"
+                units.append((f"get(resources, try_cast({index} AS INT)).{name}", {"resources"}, True, False))
+                continue
+            if kind == "id" and text in ("section_offset", "section_size", "section_name") and nxt == "(":
+                index, kinds, i = self.argument(rule, toks, i + 1)
+                self.catalog.sample_columns.add(f"{text}s")
+                units.append((f"get({text}s, try_cast({index} AS INT))", kinds | {"section"}, True, False))
+                continue
+            if kind == "id" and text == "uint32" and nxt == "(":
+                offset, kinds, i = self.argument(rule, toks, i + 1)
+                units.append((self.read(offset, kinds), {"integer"}, True, False))
+                continue
+            if kind == "id" and text in ("any_resource_name", "version_info") and nxt == "(":
                 arg = _literal(toks[i + 2])
                 i += 4
                 if text == "version_info":
@@ -341,36 +408,27 @@ class _Translator:
                     units.append((f"try_element_at(version, {_sql_str(str(arg))})", {"version"}, True, False))
                     continue
                 self.catalog.uses_resources = True
-                if text == "any_resource_name":
-                    sql = f"coalesce(exists(resources, r -> r.name rlike {_sql_str(str(arg))}), false)"
-                    units.append((sql, {"resources"}, False, False))
-                else:
-                    field = text.split("_", 1)[1]
-                    units.append((f"get(resources, {int(arg)}).{field}", {"resources"}, True, False))
+                units.append((f"coalesce(exists(resources, r -> r.name rlike {_sql_str(str(arg))}), false)", {"resources"}, False, False))
+                continue
+            if kind == "id" and text == "section_index" and nxt == "(":
+                name = _sql_str(str(_literal(toks[i + 2])))
+                units.append((f"(nullif(array_position(section_names, {name}), 0) - 1)", {"section"}, True, False))
+                i += 4
                 continue
-            if kind == "id" and text in ("section_offset", "section_name", "uint32", "imports") and nxt == "(":
+            if kind == "id" and text == "imports" and nxt == "(":
                 j, args = i + 2, []
                 while toks[j][1] != ")":
                     if toks[j][1] != ",":
                         args.append(_literal(toks[j]))
                     j += 1
                 i = j + 1
-                if text == "section_offset":
-                    units.append((f"get(section_offsets, {int(args[0])})", {"section"}, True, False))
-                elif text == "section_name":
-                    units.append((f"get(section_names, {int(args[0])})", {"section"}, True, False))
-                elif text == "uint32":
-                    off = int(args[0])
-                    self.catalog.u32_offsets.add(off)
-                    units.append((f"u32_{off}", {"integer"}, True, False))
+                dll, fn = str(args[0]).lower(), args[1]
+                if isinstance(fn, int):
+                    sql = f"coalesce(array_contains(imp_ords, {_sql_str(dll + '#' + str(fn))}), false)"
                 else:
-                    dll, fn = str(args[0]).lower(), args[1]
-                    if isinstance(fn, int):
-                        sql = f"coalesce(array_contains(imp_ords, {_sql_str(dll + '#' + str(fn))}), false)"
-                    else:
-                        sql = f"coalesce(array_contains(imp_names, {_sql_str(dll + '|' + fn.lower())}), false)"
-                    self.catalog.uses_imports = True
-                    units.append((sql, {"imports"}, False, False))
+                    sql = f"coalesce(array_contains(imp_names, {_sql_str(dll + '|' + fn.lower())}), false)"
+                self.catalog.uses_imports = True
+                units.append((sql, {"imports"}, False, False))
                 continue
             i += 1
             if kind == "pid":
@@ -379,6 +437,8 @@ class _Translator:
                 idx = self.pid(rule, text[1:])
                 self.catalog.first_patterns.add(idx)
                 units.append((f"try_element_at(first_map, {idx})", {"first"}, True, False))
+            elif kind == "here":
+                units.append(("try_element_at(first_map, pattern)", {"first"}, True, False))
             elif kind in ("hex", "num"):
                 units.append((str(_literal((kind, text))), set(), True, False))
             elif kind == "str":
@@ -392,15 +452,18 @@ class _Translator:
                 units.append((text, set(), False, False))
             elif text == "filesize":
                 units.append(("length", {"integer"}, True, False))
-            elif text == "overlay_size":
-                units.append(("overlay_size", {"overlay"}, True, False))
+            elif text in ("overlay_size", "overlay_offset"):
+                units.append((text, {"overlay"}, True, False))
+            elif text in ("is_32bit", "is_64bit"):
+                self.catalog.sample_columns.add("optional_magic")
+                units.append((f"(optional_magic = {0x10B if text == 'is_32bit' else 0x20B})", {"section"}, False, False))
             elif text == "section_count":
                 units.append(("section_count", {"section"}, True, False))
             elif text == "is_dll":
                 units.append(("is_dll", {"section"}, False, False))
             elif text == "resource_count":
                 self.catalog.uses_resources = True
-                units.append(("size(resources)", {"resources"}, True, False))
+                units.append(("CASE WHEN format = 'pe' THEN coalesce(size(resources), 0) END", {"resources"}, True, False))
             elif text == "entry_point":
                 units.append(("entry_offset", {"entry"}, True, False))
             else:
@@ -433,7 +496,8 @@ class _Translator:
             if current:
                 sql = " ".join(u[0] for u in current)
                 kinds = set().union(*[u[1] for u in current])
-                value = next((u[0] for u in current if u[2] and u[1] & {"integer", "overlay"}), None)
+                read = VERSION_VALUE.search(sql)
+                value = next((u[0] for u in current if u[2] and u[1] & {"integer", "overlay"}), read and read[0])
                 terms.append(Term(sql, kinds, value))
                 current.clear()
 

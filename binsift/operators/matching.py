@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 from pyspark.sql import types as T
 
-from ..functions.binary import clamped_slice, latin1, u32le
+from ..functions.binary import clamped_slice, latin1, u16le, u32le
 from .catalog import CompiledCatalog, Pattern, Rule
 
 # Padding put before a window; the hex and text regexes never match it.
@@ -166,14 +166,17 @@ def probes_column(patterns, modes, whole_text: bool = True) -> Column:
 # Samples, probes and pattern matches
 
 
+SECTION_ARRAYS = {"section_offsets": "raw_offset", "section_names": "name", "section_sizes": "raw_size"}
+
+
 def prepare_samples(samples: DataFrame) -> DataFrame:
     """Structure columns (sections, entry point, overlay) and section arrays used by conditions."""
     from .structure import with_structure
 
     df = with_structure(samples)
-    return df.withColumn("section_offsets", F.transform("sections", lambda s: s["raw_offset"])).withColumn(
-        "section_names", F.transform("sections", lambda s: s["name"])
-    )
+    columns = {name: F.col(f"sections.{field}") for name, field in SECTION_ARRAYS.items()}
+    magic = F.when(F.col("format") == "pe", u16le(F.col("content"), F.col("pe_e") + 24, F.col("length")))
+    return df.withColumns(columns | {"optional_magic": magic})
 
 
 PATTERN_FIELDS = ["pidx", "kind", "rule", "pattern_id", "is_hex", "anchor", "lo", "hi", "width", "lit", "lit_off",
@@ -329,20 +332,24 @@ def imports_features(import_entries: DataFrame, ordinal_names: DataFrame) -> Dat
     )
 
 
+# type and name as text, the numeric type, and the name if it is a text.
+RESOURCE_FIELDS = {"type": "string", "name": "string", "id": "bigint", "text": "string"}
+
+
 def directory_features(samples: DataFrame, compiled: CompiledCatalog) -> DataFrame:
-    """Per PE path: ``resources`` (type, name in directory order) and ``version`` (version strings).
+    """Per PE path: ``resources`` (RESOURCE_FIELDS in directory order) and ``version`` (version strings).
 
     Read from the bytes only when the catalog's conditions use them.
     """
-    from .pe_directories import resource_table, version_strings
+    from .pe_directories import resource_details, version_strings
 
     pe = samples.filter(F.col("format") == "pe")
     out = pe.select("path")
     if compiled.uses_resources:
-        res = resource_table(pe).groupBy("path").agg(
-            F.array_sort(F.collect_list(F.struct("index", "type", "name"))).alias("_r")
+        res = resource_details(pe).groupBy("path").agg(
+            F.array_sort(F.collect_list(F.struct("index", *RESOURCE_FIELDS))).alias("_r")
         )
-        res = res.select("path", F.transform("_r", lambda r: F.struct(r["type"].alias("type"), r["name"].alias("name"))).alias("resources"))
+        res = res.select("path", F.transform("_r", lambda r: F.struct(*(r[f].alias(f) for f in RESOURCE_FIELDS))).alias("resources"))
         out = out.join(res, "path", "left")
     if compiled.uses_version:
         out = out.join(version_strings(pe).withColumnRenamed("strings", "version"), "path", "left")
@@ -364,14 +371,14 @@ def sample_features(
 
     Columns: path, format, arch, length, hit_ids (patterns that match under
     their anchor), first_map (pattern id -> first offset, for ``@$x``),
-    u32_<off>, section fields, overlay, entry_offset, imp_names, imp_ords and
+    the 32-bit reads, section fields, overlay, entry_offset, imp_names, imp_ords and
     ``keep``. One shuffle of one narrow row per sample (the probe rows of a
     sample are combined map-side).
     """
     df = prepare_samples(samples)
-    for off in sorted(compiled.u32_offsets):
-        df = df.withColumn(f"u32_{off}", u32le(F.col("content"), F.lit(off), F.col("length")))
-    carried = FEATURE_COLUMNS + [f"u32_{off}" for off in sorted(compiled.u32_offsets)]
+    for offset, name in compiled.u32_reads.items():  # an offset may name the reads before it
+        df = df.withColumn(name, u32le(F.col("content"), F.expr(f"CAST({offset} AS BIGINT)"), F.col("length")))
+    carried = FEATURE_COLUMNS + sorted(compiled.sample_columns - set(FEATURE_COLUMNS)) + list(compiled.u32_reads.values())
     carried += [k for k in keep if k not in carried and k != "path"]
     modes = ("anchored", "first") if compiled.first_patterns else ("anchored",)
     rows = probe_rows(df, compiled, modes, keep=carried)
@@ -384,7 +391,7 @@ def sample_features(
     )
     if compiled.uses_resources or compiled.uses_version:
         feats = feats.join(directory_features(df, compiled), "path", "left")
-    for name, typ in (("resources", "array<struct<type:string,name:string>>"), ("version", "map<string,string>")):
+    for name, typ in (("resources", f"array<struct<{','.join(f'{n}:{t}' for n, t in RESOURCE_FIELDS.items())}>>"), ("version", "map<string,string>")):
         if name not in feats.columns:
             feats = feats.withColumn(name, F.lit(None).cast(typ))
     if compiled.uses_imports and import_entries is not None:
@@ -470,7 +477,7 @@ def with_yara(features: DataFrame, compiled: CompiledCatalog, keep=()) -> DataFr
 TERM_SCHEMA = "tidx int, format string, arch string, kind string, rule string, term_kind string, term int"
 
 
-def term_rows(features: DataFrame, compiled: CompiledCatalog, kind: str, with_value: bool) -> DataFrame:
+def term_rows(features: DataFrame, compiled: CompiledCatalog, kind: str, with_value: bool, value_type: str = "long") -> DataFrame:
     """One row per sample, rule and condition term of ``kind`` (integer, section, overlay, imports)."""
     rows, holds, values = [], [], []
     for rule in compiled.rules:
@@ -485,7 +492,7 @@ def term_rows(features: DataFrame, compiled: CompiledCatalog, kind: str, with_va
     spark = features.sparkSession
     frame = _broadcast_if_small(spark.createDataFrame(rows, TERM_SCHEMA), 200 * len(rows))
     out = features.join(frame, ["format", "arch"])
-    out = out.withColumn("value", _case("tidx", values).cast("long")).withColumn(
+    out = out.withColumn("value", _case("tidx", values).cast(value_type)).withColumn(
         "holds", F.coalesce(_case("tidx", holds), F.lit(False))
     )
     cols = ["path", "kind", "rule", "term"] + (["value"] if with_value else []) + ["holds"]

@@ -4,16 +4,22 @@ Each table follows pointers from the optional header's data directories
 through the section table (an RVA becomes a file offset via the section that
 holds it). Lists that end with a zero entry are cut at the first zero entry
 found by one regex over the bytes; the search never leaves the section that
-holds the list, which is where the loader would stop too. Every read is
-bounds-checked, so a hostile file yields fewer rows, never an error.
+holds the list, which is where the loader would stop too. Resource directories
+and version strings are nested records, which small parsers walk over their
+own bytes. Every read is bounds-checked, so a hostile file yields fewer rows,
+never an error.
 """
 
 from __future__ import annotations
 
+from struct import unpack_from
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.binary import byte_slice, clamped_slice, u16le, u32le, uint_at
+from ..functions.binary import byte_slice, clamped_slice, u32le, uint_at
 from .structure import with_sections
 
 IMPORT_DIR = 1
@@ -127,40 +133,63 @@ def import_table(samples: DataFrame) -> DataFrame:
     )
 
 
-def _level(df: DataFrame, dir_col: str, keep: list, pos_name: str, id_name: str, next_name: str) -> DataFrame:
-    """Expand one resource directory level: one row per entry with its id (or name) and target."""
-    c, n = F.col("content"), F.col("length")
-    r, d = F.col("_r0"), F.col(dir_col)
-    count = u16le(c, d + 12, n) + u16le(c, d + 14, n)
-    fit = F.floor((F.least(F.col("_rend"), n) - d - 16) / 8)
-    m = F.least(count, F.greatest(fit, F.lit(0)))
-    cols = keep + ([dir_col] if dir_col not in keep else [])
-    out = df.select(*cols, F.posexplode(_positions(F.coalesce(m, F.lit(0)))).alias(pos_name, "_k"))
-    e = F.col(dir_col) + 16 + F.col("_k") * 8
-    ident, target = u32le(c, e, n), u32le(c, e + 4, n)
-    named = ident.bitwiseAND(0x80000000) != 0
-    name_off = r + ident.bitwiseAND(0x7FFFFFFF)
-    chars = u16le(c, name_off, n)
-    name = F.decode(byte_slice(c, name_off + 2, chars * 2, n), "UTF-16LE")
-    return out.withColumn(id_name, F.when(named, name).otherwise(ident.cast("string"))).withColumn(
-        next_name, r + target.bitwiseAND(0x7FFFFFFF)
-    ).withColumn(next_name + "_is_dir", target.bitwiseAND(0x80000000) != 0).drop("_k", *([dir_col] if dir_col not in keep else []))
+RESOURCE = T.StructType([
+    T.StructField("type", T.StringType()), T.StructField("type_id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("name_id", T.LongType()),
+    T.StructField("language", T.StringType()), T.StructField("data_rva", T.LongType()), T.StructField("data_size", T.LongType()),
+])
+
+
+def resource_entries(section: bytes) -> list[tuple]:
+    """The resources in a section that starts with their directory, depth first, as rows of RESOURCE.
+
+    Directories lie three levels deep: types, names and languages. One that is
+    named a second time is skipped, so a hostile file cannot multiply its rows.
+    """
+    seen = set()
+
+    def directory(target: int):
+        at = target & 0x7FFFFFFF
+        if at in seen or at + 16 > len(section):
+            return
+        seen.add(at)
+        count = sum(unpack_from("<HH", section, at + 12))
+        for k in range(min(count, (len(section) - at - 16) // 8)):
+            ident, below = unpack_from("<II", section, at + 16 + 8 * k)
+            start, text = (ident & 0x7FFFFFFF) + 2, None
+            if ident >> 31 and start <= len(section):
+                text = section[start : start + 2 * unpack_from("<H", section, start - 2)[0]].decode("utf-16le", "replace")
+            yield (text, None, below) if ident >> 31 else (str(ident), ident, below)
+
+    found = []
+    for kind, kind_id, names in directory(0):
+        for name, name_id, languages in directory(names) if names >> 31 else ():
+            for language, _, leaf in directory(languages) if languages >> 31 else ():
+                if not leaf >> 31 and leaf + 8 <= len(section):
+                    found.append((kind, kind_id, name, name_id, language, *unpack_from("<II", section, leaf)))
+    return found
+
+
+@F.pandas_udf(T.ArrayType(RESOURCE))
+def _resource_rows(sections: pd.Series) -> pd.Series:
+    return sections.map(lambda s: [dict(zip(RESOURCE.names, r, strict=True)) for r in resource_entries(bytes(s or b""))])
 
 
 def _resources(samples: DataFrame) -> DataFrame:
-    df = _pe(samples)
+    """One row per resource with its 0-based ``index``; only the section that holds the directory goes to Python."""
     rva, _ = _directory(RESOURCE_DIR)
-    df = df.withColumn("_res_rva", rva).withColumn("_r0", rva_offset(F.col("_res_rva"))).withColumn(
-        "_rend", rva_limit(F.col("_res_rva"))
-    ).filter(F.col("_r0").isNotNull())
-    base = ["path", "content", "length", "sections", "_r0", "_rend"]
-    t = _level(df, "_r0", base, "_tp", "type", "_d1").filter("_d1_is_dir")
-    nm = _level(t, "_d1", base + ["_tp", "type"], "_np", "name", "_d2").filter("_d2_is_dir")
-    lg = _level(nm, "_d2", base + ["_tp", "type", "_np", "name"], "_lp", "language", "_leaf").filter(~F.col("_leaf_is_dir"))
-    c, n = F.col("content"), F.col("length")
-    leaf = F.col("_leaf")
-    data_rva, size = u32le(c, leaf, n), u32le(c, leaf + 4, n)
-    return lg.withColumn("data_offset", rva_offset(data_rva)).withColumn("data_size", size)
+    df = _pe(samples).withColumn("_rva", rva).withColumn("_at", rva_offset(F.col("_rva"))).withColumn("_end", rva_limit(F.col("_rva")))
+    df = df.filter(F.col("_at").isNotNull())
+    section = clamped_slice(F.col("content"), F.col("_at"), F.greatest(F.col("_end") - F.col("_at"), F.lit(0)).cast("int"), F.col("length"))
+    rows = df.select("path", "content", "length", "sections", F.posexplode(_resource_rows(section)).alias("index", "r"))
+    return rows.select("path", "content", "length", "sections", "index", "r.*").withColumn("data_offset", rva_offset(F.col("data_rva")))
+
+
+def resource_details(samples: DataFrame) -> DataFrame:
+    """Resources as in :func:`resource_table`, with ``id`` (the type if numeric) and ``text`` (the name if textual)."""
+    return _resources(samples).select(
+        "path", "index", "type", "name", "language", "data_offset", "data_size",
+        F.col("type_id").alias("id"), F.when(F.col("name_id").isNull(), F.col("name")).alias("text"),
+    )
 
 
 def resource_table(samples: DataFrame) -> DataFrame:
@@ -169,21 +198,37 @@ def resource_table(samples: DataFrame) -> DataFrame:
     ``type``, ``name`` and ``language`` are the numeric id in decimal or the
     UTF-16LE name of the directory entry.
     """
-    res = _resources(samples)
-    w_order = [F.col("_tp"), F.col("_np"), F.col("_lp")]
-    from pyspark.sql import Window
-
-    index = F.row_number().over(Window.partitionBy("path").orderBy(*w_order)) - 1
-    return res.select(
-        "path", index.cast("int").alias("index"), "type", "name", "language",
-        F.col("data_offset").cast("long").alias("data_offset"), F.col("data_size").cast("long").alias("data_size"),
-    )
+    return resource_details(samples).drop("id", "text")
+
+
+def _version_records(data: bytes, at: int, end: int):
+    """The records between two offsets of a version resource: (key, start of value, length of value in bytes, end)."""
+    aligned = lambda offset: (offset + 3) & ~3
+    while at + 6 <= min(end, len(data)):
+        length, value, is_text = unpack_from("<HHH", data, at)
+        if length < 6:
+            return
+        stop = at + 6
+        while data[stop : stop + 2] not in (b"\0\0", b"") and stop < at + length:
+            stop += 2
+        yield data[at + 6 : stop].decode("utf-16le", "replace"), aligned(stop + 2), value * (2 if is_text else 1), min(at + length, len(data))
+        at = aligned(at + length)
 
 
-# Version-resource string entry: type 1, UTF-16 key, NUL (and padding), value, NUL.
-_VERSION_ENTRY = "\u0001([^\u0000\u0001]+)\u0000\u0000?([^\u0000\u0001]*)\u0000"
-# Keys of the version-resource frame itself, not strings of the file.
-_FRAME_KEYS = ["VS_VERSION_INFO", "StringFileInfo", "VarFileInfo", "Translation"]
+def version_entries(data: bytes) -> list[tuple[str, str]]:
+    """Key and value of every string in the string tables of a version resource, in stored order."""
+    found = []
+    for _, start, value, end in _version_records(data, 0, len(data)):
+        for block, tables, _, block_end in _version_records(data, (start + value + 3) & ~3, end):
+            for _, strings, _, table_end in _version_records(data, tables, block_end) if block == "StringFileInfo" else ():
+                for key, at, size, stop in _version_records(data, strings, table_end):
+                    found.append((key, data[at : min(at + size, stop)].decode("utf-16le", "replace").removesuffix("\0")))
+    return found
+
+
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])))
+def _version_pairs(data: pd.Series) -> pd.Series:
+    return data.map(lambda d: [{"k": k, "v": v} for k, v in version_entries(bytes(d or b""))])
 
 
 def version_strings(samples: DataFrame) -> DataFrame:
@@ -192,18 +237,10 @@ def version_strings(samples: DataFrame) -> DataFrame:
     Columns: path, strings (map). All version resources are read in directory
     order; of a repeated key the first value counts.
     """
-    res = _resources(samples).filter(F.col("type") == str(RT_VERSION))
-    data = F.decode(
-        byte_slice(F.col("content"), F.col("data_offset"), F.col("data_size"), F.col("length")), "UTF-16LE"
-    )
-    rows = res.select("path", "_tp", "_np", "_lp", data.alias("_text"))
-    keys = F.regexp_extract_all("_text", F.lit(_VERSION_ENTRY), 1)
-    values = F.regexp_extract_all("_text", F.lit(_VERSION_ENTRY), 2)
-    pairs = F.filter(
-        F.arrays_zip(keys.alias("k"), values.alias("v")),
-        lambda p: ~p["k"].isin(*_FRAME_KEYS) & ~p["k"].rlike("^[0-9A-Fa-f]{8}$"),
-    )
-    found = rows.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("_tp", "_np", "_lp", pairs.alias("pairs")))).alias("all"))
+    res = _resources(samples).filter(F.col("type_id") == RT_VERSION)
+    data = byte_slice(F.col("content"), F.col("data_offset"), F.col("data_size"), F.col("length"))
+    rows = res.select("path", "index", _version_pairs(data).alias("pairs"))
+    found = rows.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("index", "pairs"))).alias("all"))
     out = found.select("path", F.flatten(F.transform("all", lambda r: r["pairs"])).alias("pairs"))
     pairs = F.col("pairs")
     return out.select(

@@ -219,6 +219,31 @@ def signature_scan(spark, folder):
     return T.signature_scan(_inputs(spark, folder))
 
 
+def _term_rules(spark, folder):
+    """Executables with the features that the term catalog reads, and the compiled catalog."""
+    rules, patterns = _t(spark, folder, "term_rules"), _t(spark, folder, "term_patterns")
+    compiled = K.compile_catalog(K.load_signature_catalog(rules, patterns), patterns)
+    return M.sample_features(C.accepted_samples(_t(spark, folder, "executables")), compiled), compiled
+
+
+def scan_term_rules(spark, folder):
+    """The rules of the term catalog that hold for each executable."""
+    rows = M.rule_rows(*_term_rules(spark, folder)).filter(F.col("holds") & ~F.col("private"))
+    return rows.select("path", "format", "arch", "kind", "rule")
+
+
+def match_resources_terms(spark, folder):
+    """Each resource term of the term catalog's conditions on each PE executable."""
+    f, compiled = _term_rules(spark, folder)
+    return M.term_rows(f.filter(F.col("format") == "pe"), compiled, "resources", with_value=False)
+
+
+def match_version_info_terms(spark, folder):
+    """Each version-string term of the term catalog's conditions on each PE executable, with the string found."""
+    f, compiled = _term_rules(spark, folder)
+    return M.term_rows(f.filter(F.col("format") == "pe"), compiled, "version", with_value=True, value_type="string")
+
+
 def _yara(spark, folder):
     inputs = _inputs(spark, folder)
     compiled = T.compiled_catalog(inputs)
