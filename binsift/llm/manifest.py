@@ -150,8 +150,8 @@ def prove_rows(documents: DataFrame, leaf: Column, claimed: Column, block_levels
     for tier in tiers[1:]:
         subroots = subroots.unionByName(tier.filter(F.col("n") <= width))
     subroots = subroots.select("tree", F.col("top").alias("subroot")).join(languages, "tree")
-    total = languages.agg(F.count(F.lit(1)).alias("languages"))
-    upper = _tiers(subroots.join(F.broadcast(total)).select(F.lit(-1).cast("long").alias("tree"), F.col("language").alias("at"), F.col("languages").alias("n"), F.col("subroot").alias("digest")), block_levels)
+    nodes = subroots.select(F.lit(-1).cast("long").alias("tree"), F.col("language").alias("at"), F.lit(languages.count()).cast("long").alias("n"), F.col("subroot").alias("digest"))
+    upper = _tiers(nodes, block_levels)
 
     roots = upper[-1].select("tree", F.array().cast("array<string>").alias("path"), F.lit("").alias("subroot"), F.col("top").alias("root"))
     above = None
