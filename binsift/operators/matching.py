@@ -366,6 +366,7 @@ def sample_features(
     import_entries: DataFrame | None = None,
     ordinal_names: DataFrame | None = None,
     keep: tuple = (),
+    computed: dict | None = None,
 ) -> DataFrame:
     """Every feature a rule condition reads, one row per accepted sample, content dropped.
 
@@ -373,9 +374,11 @@ def sample_features(
     their anchor), first_map (pattern id -> first offset, for ``@$x``),
     the 32-bit reads, section fields, overlay, entry_offset, imp_names, imp_ords and
     ``keep``. One shuffle of one narrow row per sample (the probe rows of a
-    sample are combined map-side).
+    sample are combined map-side). ``computed`` names further columns, computed
+    from the content and structure of each sample while they are at hand.
     """
-    df = prepare_samples(samples)
+    df = prepare_samples(samples).withColumns(computed or {})
+    keep = tuple(keep) + tuple(computed or ())
     for offset, name in compiled.u32_reads.items():  # an offset may name the reads before it
         df = df.withColumn(name, u32le(F.col("content"), F.expr(f"CAST({offset} AS BIGINT)"), F.col("length")))
     carried = FEATURE_COLUMNS + sorted(compiled.sample_columns - set(FEATURE_COLUMNS)) + list(compiled.u32_reads.values())

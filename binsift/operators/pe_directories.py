@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.binary import byte_slice, clamped_slice, u32le, uint_at
+from .classify import OPT_MAGIC_PE32, OPT_MAGIC_PE32_PLUS
 from .structure import with_sections
 
 IMPORT_DIR = 1
@@ -57,9 +58,15 @@ def rva_limit(rva: Column) -> Column:
     return s["raw_offset"] + s["raw_size"]
 
 
+def _wide() -> Column:
+    """Whether the optional header has 64-bit fields; the CPU tells if its magic is unknown."""
+    magic = F.col("opt_magic")
+    return F.when(magic.isin(OPT_MAGIC_PE32, OPT_MAGIC_PE32_PLUS), magic == OPT_MAGIC_PE32_PLUS).otherwise(F.col("arch") == "x64")
+
+
 def _directory(idx: int) -> tuple[Column, Column]:
     c, n = F.col("content"), F.col("length")
-    base = F.col("pe_e") + 24 + F.when(F.col("arch") == "x64", F.lit(112)).otherwise(F.lit(96)) + 8 * idx
+    base = F.col("pe_e") + 24 + F.when(_wide(), F.lit(112)).otherwise(F.lit(96)) + 8 * idx
     return u32le(c, base, n), u32le(c, base + 4, n)
 
 
@@ -99,9 +106,8 @@ def import_table(samples: DataFrame) -> DataFrame:
         "_dend", rva_limit(F.col("_imp_rva"))
     )
     df = df.withColumn("_ndesc", F.when(F.col("_d0").isNotNull(), _entries_before_zero(F.col("_d0"), F.col("_dend"), DESCRIPTOR)))
-    wide = F.col("arch") == "x64"
     desc = df.select(
-        "path", "content", "length", "sections", wide.alias("_wide"), "_d0",
+        "path", "content", "length", "sections", _wide().alias("_wide"), "_d0",
         F.posexplode(_positions(F.coalesce(F.col("_ndesc"), F.lit(0)))).alias("dll_pos", "_i"),
     )
     d = F.col("_d0") + F.col("_i") * DESCRIPTOR

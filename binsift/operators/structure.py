@@ -106,14 +106,16 @@ def with_elf_entry(df: DataFrame) -> DataFrame:
 
 
 def with_structure(df: DataFrame) -> DataFrame:
-    """Add sections, entry_offset, overlay_offset and overlay_size to classified samples."""
+    """Add sections, entry_offset, overlay_offset and overlay_size to classified samples.
+
+    An offset that the samples bring as ``macho_entry_offset`` counts as well.
+    """
     df = with_sections(df)
     df = with_pe_entry(df)
     df = with_elf_entry(df)
-    raw = F.coalesce(F.col("pe_entry_offset"), F.col("elf_entry_offset"))
-    df = df.withColumn("entry_offset", F.when((raw >= 0) & (raw < F.col("length")), raw)).drop(
-        "pe_entry_offset", "elf_entry_offset"
-    )
+    found = [c for c in ("pe_entry_offset", "elf_entry_offset", "macho_entry_offset") if c in df.columns]
+    raw = F.coalesce(*found)
+    df = df.withColumn("entry_offset", F.when((raw >= 0) & (raw < F.col("length")), raw)).drop(*found)
     end = F.array_max(F.transform(F.col("sections"), lambda s: s["raw_offset"] + s["raw_size"]))
     df = df.withColumn("_end", F.when(F.col("format") == "pe", F.coalesce(end, F.lit(0).cast("long"))))
     has = F.col("_end") < F.col("length")

@@ -17,6 +17,7 @@ from ..operators import catalog as K
 from ..operators import classify as C
 from ..operators import detectors as D
 from ..operators import imports as I
+from ..operators import macho as A
 from ..operators import matching as M
 from ..operators import report as R
 from ..operators import structure as X
@@ -219,17 +220,26 @@ def signature_scan(spark, folder):
     return T.signature_scan(_inputs(spark, folder))
 
 
-def _term_rules(spark, folder):
+def _term_rules(spark, folder, samples=C.accepted_samples):
     """Executables with the features that the term catalog reads, and the compiled catalog."""
     rules, patterns = _t(spark, folder, "term_rules"), _t(spark, folder, "term_patterns")
     compiled = K.compile_catalog(K.load_signature_catalog(rules, patterns), patterns)
-    return M.sample_features(C.accepted_samples(_t(spark, folder, "executables")), compiled), compiled
+    return M.sample_features(samples(_t(spark, folder, "executables")), compiled), compiled
+
+
+def _holding(features, compiled):
+    rows = M.rule_rows(features, compiled).filter(F.col("holds") & ~F.col("private"))
+    return rows.select("path", "format", "arch", "kind", "rule")
 
 
 def scan_term_rules(spark, folder):
     """The rules of the term catalog that hold for each executable."""
-    rows = M.rule_rows(*_term_rules(spark, folder)).filter(F.col("holds") & ~F.col("private"))
-    return rows.select("path", "format", "arch", "kind", "rule")
+    return _holding(*_term_rules(spark, folder))
+
+
+def scan_extended(spark, folder):
+    """The same for executables of every CPU, Mach-O files included, each by the rules for its own CPU."""
+    return _holding(*_term_rules(spark, folder, lambda df: A.with_macho_entry(C.classify_extended(df).filter("arch IS NOT NULL"))))
 
 
 def match_resources_terms(spark, folder):
@@ -502,6 +512,10 @@ def rule_precision(spark, folder):
     return G.rule_precision(_inputs(spark, folder))
 
 
+def mine_entry_signatures(spark, folder):
+    return G.mine_entry_signatures(_inputs(spark, folder))
+
+
 # --- fingerprints -------------------------------------------------------------
 
 def duplicate_samples(spark, folder):
@@ -540,6 +554,12 @@ def similar_samples(spark, folder):
     return H.similar_samples(C.accepted_samples(S_binaries(spark, folder)))
 
 
+def close_byte_profiles(spark, folder):
+    from ..operators import profiles as B
+
+    return B.close_byte_profiles(C.accepted_samples(S_binaries(spark, folder)))
+
+
 # --- SQL statements of job results --------------------------------------------
 
 def stated_sql() -> dict[str, str]:

@@ -1,10 +1,11 @@
-"""What a triaged corpus tells about its families and its rules."""
+"""What a triaged corpus tells about its families and its rules, and which rules it lacks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.binary import byte_slice
 from ..functions.labels import normalize_label
 from ..operators import catalog as K
 from ..operators import classify as C
@@ -59,3 +60,30 @@ def rule_precision(inputs: T.TriageInputs) -> DataFrame:
     )
     out = named.join(counts, K.RULE_KEY, "left").na.fill(0, ["matched", "judged", "confirmed"])
     return out.withColumn("precision", F.when(F.col("judged") > 0, F.col("confirmed") / F.col("judged")))
+
+
+def mine_entry_signatures(inputs: T.TriageInputs, length: int = 32, min_contents: int = 2) -> DataFrame:
+    """Proposed entry-point patterns: code that unmatched samples share and no matched one has.
+
+    A stub is the ``length`` bytes at a sample's entry point. Copies of a file
+    count as one content, which is matched if a public rule holds for any of
+    its paths. Each stub that at least ``min_contents`` unmatched contents of
+    its format and arch have gives a row, with the families that hold them.
+    Once its patterns are in the catalog, the same corpus proposes none.
+    """
+    stub = F.hex(byte_slice(F.col("content"), F.col("entry_offset"), length, F.col("length")))
+    compiled = T.compiled_catalog(inputs)
+    found = T.features(inputs, compiled, keep=(), computed={"stub": stub, "content_sha": F.sha2("content", 256)})
+    samples = M.with_yara(found, compiled).filter(F.col("stub").isNotNull())
+    family = F.when(F.contains("path", F.lit("/")), F.substring_index("path", "/", 1))
+    contents = samples.groupBy("format", "arch", "stub", "content_sha").agg(
+        F.max(F.col("yara").isNotNull()).alias("matched"), F.collect_set(family).alias("families")
+    )
+    stubs = contents.groupBy("format", "arch", "stub").agg(
+        F.max("matched").alias("matched"), F.count(F.lit(1)).alias("contents"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("families")))).alias("families"),
+    )
+    spaced = F.rtrim(F.regexp_replace("stub", "(..)", "$1 "))
+    return stubs.filter(~F.col("matched") & (F.col("contents") >= min_contents)).select(
+        "format", "arch", spaced.alias("hex"), "contents", "families"
+    )
