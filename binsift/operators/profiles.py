@@ -86,7 +86,8 @@ def close_profiles(profiles: DataFrame) -> DataFrame:
 
     A pair counts only in the first block that can find it, and there only
     under the keys halfway between the two, so relatives don't meet again
-    under each key that they share.
+    under each key that they share. The filed profiles meet by a shuffle: they
+    are some 150 times the profiles by whose size Spark would broadcast them.
     """
     filed = _filed(profiles)
     differ = [_differ(i) for i in range(len(BLOCKS))]
@@ -96,7 +97,7 @@ def close_profiles(profiles: DataFrame) -> DataFrame:
     here = reduce(lambda later, i: F.when(F.col("a.block") == i, differ[i]).otherwise(later), range(len(BLOCKS)), F.lit(-1))
     halfway = (F.col("a.steps") + F.col("b.steps") == here) & (F.abs(F.col("a.steps") - F.col("b.steps")) <= 1)
     pairs = filed.alias("a").join(
-        filed.alias("b"),
+        filed.alias("b").hint("merge"),
         (F.col("a.block") == F.col("b.block")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.profile") < F.col("b.profile"))
         & (reduce(Column.__add__, differ) <= MAX_DISTANCE) & (first == F.col("a.block")) & halfway,
     )
