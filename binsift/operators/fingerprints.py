@@ -58,11 +58,14 @@ def shingle_hashes(content) -> np.ndarray:
 
 
 def sketch(content):
-    """(bottom-k sketch, one-permutation minhash with densification) of the shingle set."""
+    """(bottom-k sketch, one-permutation minhash with densification) of the shingle set.
+
+    Both are arrays: lists of Python numbers would take five times the memory for each sample of a batch.
+    """
     h = shingle_hashes(content)
     if len(h) == 0:
         return None, None
-    bottom = np.sort(h)[:SKETCH_SIZE]
+    bottom = h[:SKETCH_SIZE].copy()  # a view would keep all hashes
     bins = (h >> 56).astype(np.int64)
     vals = h & np.int64((1 << 56) - 1)
     mins = np.full(MINHASH_BINS, -1, np.int64)
@@ -74,7 +77,7 @@ def sketch(content):
         nxt = filled[np.searchsorted(filled, i) % len(filled)]
         dist = (nxt - i) % MINHASH_BINS
         mins[i] = mins[nxt] + np.int64(dist) * np.int64(1 << 56)
-    return bottom.tolist(), mins.tolist()
+    return bottom, mins
 
 
 @F.pandas_udf(T.StructType([T.StructField("sketch", T.ArrayType(T.LongType())), T.StructField("minhash", T.ArrayType(T.LongType()))]))

@@ -57,3 +57,9 @@ def test_chunks_survive_an_insertion(spark):
     b = {r.chunk_hash for r in rows if r.path == "b"}
     assert len(a) > 5
     assert len(a & b) >= len(a) - 3
+
+
+def test_sketches_of_a_batch_stay_small():
+    """A task keeps the sketches of a whole batch: 8 bytes for each number, and not the hashes they were picked from."""
+    for part in H.sketch(bytes(range(256)) * 40 + random.Random(1).randbytes(20_000)):
+        assert part.dtype == "int64" and part.base is None and part.nbytes <= 8 * H.SKETCH_SIZE
