@@ -6,12 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .components import components
-from .hot_keys import join_by_key
+from .hot_keys import sift
 from .storage import stored
 from .words import spaced_words
 
@@ -22,17 +22,17 @@ BANDS, BAND_ROWS = 20, 4
 COORDINATES = BANDS * BAND_ROWS
 #: Darts thrown per text: enough that each coordinate is hit in most texts at once.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
-#: Texts of a bucket that all others of it are compared with in one turn.
+#: Texts of a bucket that all others of it are compared with in one of the first turns.
 LEADERS = 8
-#: Texts that each one is compared with in one turn: the components around it are dealt to so many groups.
+#: Texts that each one is compared with in one of these turns: the components around it are dealt to so many groups.
 PARTNERS = 4
-#: Least agreement of two sketches. Texts of similarity 0.8 fall below it once in 2,000 times.
-LEAST_AGREEMENT = 0.65
+#: Most bits in which two sketches differ. Texts of similarity 0.8 differ in 64 of 640 on average, and in
+#: more than this about as rarely as they share no band.
+MOST_APART = 126
 #: Words hashed at a time, which bounds the memory of a task.
 BLOCK_WORDS = 300_000
 
-SIGNED = T.StructType([T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
-NEAREST = T.StructType([T.StructField("agreement", T.DoubleType()), T.StructField("leader", T.StringType()), T.StructField("root", T.StringType())])
+SIGNED = T.StructType([T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.ArrayType(T.LongType()))])
 
 
 def mixed(x: np.ndarray, key: int) -> np.ndarray:
@@ -114,7 +114,7 @@ def _blocks(lengths: pd.Series) -> Iterator[slice]:
 @F.pandas_udf(SIGNED)
 def _signed(words: pd.Series) -> pd.DataFrame:
     """A key for each band of the signature, and one byte for each coordinate; NULL for texts without words."""
-    out: list[tuple[np.ndarray | None, bytes | None]] = []
+    out: list[tuple[np.ndarray | None, np.ndarray | None]] = []
     for block in _blocks(words.map(len)):
         signatures = dart_signatures(list(words.iloc[block]))
         bits = signatures.view(np.uint64).reshape(len(signatures), BANDS, BAND_ROWS)
@@ -122,32 +122,21 @@ def _signed(words: pd.Series) -> pd.DataFrame:
         for i in range(BAND_ROWS):
             keys = mixed(keys + bits[:, :, i], i + 1)
         sketches = (mixed(signatures.view(np.uint64), 9) & np.uint64(255)).astype(np.uint8)
-        out += [(None, None) if np.isinf(s[0]) else (k, b.tobytes()) for s, k, b in zip(signatures, keys.view(np.int64), sketches, strict=True)]
+        out += [(None, None) if np.isinf(s[0]) else (k, b.view(np.int64)) for s, k, b in zip(signatures, keys.view(np.int64), sketches, strict=True)]
     return pd.DataFrame(out, columns=["bands", "sketch"])
 
 
-@F.pandas_udf(NEAREST)
-def _nearest(sketch: pd.Series, root: pd.Series, leaders: pd.Series) -> pd.DataFrame:
-    """The leader of another component whose sketch agrees best with each text's own."""
-    out = []
-    for own, of, others in zip(sketch, root, leaders, strict=True):
-        others = [o for o in others if o["root"] != of]
-        if others:
-            same = np.frombuffer(b"".join(o["sketch"] for o in others), dtype=np.uint8).reshape(len(others), -1) == np.frombuffer(own, dtype=np.uint8)
-            agreement = same.mean(axis=1)
-            nearest = others[agreement.argmax()]
-            out.append((float(agreement.max()), nearest["node"], nearest["root"]))
-        else:
-            out.append((0.0, None, None))
-    return pd.DataFrame(out, columns=NEAREST.names)
-
-
 @F.pandas_udf(T.DoubleType())
 def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     parts = [similarities(list(left.iloc[b]), list(right.iloc[b])) for b in _blocks(left.map(len) + right.map(len))]
     return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
 
+def text_node() -> Column:
+    """The MD5 of the text column, which stands for all equal texts; NULL counts as its own text."""
+    return F.coalesce(F.unhex(F.md5("text")), F.lit(b""))
+
+
 def word_hashes(text: str) -> Column:
     """Hashes of the words of a text column, in order."""
     return F.transform(spaced_words(F.col(text)), lambda w: F.xxhash64(w))
@@ -161,46 +150,60 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return scored.filter(F.col("similarity") >= SIMILARITY).select("node", "leader")
 
 
-def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
-    """Up to PARTNERS pairs (node, leader) for each text: leaders of common buckets and other components that seem nearest.
+def _met(buckets: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs of texts from different components that share a bucket and have close sketches: node, leader, root, apart."""
+    apart = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(COORDINATES // 8)), F.lit(0))
+    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (apart <= MOST_APART)
+    return buckets.alias("a").join(others.alias("b"), met).select("a.node", F.col("b.node").alias("leader"), "b.root", apart.alias("apart"))
 
-    Each bucket names LEADERS of its texts, other ones in every turn. A bucket
-    of any size so gives one row per text, and rows of large buckets need not
-    meet in one task.
+
+def _nearest(buckets: DataFrame, turn: int) -> DataFrame:
+    """Up to PARTNERS pairs (node, leader) for each text, with the nearest leaders of its buckets.
+
+    Each bucket names LEADERS of its texts, other ones in every turn, so a
+    bucket of any size costs a few comparisons per text.
     """
-    chosen = [F.min(F.struct(F.xxhash64(F.lit(LEADERS * turn + i), "key", "node").alias("by"), "node", "root", "sketch")).alias(f"l{i}") for i in range(LEADERS)]
-    leaders = buckets.groupBy("key").agg(*chosen, F.min("root").alias("one"), F.max("root").alias("other"), F.count(F.lit(1)).alias("members")).filter("one <> other")
-    leaders = leaders.select("key", "members", F.array_distinct(F.array(*(f"l{i}" for i in range(LEADERS)))).alias("leaders"))
-    met = join_by_key(buckets, leaders, "leaders").select("node", _nearest("sketch", "root", "leaders").alias("n"))
-    nearest = met.filter(F.col("n.agreement") >= LEAST_AGREEMENT).groupBy("node", F.pmod(F.xxhash64("n.root"), F.lit(PARTNERS))).agg(F.max("n").alias("n"))
-    return nearest.select("node", "n.leader")
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.lit(turn), "key", "node")))
+    leaders = buckets.withColumn("place", place).filter(F.col("place") <= LEADERS).drop("place")
+    group = F.pmod(F.xxhash64("root"), F.lit(PARTNERS))
+    return _met(buckets, leaders).groupBy("node", group).agg(F.min(F.struct("apart", "leader")).alias("n")).select("node", "n.leader")
+
+
+def _open(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """The buckets whose texts the links leave in more than one component, with these as `root`."""
+    roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    rooted = stored(buckets.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted")
+    still = rooted.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other")).filter("one <> other")
+    return stored(rooted.join(still.select("key"), "key", "left_semi"), "open")
 
 
 def near_duplicate_links(signed: DataFrame, documents: DataFrame) -> DataFrame:
     """Verified links (node, leader) between different texts that join the texts of each class.
 
-    Texts with a common band meet in a bucket. Every text is compared with a
-    few that its sketch says are nearest among the leaders of its buckets. A
-    second turn, with other leaders, looks for links between the components
-    that the first one leaves. So the work grows with the number of texts, not
-    with the square of a bucket's size.
+    Texts with a common band meet in a bucket. In two turns every text is
+    compared with a few leaders of its buckets, which joins most texts of a
+    class at the cost of a few comparisons per text. Then all pairs of a bucket
+    that are still in different components are compared, so no link between
+    two components is left out, however large the bucket is.
     """
     bands = signed.filter(F.col("bands").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     bands = stored(bands, "bands")
     members = bands.select("node", F.explode("bands").alias("key"))
-    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    met = stored(join_by_key(members, shared, "shared-bands").select("key", "node"), "buckets")
-    needed = met.select("node").distinct()
-    sketches = stored(bands.join(needed, "node", "left_semi").select("node", "doc_id", "sketch"), "sketches")
-    own = documents.select(F.md5("text").alias("node"), "doc_id", "text")
+    shared = stored(members.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("key"), "shared")
+    met = stored(sift(members, shared, "key").join(shared, "key", "left_semi"), "members")
+    needed = stored(met.select("node").distinct(), "needed")
+    sketches = stored(sift(bands, needed, "node").join(needed, "node", "left_semi").select("node", "doc_id", "sketch"), "sketches")
+    own = sift(documents.select(text_node().alias("node"), "doc_id", "text"), needed, "node")
     same = (own["node"] == sketches["node"]) & own["doc_id"].eqNullSafe(sketches["doc_id"])
     texts = stored(own.join(sketches, same, "left_semi").dropDuplicates(["node", "doc_id"]).select("node", "text"), "texts")
 
     buckets = stored(met.join(sketches.select("node", "sketch"), "node").withColumn("root", F.col("node")), "buckets")
-    first = stored(_similar(stored(_candidates(buckets, 0), "candidates"), texts), "links")
-    roots = components(first.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-    buckets = stored(buckets.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets")
-    return first.unionByName(stored(_similar(stored(_candidates(buckets, 1), "candidates"), texts), "links"))
+    links = stored(_similar(stored(_nearest(buckets, 0), "nearest"), texts), "links")
+    buckets = _open(buckets, links)
+    links = links.unionByName(stored(_similar(stored(_nearest(buckets, 1), "nearest"), texts), "links"))
+    buckets = _open(buckets, links)
+    rest = _met(buckets, buckets).filter("node < leader").select("node", "leader").distinct()
+    return links.unionByName(stored(_similar(stored(rest, "rest"), texts), "links"))
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -212,7 +215,7 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     class. A document without words (NULL and empty texts too) is in the class
     of equal texts only; repeated rows are copies; an empty table gives none.
     """
-    signed = documents.select("doc_id", F.coalesce(F.md5("text"), F.lit("")).alias("node"), _signed(word_hashes("text")).alias("s"))
+    signed = documents.select("doc_id", text_node().alias("node"), _signed(word_hashes("text")).alias("s"))
     signed = stored(signed.select("doc_id", "node", "s.bands", "s.sketch"), "signatures")
     roots = components(near_duplicate_links(signed, documents).select(F.col("node").alias("a"), F.col("leader").alias("b")))
     nodes = signed.groupBy("node").agg(F.min("doc_id").alias("least")).join(roots, "node", "left")
@@ -230,6 +233,6 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     wordless, documents = documents.filter(~has_words), documents.filter(has_words)
     classes = duplicate_classes(documents)
     kept = classes.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("__id"), F.col("node").alias("__node")).distinct()
-    own = documents.withColumn("__text", F.coalesce(F.md5("text"), F.lit("")))
+    own = documents.withColumn("__text", text_node())
     same = (F.col("__text") == F.col("__node")) & F.col("doc_id").eqNullSafe(F.col("__id"))
     return own.join(kept, same, "left_semi").dropDuplicates(["__text", "doc_id"]).select(documents.columns).unionByName(wordless)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from binsift.llm import decontamination, mixing, near_duplicates, neighbour_quality, quality_rules, repeated_passages, sharding, toxicity, url_rules, warc
 from binsift.llm.components import components
-from binsift.llm.hot_keys import join_by_key
+from binsift.llm.hot_keys import join_by_key, sift
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, shard string, size long, node string"
 
@@ -120,6 +120,26 @@ def test_near_copies_meet_in_a_family_of_half_similar_texts(spark):
     assert all(classes[i] == classes[i + 1] for i in range(0, 120, 2))
 
 
+def test_no_near_copy_is_lost_in_a_large_bucket(spark):
+    """Made-up texts that all meet in one bucket, each with one near copy."""
+    texts = []
+    for i in range(60):
+        words = prose(900 + i, 60)
+        texts += [words, f"{words} last"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signed = docs.select("doc_id", near_duplicates.text_node().alias("node"), near_duplicates._signed(near_duplicates.word_hashes("text")).alias("s"))
+    signed = signed.select("doc_id", "node", F.array(F.lit(1).cast("long")).alias("bands"), "s.sketch")
+    links = near_duplicates.near_duplicate_links(signed, docs)
+    assert links.select(F.least("node", "leader"), F.greatest("node", "leader")).distinct().count() == 60
+
+
+def test_sifted_rows_hold_every_partner(spark):
+    rows, wanted = spark.range(50_000).withColumnRenamed("id", "key"), spark.range(0, 50_000, 10).withColumnRenamed("id", "key")
+    found = sift(rows, wanted, "key")
+    assert found.join(wanted, "key").count() == 5_000 and found.count() < 9_000
+    assert sift(rows, wanted.limit(0), "key").count() == 0
+
+
 def test_documents_without_words_all_stay(spark):
     docs = spark.createDataFrame([(0, None), (1, None), (2, ""), (3, ""), (4, " \n"), (5, " \n"), (6, "a b"), (7, "a b")], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in near_duplicates.drop_near_duplicates(docs).collect()) == [0, 1, 2, 3, 4, 5, 6]
