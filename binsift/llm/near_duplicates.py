@@ -30,7 +30,7 @@ PARTNERS = 4
 #: more than this about as rarely as they share no band.
 MOST_APART = 126
 #: Words hashed at a time, which bounds the memory of a task.
-BLOCK_WORDS = 300_000
+BLOCK_WORDS = 100_000
 
 SIGNED = T.StructType([T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.ArrayType(T.LongType()))])
 
