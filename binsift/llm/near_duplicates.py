@@ -29,6 +29,10 @@ PARTNERS = 4
 #: Most bits in which two sketches differ. Texts of similarity 0.8 differ in 64 of 640 on average, and in
 #: more than this about as rarely as they share no band.
 MOST_APART = 126
+#: 64-bit numbers of a sketch: one byte for each coordinate, then one bit for each of PARITY_BITS groups of
+#: shingles (whether their number is odd), then the number of shingles.
+COORDINATE_LONGS, PARITY_LONGS = COORDINATES // 8, 16
+PARITY_BITS = 64 * PARITY_LONGS
 #: Words hashed at a time, which bounds the memory of a task.
 BLOCK_WORDS = 100_000
 
@@ -66,7 +70,18 @@ def shingle_regions(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return text, mixed(shingles + (at - np.maximum.accumulate(np.where(first, at, 0))).astype(np.uint64), 77)
 
 
-def dart_signatures(texts: list[np.ndarray]) -> np.ndarray:
+def parity_sketches(text: np.ndarray, region: np.ndarray, n_texts: int) -> np.ndarray:
+    """PARITY_LONGS numbers for each text, whose bits tell which groups hold an odd number of its regions, and the number of regions.
+
+    Two texts differ in at most as many bits as there are regions in only one of them.
+    """
+    out, group = np.zeros((n_texts, PARITY_LONGS + 1), dtype=np.uint64), mixed(region, 78) % np.uint64(PARITY_BITS)
+    np.bitwise_xor.at(out, (text, (group >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (group & np.uint64(63)))
+    out[:, -1] = np.bincount(text, minlength=n_texts)
+    return out
+
+
+def dart_signatures(texts: list[np.ndarray], regions: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
     """Weighted min-hash signatures, one row of COORDINATES numbers per text; infinite for texts without words.
 
     Darts hit each region at the times of a Poisson process seeded by the
@@ -74,9 +89,9 @@ def dart_signatures(texts: list[np.ndarray]) -> np.ndarray:
     earliest dart, so two texts agree in a coordinate with the probability of
     their weighted Jaccard similarity. Only darts up to a time that gives
     about DARTS per text are thrown; texts with an untouched coordinate get
-    twice the time.
+    twice the time. `regions` are those of the texts, if they are known.
     """
-    text, region = shingle_regions(texts)
+    text, region = regions or shingle_regions(texts)
     earliest = np.full(len(texts) * COORDINATES, np.inf)
     until = DARTS / np.maximum(np.bincount(text, minlength=len(texts)), 1)
     while len(text):
@@ -113,16 +128,19 @@ def _blocks(lengths: pd.Series) -> Iterator[slice]:
 
 @F.pandas_udf(SIGNED)
 def _signed(words: pd.Series) -> pd.DataFrame:
-    """A key for each band of the signature, and one byte for each coordinate; NULL for texts without words."""
+    """A key for each band of the signature, and the sketch; NULL for texts without words."""
     out: list[tuple[np.ndarray | None, np.ndarray | None]] = []
     for block in _blocks(words.map(len)):
-        signatures = dart_signatures(list(words.iloc[block]))
+        texts = list(words.iloc[block])
+        regions = shingle_regions(texts)
+        signatures = dart_signatures(texts, regions)
         bits = signatures.view(np.uint64).reshape(len(signatures), BANDS, BAND_ROWS)
         keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bits), 1))
         for i in range(BAND_ROWS):
             keys = mixed(keys + bits[:, :, i], i + 1)
-        sketches = (mixed(signatures.view(np.uint64), 9) & np.uint64(255)).astype(np.uint8)
-        out += [(None, None) if np.isinf(s[0]) else (k, b.view(np.int64)) for s, k, b in zip(signatures, keys.view(np.int64), sketches, strict=True)]
+        coordinates = (mixed(signatures.view(np.uint64), 9) & np.uint64(255)).astype(np.uint8).view(np.uint64)
+        sketches = np.hstack([coordinates, parity_sketches(*regions, len(texts))]).view(np.int64)
+        out += [(None, None) if np.isinf(s[0]) else (k, b) for s, k, b in zip(signatures, keys.view(np.int64), sketches, strict=True)]
     return pd.DataFrame(out, columns=["bands", "sketch"])
 
 
@@ -151,9 +169,18 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _met(buckets: DataFrame, others: DataFrame) -> DataFrame:
-    """Pairs of texts from different components that share a bucket and have close sketches: node, leader, root, apart."""
-    apart = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(COORDINATES // 8)), F.lit(0))
-    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (apart <= MOST_APART)
+    """Pairs of texts from different components that share a bucket and have close sketches: node, leader, root, apart.
+
+    Of s shingles that two texts of similarity SIMILARITY have together, copies
+    counted, at most s * (1 - SIMILARITY) / (1 + SIMILARITY) are in one text
+    only. More odd groups than that can differ only between less similar texts,
+    so this test loses no link.
+    """
+    bits = lambda longs: sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in longs), F.lit(0))
+    apart, odd = bits(range(COORDINATE_LONGS)), bits(range(COORDINATE_LONGS, COORDINATE_LONGS + PARITY_LONGS))
+    shingles = F.col("a.sketch")[COORDINATE_LONGS + PARITY_LONGS] + F.col("b.sketch")[COORDINATE_LONGS + PARITY_LONGS]
+    similar = odd * (1 + SIMILARITY) <= shingles * (1 - SIMILARITY) + 1e-6
+    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & similar & (apart <= MOST_APART)
     return buckets.alias("a").join(others.alias("b"), met).select("a.node", F.col("b.node").alias("leader"), "b.root", apart.alias("apart"))
 
 

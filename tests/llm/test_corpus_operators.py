@@ -133,6 +133,35 @@ def test_no_near_copy_is_lost_in_a_large_bucket(spark):
     assert links.select(F.least("node", "leader"), F.greatest("node", "leader")).distinct().count() == 60
 
 
+def test_only_similar_texts_of_a_large_bucket_are_paired(spark):
+    """Made-up texts of one bucket: a family of similarity 0.7, and a near copy of each text of similarity 0.9."""
+    base, texts = prose(41, 200).split(), []
+    for i in range(40):
+        words = base.copy()
+        for k in range(4):
+            words[10 + 50 * k + i] = f"own{i}x{k}"
+        copy = words.copy()
+        copy[5], copy[195] = f"a{i}", f"b{i}"
+        texts += [" ".join(words), " ".join(copy)]
+    signed = spark.createDataFrame(list(enumerate(texts)), "node long, text string").select("node", F.lit(1).alias("key"), F.col("node").alias("root"), near_duplicates._signed(near_duplicates.word_hashes("text"))["sketch"].alias("sketch"))
+    met = {(r["node"], r["leader"]) for r in near_duplicates._met(signed, signed).collect() if r["node"] < r["leader"]}
+    words = [np.array([hash(w) for w in t.split()]) for t in texts]
+    pairs = [(i, j) for i in range(80) for j in range(i + 1, 80)]
+    scores = near_duplicates.similarities([words[i] for i, _ in pairs], [words[j] for _, j in pairs])
+    similar = {p for p, s in zip(pairs, scores, strict=True) if s >= near_duplicates.SIMILARITY}
+    assert len(similar) >= 40 and similar <= met and len(met) < 2 * len(similar)
+
+
+def test_parity_sketches_differ_in_no_more_bits_than_texts_in_shingles():
+    r = np.random.default_rng(1)
+    for n, changed in ((3, 1), (200, 20), (3000, 400)):
+        a = r.integers(0, 2**63, n).astype(np.uint64)
+        b = np.r_[a[changed:], r.integers(0, 2**63, changed).astype(np.uint64)]
+        one, other = near_duplicates.parity_sketches(np.repeat([0, 1], n), np.r_[a, b], 2)
+        assert one[-1] == other[-1] == n
+        assert 0 < np.bitwise_count(one[:-1] ^ other[:-1]).sum() <= 2 * changed
+
+
 def test_sifted_rows_hold_every_partner(spark):
     rows, wanted = spark.range(50_000).withColumnRenamed("id", "key"), spark.range(0, 50_000, 10).withColumnRenamed("id", "key")
     found = sift(rows, wanted, "key")
