@@ -21,8 +21,11 @@ LEAST_SHINGLES = PASSAGE_WORDS - SHINGLE + 1
 #: passage of 50 leaves two functions in three in agreement, so all FUNCTIONS together miss one in 30 of these
 #: passages; equal passages agree under every function.
 GRAM, FUNCTIONS = 8, 3
+#: Of PASSAGE_WORDS words with one changed, added or missing word, this many in a row are equal.
+FRAGMENT = PASSAGE_WORDS // 2
 
 WINDOWS = T.StructType([T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("places", T.ArrayType(T.IntegerType()))])
+EDITED = T.StructType([*WINDOWS.fields, T.StructField("added", T.ArrayType(T.BooleanType()))])
 SPANS = T.ArrayType(T.StructType([T.StructField(n, T.IntegerType()) for n in ("start", "end", "other_start", "other_end")]))
 COMPARED = T.StructType([T.StructField("passages", SPANS), T.StructField("covered", T.ArrayType(T.BooleanType()))])
 
@@ -145,23 +148,70 @@ def shared_passages(one: np.ndarray, other: np.ndarray, anchors: list[int]) -> l
     return [(s, e + SHINGLE - 1, t, f + SHINGLE - 1) for s, e, t, f in out]
 
 
-def run_hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A hash of the words of each run, equal for equal runs wherever they start."""
+def _power_sums(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word times a power of its place, the sums of these before each place, and the inverse powers."""
     base = 0x9E3779B97F4A7C15
-    powers = lambda factor: np.cumprod(np.r_[np.uint64(1), np.full(len(words), factor, dtype=np.uint64)])
-    sums = np.r_[np.uint64(0), np.cumsum(words.view(np.uint64) * powers(base)[:-1])]
-    return mixed((sums[starts + sizes] - sums[starts]) * powers(pow(base, -1, 2**64))[starts], 200)
+    powers = lambda factor: np.cumprod(np.r_[np.uint64(1), np.full(len(words) + 1, factor, dtype=np.uint64)])
+    terms = words.view(np.uint64) * powers(base)[: len(words)]
+    return terms, np.r_[np.uint64(0), np.cumsum(terms)], powers(pow(base, -1, 2**64))
 
 
-@F.pandas_udf(WINDOWS)
-def _runs_around(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-    """All runs of PASSAGE_WORDS words that hold the GRAM words at one of the places."""
+def run_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the `size` words at each start, equal for equal runs wherever they start."""
+    _, sums, inverse = _power_sums(words)
+    return mixed((sums[starts + size] - sums[starts]) * inverse[starts], 200)
+
+
+def edited_runs(words: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all runs that hold a fragment and an edited word before or after it: without this word, and as if it were another one.
+
+    A run of PASSAGE_WORDS + 1 words without one of them has the key that
+    `run_hashes` gives the PASSAGE_WORDS words that are left. Runs that differ
+    only in the edited word have one key too. Also returned: a place beside
+    the edit where the run agrees, and whether the word is left out.
+    """
+    terms, sums, inverse = _power_sums(words)
     out = []
-    for words, at in zip(texts, places, strict=True):
-        starts = np.unique(at[:, None] - np.arange(PASSAGE_WORDS - GRAM + 1))
-        starts = starts[(starts >= 0) & (starts + PASSAGE_WORDS <= len(words))]
-        out.append((run_hashes(words, starts, np.full(len(starts), PASSAGE_WORDS)).view(np.int64), starts))
-    return pd.DataFrame(out, columns=WINDOWS.names)
+    for size in (PASSAGE_WORDS, PASSAGE_WORDS + 1):
+        offset = np.r_[np.tile(np.arange(size - FRAGMENT), len(before)), np.tile(np.arange(FRAGMENT, size), len(after))]
+        edit = np.repeat(np.r_[before, after], size - FRAGMENT)
+        start = edit - offset
+        inside = (start >= 0) & (start + size <= len(words))
+        edit, start, offset = edit[inside], start[inside], offset[inside].astype(np.uint64)
+        if size == PASSAGE_WORDS:
+            keys = mixed((sums[start + size] - sums[start] - terms[edit]) * inverse[start] + mixed(offset, 202), 201)
+        else:
+            keys = mixed((sums[edit] - sums[start]) * inverse[start] + (sums[start + size] - sums[edit + 1]) * inverse[start + 1], 200)
+        out.append((keys, np.where(offset < SHINGLE, edit + 1, start), np.full(len(keys), size > PASSAGE_WORDS)))
+    keys, places, added = (np.concatenate(c) for c in zip(*out, strict=True))
+    return keys.view(np.int64), places.astype(np.int32), added
+
+
+def _around(size: int):
+    """A function for all runs of `size` words in passages of PASSAGE_WORDS words that hold the GRAM words at one of the places."""
+
+    @F.pandas_udf(WINDOWS)
+    def runs(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+        out = []
+        for words, at in zip(texts, places, strict=True):
+            starts = np.unique(at[:, None] + np.arange(GRAM - PASSAGE_WORDS, PASSAGE_WORDS - size + 1))
+            starts = starts[(starts >= 0) & (starts + size <= len(words))]
+            out.append((run_hashes(words, starts, size).view(np.int64), starts))
+        return pd.DataFrame(out, columns=WINDOWS.names)
+
+    return runs
+
+
+@F.pandas_udf(EDITED)
+def _edited(texts: pd.Series, starts: pd.Series, holders: pd.Series) -> pd.DataFrame:
+    """Runs edited where a shared fragment ends: where the fragment one word further on has other holders."""
+    out = []
+    for words, at, held in zip(texts, starts, holders, strict=True):
+        of = np.zeros(len(words) + 2, dtype=np.int64)  # by start + 1; no fragment has the holders 0
+        of[at + 1] = held
+        before, after = at[of[at] != held] - 1, at[of[at + 2] != held] + FRAGMENT
+        out.append(edited_runs(words, before[before >= 0], after[after < len(words)]))
+    return pd.DataFrame(out, columns=EDITED.names)
 
 
 @F.pandas_udf(COMPARED)
@@ -175,11 +225,12 @@ def _compared(left: pd.Series, right: pd.Series, places: pd.Series) -> pd.DataFr
     return pd.DataFrame(out, columns=COMPARED.names)
 
 
-def _meetings(windows: DataFrame) -> DataFrame:
-    """Each text with the least text that has a common key: node, leader, and the keys and their places as `anchors`."""
-    leaders = windows.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.count(F.lit(1)).alias("members"))
-    met = join_by_key(windows, leaders.filter("leader <> last").drop("last"), "leaders").filter("node <> leader")
-    return stored(met.groupBy("node", "leader").agg(F.collect_set(F.struct("key", "at")).alias("anchors")), "pairs")
+def _meetings(windows: DataFrame, *anchor: str) -> DataFrame:
+    """Each text with the least text that has a common key, not as an `added` one: node, leader, and the columns `anchor` of the keys as `anchors`."""
+    leader = F.min(F.when(~F.col("added"), F.col("node"))).alias("leader")
+    leaders = windows.groupBy("key").agg(leader, F.min("node").alias("least"), F.max("node").alias("last"), F.count(F.lit(1)).alias("members"))
+    met = join_by_key(windows, leaders.filter("least <> last and leader is not null").drop("least", "last"), "leaders").filter("node <> leader")
+    return stored(met.groupBy("node", "leader").agg(F.collect_set(F.struct(*anchor)).alias("anchors")), "pairs")
 
 
 def _verified(pairs: DataFrame, whole: DataFrame) -> DataFrame:
@@ -189,17 +240,38 @@ def _verified(pairs: DataFrame, whole: DataFrame) -> DataFrame:
     return stored(texts.select("node", "leader", "anchors", _compared(word_hashes("left"), word_hashes("right"), F.col("anchors.at")).alias("c")), "passages")
 
 
+def _runs(places: DataFrame) -> DataFrame:
+    """Keys under which texts with a common passage around the places meet: node, key, at, added.
+
+    `places` has node, text and places. Equal runs of PASSAGE_WORDS words have
+    one key, and so have runs with one changed, added or missing word. Such
+    runs have a fragment of FRAGMENT words in common that ends at the edit, so
+    only the ends of fragments that several texts hold are edited.
+    """
+    inline = lambda w, *more: F.inline(F.arrays_zip(F.col(f"{w}.keys").alias("key"), F.col(f"{w}.places").alias("at"), *more))
+    around = lambda size: places.select("node", _around(size)(word_hashes("text"), F.col("places")).alias("w")).select("node", inline("w"))
+    fragments = stored(around(FRAGMENT), "fragments")
+    holders = F.xxhash64(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node"))).alias("holders")
+    held = fragments.groupBy("key").agg(holders, F.min("node").alias("least"), F.max("node").alias("last"), F.count(F.lit(1)).alias("members"))
+    shared = join_by_key(fragments, held.filter("least <> last").select("key", "holders", "members"), "holders")
+    ends = shared.groupBy("node").agg(F.collect_list(F.struct("at", "holders")).alias("f")).join(places.select("node", "text"), "node")
+    edited = ends.select("node", _edited(word_hashes("text"), F.col("f.at"), F.col("f.holders")).alias("w"))
+    edited = edited.select("node", inline("w", F.col("w.added").alias("added")))
+    return stored(around(PASSAGE_WORDS).withColumn("added", F.lit(False)).unionByName(edited), "runs")
+
+
 def _passages(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Verified passages between different texts: node, leader, start, end, other_start, other_end.
 
     Texts with a common window key are compared with the least of them. Where
     that one shares the key but no passage, the others meet again by all runs
-    of PASSAGE_WORDS words around the place. Texts with such a run in common
-    share a passage, so no equal passage is left after this second turn.
+    of PASSAGE_WORDS words around the place, equal or with one edited word.
+    Texts with such a run in common share a passage, so none of these is left
+    after this second turn.
     """
     inline = lambda w: F.inline(F.arrays_zip(F.col(f"{w}.keys").alias("key"), F.col(f"{w}.places").alias("at")))
     windows = stored(texts.select("node", _windows(word_hashes("text")).alias("w")).select("node", inline("w")), "windows")
-    pairs = _meetings(windows)
+    pairs = _meetings(windows.withColumn("added", F.lit(False)), "key", "at")
     # One document stands for all with an equal text.
     needed = pairs.select(F.explode(F.array("node", "leader")).alias("of")).distinct().join(nodes.select(F.col("node").alias("of"), "least"), "of")
     same = (F.col("node") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("least"))
@@ -209,10 +281,10 @@ def _passages(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     tried = first.select("node", F.inline(F.arrays_zip(F.col("anchors.key").alias("key"), F.col("anchors.at").alias("at"), F.col("c.covered").alias("covered"))))
     keys = tried.groupBy("key").agg(F.bool_and("covered").alias("done"), F.min("node").alias("least"), F.max("node").alias("last"), F.count(F.lit(1)).alias("members"))
     missed = join_by_key(tried, keys.filter("least <> last and not done").select("key", "members"), "missed")
-    places = missed.groupBy("node").agg(F.collect_set("at").alias("places")).join(whole, "node")
-    runs = stored(places.select("node", _runs_around(word_hashes("text"), F.col("places")).alias("w")).select("node", inline("w")), "runs")
-    second = _verified(_meetings(runs), whole)
-    return first.unionByName(second).select("node", "leader", F.inline("c.passages"))
+    places = stored(missed.groupBy("node").agg(F.collect_set("at").alias("places")).join(whole, "node"), "places")
+    second = _verified(_meetings(_runs(places), "at"), whole)
+    found = lambda verified: verified.select("node", "leader", F.inline("c.passages"))
+    return found(first).unionByName(found(second))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:

@@ -83,6 +83,15 @@ def test_passages_are_found_beside_texts_that_share_only_a_phrase(spark):
     assert set(got) == {40, 41} and all(any(s <= 40 and e >= 92 for s, e, _ in p) for p in got.values())
 
 
+def test_passages_with_an_edited_word_are_found_beside_texts_that_share_only_a_phrase(spark):
+    line, rest = prose(22, 30), prose(23, 27)
+    alone = [f"{prose(1100 + i, 40)} {line} {prose(1200 + i, 40)} {rest}" for i in range(40)]
+    for one, other in (("this", "that"), ("", "more")):
+        both = [f"{prose(1300 + i, 40)} {line} {word} {rest} {prose(1400 + i, 40)}" for i, word in enumerate((one, other))]
+        got = passages_of(spark, alone + both)
+        assert set(got) == {40, 41} and all(any(s <= 40 and e >= 97 for s, e, _ in p) for p in got.values())
+
+
 def test_passages_with_changed_words_are_found():
     for n, changes in ((60, [30]), (97, [48]), (400, range(49, 390, 50))):
         one = np.arange(1000, 1000 + n)
