@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,9 +23,15 @@ LEAST_SHINGLES = PASSAGE_WORDS - SHINGLE + 1
 GRAM, FUNCTIONS = 8, 3
 #: Of PASSAGE_WORDS words with one changed, added or missing word, this many in a row are equal.
 FRAGMENT = PASSAGE_WORDS // 2
+#: Texts with an edited word between them first meet by runs that are STEP - 1 words shorter than a passage. One of
+#: these stands for STEP places of the edit, so a fifth of the keys will do. STEP divides FRAGMENT.
+STEP = 5
+#: What a run has at its edited word: nothing special, a word that others replace, or a word that others lack.
+EQUAL, CHANGED, ADDED = range(3)
 
 WINDOWS = T.StructType([T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("places", T.ArrayType(T.IntegerType()))])
-EDITED = T.StructType([*WINDOWS.fields, T.StructField("added", T.ArrayType(T.BooleanType()))])
+RUN = ("start", "offset", "kind")
+RUNS = T.StructType([T.StructField("key", T.ArrayType(T.LongType())), *(T.StructField(n, T.ArrayType(T.IntegerType())) for n in RUN)])
 SPANS = T.ArrayType(T.StructType([T.StructField(n, T.IntegerType()) for n in ("start", "end", "other_start", "other_end")]))
 COMPARED = T.StructType([T.StructField("passages", SPANS), T.StructField("covered", T.ArrayType(T.BooleanType()))])
 
@@ -148,70 +154,84 @@ def shared_passages(one: np.ndarray, other: np.ndarray, anchors: list[int]) -> l
     return [(s, e + SHINGLE - 1, t, f + SHINGLE - 1) for s, e, t, f in out]
 
 
-def _power_sums(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word times a power of its place, the sums of these before each place, and the inverse powers."""
+def run_hashes(words: np.ndarray, start: np.ndarray, offset: np.ndarray, kind: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the `size` words from each start on, equal for equal runs wherever they start.
+
+    A CHANGED run is hashed without the word at the offset, so runs that differ
+    only there have one hash. An ADDED run has one word more, and without it the
+    hash of the EQUAL run that is left.
+    """
     base = 0x9E3779B97F4A7C15
     powers = lambda factor: np.cumprod(np.r_[np.uint64(1), np.full(len(words) + 1, factor, dtype=np.uint64)])
-    terms = words.view(np.uint64) * powers(base)[: len(words)]
-    return terms, np.r_[np.uint64(0), np.cumsum(terms)], powers(pow(base, -1, 2**64))
+    sums = np.r_[np.uint64(0), np.cumsum(words.view(np.uint64) * powers(base)[: len(words)])]
+    inverse, edit = powers(pow(base, -1, 2**64)), start + offset
+    left, word, right = sums[edit] - sums[start], sums[edit + 1] - sums[edit], sums[start + size + (kind == ADDED)] - sums[edit + 1]
+    changed = (left + right) * inverse[start] + mixed(offset.astype(np.uint64), 201)
+    return mixed(np.select([kind == EQUAL, kind == CHANGED], [(left + word + right) * inverse[start], changed], left * inverse[start] + right * inverse[start + 1]), 200)
+
 
+def _keyed(words: np.ndarray, runs: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Key, start, offset and kind of those runs (rows of start, offset and kind) that lie inside the text and hold their edit."""
+    start, offset, kind = runs.astype(np.int64).T
+    inside = (start >= 0) & (start + size + (kind == ADDED) <= len(words)) & (offset < size + (kind == ADDED))
+    start, offset, kind = start[inside], offset[inside], kind[inside]
+    return run_hashes(words, start, offset, kind, size).view(np.int64), *(c.astype(np.int32) for c in (start, offset, kind))
 
-def run_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the `size` words at each start, equal for equal runs wherever they start."""
-    _, sums, inverse = _power_sums(words)
-    return mixed((sums[starts + size] - sums[starts]) * inverse[starts], 200)
 
+def _equal(starts: np.ndarray) -> np.ndarray:
+    return np.stack([starts, np.zeros_like(starts), np.full_like(starts, EQUAL)], axis=1)
 
-def edited_runs(words: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all runs that hold a fragment and an edited word before or after it: without this word, and as if it were another one.
 
-    A run of PASSAGE_WORDS + 1 words without one of them has the key that
-    `run_hashes` gives the PASSAGE_WORDS words that are left. Runs that differ
-    only in the edited word have one key too. Also returned: a place beside
-    the edit where the run agrees, and whether the word is left out.
+def edited_runs(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Shorter runs that hold a fragment and an edited word before or after it: start, offset of the edit and kind.
+
+    The edit is at every STEP-th place only. Each run of PASSAGE_WORDS words
+    with this edit holds one of these runs, which are STEP - 1 words shorter.
     """
-    terms, sums, inverse = _power_sums(words)
     out = []
-    for size in (PASSAGE_WORDS, PASSAGE_WORDS + 1):
-        offset = np.r_[np.tile(np.arange(size - FRAGMENT), len(before)), np.tile(np.arange(FRAGMENT, size), len(after))]
-        edit = np.repeat(np.r_[before, after], size - FRAGMENT)
-        start = edit - offset
-        inside = (start >= 0) & (start + size <= len(words))
-        edit, start, offset = edit[inside], start[inside], offset[inside].astype(np.uint64)
-        if size == PASSAGE_WORDS:
-            keys = mixed((sums[start + size] - sums[start] - terms[edit]) * inverse[start] + mixed(offset, 202), 201)
-        else:
-            keys = mixed((sums[edit] - sums[start]) * inverse[start] + (sums[start + size] - sums[edit + 1]) * inverse[start + 1], 200)
-        out.append((keys, np.where(offset < SHINGLE, edit + 1, start), np.full(len(keys), size > PASSAGE_WORDS)))
-    keys, places, added = (np.concatenate(c) for c in zip(*out, strict=True))
-    return keys.view(np.int64), places.astype(np.int32), added
+    for kind in (CHANGED, ADDED):
+        size = PASSAGE_WORDS - STEP + 1 + (kind == ADDED)
+        for edits, offsets in ((before, np.arange(0, size - FRAGMENT, STEP)), (after, np.arange(FRAGMENT, size, STEP))):
+            offset, edit = np.tile(offsets, len(edits)), np.repeat(edits, len(offsets))
+            out.append(np.stack([edit - offset, offset, np.full_like(edit, kind)], axis=1))
+    return np.concatenate(out)
+
+
+def whole_runs(shorter: np.ndarray) -> np.ndarray:
+    """All runs of PASSAGE_WORDS words that hold one of the shorter runs, with the same edit."""
+    earlier = np.tile(np.arange(STEP), len(shorter))
+    start, offset, kind = np.repeat(shorter, STEP, axis=0).T
+    return np.unique(np.stack([start - earlier, np.where(kind == EQUAL, 0, offset + earlier), kind], axis=1), axis=0)
 
 
 def _around(size: int):
     """A function for all runs of `size` words in passages of PASSAGE_WORDS words that hold the GRAM words at one of the places."""
 
-    @F.pandas_udf(WINDOWS)
+    @F.pandas_udf(RUNS)
     def runs(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        out = []
-        for words, at in zip(texts, places, strict=True):
-            starts = np.unique(at[:, None] + np.arange(GRAM - PASSAGE_WORDS, PASSAGE_WORDS - size + 1))
-            starts = starts[(starts >= 0) & (starts + size <= len(words))]
-            out.append((run_hashes(words, starts, size).view(np.int64), starts))
-        return pd.DataFrame(out, columns=WINDOWS.names)
+        around = np.arange(GRAM - PASSAGE_WORDS, PASSAGE_WORDS - size + 1)
+        return pd.DataFrame([_keyed(w, _equal(np.unique(at[:, None] + around)), size) for w, at in zip(texts, places, strict=True)], columns=RUNS.names)
 
     return runs
 
 
-@F.pandas_udf(EDITED)
+@F.pandas_udf(RUNS)
 def _edited(texts: pd.Series, starts: pd.Series, holders: pd.Series) -> pd.DataFrame:
-    """Runs edited where a shared fragment ends: where the fragment one word further on has other holders."""
+    """Shorter runs edited where a shared fragment ends: where the fragment one word further on has other holders."""
     out = []
     for words, at, held in zip(texts, starts, holders, strict=True):
         of = np.zeros(len(words) + 2, dtype=np.int64)  # by start + 1; no fragment has the holders 0
         of[at + 1] = held
         before, after = at[of[at] != held] - 1, at[of[at + 2] != held] + FRAGMENT
-        out.append(edited_runs(words, before[before >= 0], after[after < len(words)]))
-    return pd.DataFrame(out, columns=EDITED.names)
+        out.append(_keyed(words, edited_runs(before[before >= 0], after[after < len(words)]), PASSAGE_WORDS - STEP + 1))
+    return pd.DataFrame(out, columns=RUNS.names)
+
+
+@F.pandas_udf(RUNS)
+def _whole(texts: pd.Series, starts: pd.Series, offsets: pd.Series, kinds: pd.Series) -> pd.DataFrame:
+    """All runs of PASSAGE_WORDS words that hold one of the shorter runs."""
+    columns = zip(texts, starts, offsets, kinds, strict=True)
+    return pd.DataFrame([_keyed(words, whole_runs(np.stack(run, axis=1)), PASSAGE_WORDS) for words, *run in columns], columns=RUNS.names)
 
 
 @F.pandas_udf(COMPARED)
@@ -225,9 +245,9 @@ def _compared(left: pd.Series, right: pd.Series, places: pd.Series) -> pd.DataFr
     return pd.DataFrame(out, columns=COMPARED.names)
 
 
-def _meetings(windows: DataFrame, *anchor: str) -> DataFrame:
-    """Each text with the least text that has a common key, not as an `added` one: node, leader, and the columns `anchor` of the keys as `anchors`."""
-    leader = F.min(F.when(~F.col("added"), F.col("node"))).alias("leader")
+def _meetings(windows: DataFrame, *anchor: str | Column) -> DataFrame:
+    """Each text with the least text that has a common key, not as an ADDED run: node, leader, and the columns `anchor` of the keys as `anchors`."""
+    leader = F.min(F.when(F.col("kind") != ADDED, F.col("node"))).alias("leader")
     leaders = windows.groupBy("key").agg(leader, F.min("node").alias("least"), F.max("node").alias("last"), F.count(F.lit(1)).alias("members"))
     met = join_by_key(windows, leaders.filter("least <> last and leader is not null").drop("least", "last"), "leaders").filter("node <> leader")
     return stored(met.groupBy("node", "leader").agg(F.collect_set(F.struct(*anchor)).alias("anchors")), "pairs")
@@ -240,51 +260,68 @@ def _verified(pairs: DataFrame, whole: DataFrame) -> DataFrame:
     return stored(texts.select("node", "leader", "anchors", _compared(word_hashes("left"), word_hashes("right"), F.col("anchors.at")).alias("c")), "passages")
 
 
-def _runs(places: DataFrame) -> DataFrame:
-    """Keys under which texts with a common passage around the places meet: node, key, at, added.
+def _missed(verified: DataFrame, *anchor: str) -> DataFrame:
+    """The anchors of keys under which some text has no passage with the leader: node, and the columns `anchor`.
 
-    `places` has node, text and places. Equal runs of PASSAGE_WORDS words have
-    one key, and so have runs with one changed, added or missing word. Such
-    runs have a fragment of FRAGMENT words in common that ends at the edit, so
-    only the ends of fragments that several texts hold are edited.
+    All texts of such a key are kept, since any of them may be the partner.
     """
-    inline = lambda w, *more: F.inline(F.arrays_zip(F.col(f"{w}.keys").alias("key"), F.col(f"{w}.places").alias("at"), *more))
-    around = lambda size: places.select("node", _around(size)(word_hashes("text"), F.col("places")).alias("w")).select("node", inline("w"))
-    fragments = stored(around(FRAGMENT), "fragments")
+    fields = [F.col(f"anchors.{n}").alias(n) for n in ("key", *anchor)]
+    tried = verified.select("node", F.inline(F.arrays_zip(*fields, F.col("c.covered").alias("covered"))))
+    keys = tried.groupBy("key").agg(F.bool_and("covered").alias("done"), F.min("node").alias("least"), F.max("node").alias("last"), F.count(F.lit(1)).alias("members"))
+    return join_by_key(tried, keys.filter("least <> last and not done").select("key", "members"), "missed").select("node", *anchor)
+
+
+def _keys(runs: Column) -> Column:
+    return F.inline(F.arrays_zip(*(runs[n].alias(n) for n in RUNS.names)))
+
+
+def _shorter_runs(places: DataFrame) -> DataFrame:
+    """Keys under which texts with a common passage around the places meet: node, key, start, offset, kind.
+
+    `places` has node, text and places. Equal runs have one key, and so have
+    runs with one changed, added or missing word. Such runs have a fragment of
+    FRAGMENT words in common that ends at the edit, so only the ends of
+    fragments that several texts hold are edited.
+    """
+    around = lambda size: places.select("node", _around(size)(word_hashes("text"), F.col("places")).alias("w")).select("node", _keys(F.col("w")))
+    fragments = stored(around(FRAGMENT).select("node", "key", "start"), "fragments")
     holders = F.xxhash64(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node"))).alias("holders")
     held = fragments.groupBy("key").agg(holders, F.min("node").alias("least"), F.max("node").alias("last"), F.count(F.lit(1)).alias("members"))
     shared = join_by_key(fragments, held.filter("least <> last").select("key", "holders", "members"), "holders")
-    ends = shared.groupBy("node").agg(F.collect_list(F.struct("at", "holders")).alias("f")).join(places.select("node", "text"), "node")
-    edited = ends.select("node", _edited(word_hashes("text"), F.col("f.at"), F.col("f.holders")).alias("w"))
-    edited = edited.select("node", inline("w", F.col("w.added").alias("added")))
-    return stored(around(PASSAGE_WORDS).withColumn("added", F.lit(False)).unionByName(edited), "runs")
+    ends = shared.groupBy("node").agg(F.collect_list(F.struct("start", "holders")).alias("f")).join(places.select("node", "text"), "node")
+    edited = ends.select("node", _edited(word_hashes("text"), F.col("f.start"), F.col("f.holders")).alias("w"))
+    return stored(around(PASSAGE_WORDS - STEP + 1).unionByName(edited.select("node", _keys(F.col("w")))), "runs")
 
 
 def _passages(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Verified passages between different texts: node, leader, start, end, other_start, other_end.
 
     Texts with a common window key are compared with the least of them. Where
-    that one shares the key but no passage, the others meet again by all runs
-    of PASSAGE_WORDS words around the place, equal or with one edited word.
-    Texts with such a run in common share a passage, so none of these is left
-    after this second turn.
+    that one shares the key but no passage, the others meet again by slightly
+    shorter runs around the place, equal or with one edited word, and where
+    this leader has no passage either, by the runs of PASSAGE_WORDS words that
+    hold the shorter one. Texts with such a run in common share a passage, so
+    none of these is left after this last turn.
     """
     inline = lambda w: F.inline(F.arrays_zip(F.col(f"{w}.keys").alias("key"), F.col(f"{w}.places").alias("at")))
     windows = stored(texts.select("node", _windows(word_hashes("text")).alias("w")).select("node", inline("w")), "windows")
-    pairs = _meetings(windows.withColumn("added", F.lit(False)), "key", "at")
+    pairs = _meetings(windows.withColumn("kind", F.lit(EQUAL)), "key", "at")
     # One document stands for all with an equal text.
     needed = pairs.select(F.explode(F.array("node", "leader")).alias("of")).distinct().join(nodes.select(F.col("node").alias("of"), "least"), "of")
     same = (F.col("node") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("least"))
     whole = stored(texts.join(needed, same, "left_semi").dropDuplicates(["node", "doc_id"]).select("node", "text"), "texts")
     first = _verified(pairs, whole)
 
-    tried = first.select("node", F.inline(F.arrays_zip(F.col("anchors.key").alias("key"), F.col("anchors.at").alias("at"), F.col("c.covered").alias("covered"))))
-    keys = tried.groupBy("key").agg(F.bool_and("covered").alias("done"), F.min("node").alias("least"), F.max("node").alias("last"), F.count(F.lit(1)).alias("members"))
-    missed = join_by_key(tried, keys.filter("least <> last and not done").select("key", "members"), "missed")
-    places = stored(missed.groupBy("node").agg(F.collect_set("at").alias("places")).join(whole, "node"), "places")
-    second = _verified(_meetings(_runs(places), "at"), whole)
+    places = stored(_missed(first, "at").groupBy("node").agg(F.collect_set("at").alias("places")).join(whole, "node"), "places")
+    # A place beside the edit where the runs agree.
+    at = F.when((F.col("kind") != EQUAL) & (F.col("offset") < SHINGLE), F.col("start") + F.col("offset") + 1).otherwise(F.col("start")).alias("at")
+    second = _verified(_meetings(_shorter_runs(places), "key", at, *RUN), whole)
+
+    left = _missed(second, *RUN).groupBy("node").agg(F.collect_set(F.struct(*RUN)).alias("r")).join(whole, "node")
+    runs = left.select("node", _whole(word_hashes("text"), *(F.col(f"r.{n}") for n in RUN)).alias("w")).select("node", _keys(F.col("w")))
+    third = _verified(_meetings(stored(runs, "whole_runs"), at), whole)
     found = lambda verified: verified.select("node", "leader", F.inline("c.passages"))
-    return found(first).unionByName(found(second))
+    return found(first).unionByName(found(second)).unionByName(found(third))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:

@@ -92,6 +92,30 @@ def test_passages_with_an_edited_word_are_found_beside_texts_that_share_only_a_p
         assert set(got) == {40, 41} and all(any(s <= 40 and e >= 97 for s, e, _ in p) for p in got.values())
 
 
+def test_edited_passages_meet_by_few_keys_wherever_the_edit_is():
+    size = repeated_passages.PASSAGE_WORDS
+    short, passage = size - repeated_passages.STEP + 1, np.arange(1000, 1050)
+
+    def keyed(words, runs, n):
+        return {key: run for key, *run in zip(*repeated_passages._keyed(words, runs, n), strict=True)}
+
+    def text(i, edit, word, skip):
+        return np.concatenate([np.arange(60) + 100 * i, passage[:edit], np.array(word, dtype=int), passage[edit + skip :], np.arange(60) + 100 * i + 5000])
+
+    equal = repeated_passages._equal(np.arange(170))
+    for edit in range(1, size - 1):
+        ends, none = np.array([60 + edit]), np.array([], dtype=int)
+        edited = repeated_passages.edited_runs(*((ends, none) if edit < size // 2 else (none, ends)))
+        assert len(edited) <= 10
+        changed, added = (text(1, edit, [7], 1), text(2, edit, [8], 1)), (text(3, edit, [9], 0), text(4, edit, [], 0))
+        for (one, other), runs in ((changed, edited), (added, equal)):
+            a, b = keyed(one, edited, short), keyed(other, runs, short)
+            common = a.keys() & b.keys()
+            assert common
+            whole = (keyed(words, repeated_passages.whole_runs(np.array([side[k] for k in common])), size) for words, side in ((one, a), (other, b)))
+            assert set(next(whole)) & set(next(whole))
+
+
 def test_passages_with_changed_words_are_found():
     for n, changes in ((60, [30]), (97, [48]), (400, range(49, 390, 50))):
         one = np.arange(1000, 1000 + n)
