@@ -119,7 +119,7 @@ def similarities(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return shared / np.maximum(np.bincount(pair, minlength=len(left)) - shared, 1)
 
 
-def _blocks(lengths: pd.Series) -> Iterator[slice]:
+def blocks(lengths: pd.Series) -> Iterator[slice]:
     """Slices of about BLOCK_WORDS words."""
     block = (lengths.cumsum() // BLOCK_WORDS).to_numpy()
     edges = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
@@ -130,7 +130,7 @@ def _blocks(lengths: pd.Series) -> Iterator[slice]:
 def _signed(words: pd.Series) -> pd.DataFrame:
     """A key for each band of the signature, and the sketch; NULL for texts without words."""
     out: list[tuple[np.ndarray | None, np.ndarray | None]] = []
-    for block in _blocks(words.map(len)):
+    for block in blocks(words.map(len)):
         texts = list(words.iloc[block])
         regions = shingle_regions(texts)
         signatures = dart_signatures(texts, regions)
@@ -146,7 +146,7 @@ def _signed(words: pd.Series) -> pd.DataFrame:
 
 @F.pandas_udf(T.DoubleType())
 def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-    parts = [similarities(list(left.iloc[b]), list(right.iloc[b])) for b in _blocks(left.map(len) + right.map(len))]
+    parts = [similarities(list(left.iloc[b]), list(right.iloc[b])) for b in blocks(left.map(len) + right.map(len))]
     return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
 

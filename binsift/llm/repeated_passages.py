@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .hot_keys import join_by_key
-from .near_duplicates import mixed, word_hashes
+from .near_duplicates import blocks, mixed, word_hashes
 from .storage import stored
+from .words import spaced_words
 
 SHINGLE = 5
 #: Fewest words of a passage, and least Jaccard similarity of two passages' shingles.
@@ -45,39 +46,59 @@ def shingles(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
     return mixed(out, 2)
 
 
-def compact_windows(values: np.ndarray, least: int) -> list[int]:
-    """Places of the minima of all runs of `least` or more values.
+def compact_windows(values: np.ndarray, least: int, starts: np.ndarray) -> np.ndarray:
+    """Places of the minima of the runs of `least` values from `starts` on, the first of equal values.
 
-    These are the upper nodes of the Cartesian tree of the values: the least
-    value of a range is the minimum of every run in the range that holds its
-    place, and the ranges on both sides are split in the same way. So a few
-    windows (about two for each `least` values) stand for all runs.
+    The minimum of a longer run is also that of each run of `least` values in
+    it that holds its place. Neighbouring runs mostly have the same minimum, so
+    a few windows (about two for each `least` values) stand for all runs.
     """
-    found, open_ranges = [], [(0, len(values))]
-    while open_ranges:
-        a, b = open_ranges.pop()
-        if b - a >= least:
-            at = a + int(values[a:b].argmin())
-            found.append(at)
-            open_ranges += [(a, at), (at + 1, b)]
-    return found
-
-
-def window_minima(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and places of a text's compact windows under each hash function."""
-    grams, keys, places = shingles(words, GRAM), [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
-    for function in range(FUNCTIONS if len(words) >= PASSAGE_WORDS else 0):
+    at, size = np.arange(len(values)), 1
+    while size < least:
+        step = min(size, least - size)
+        at = np.where(values[step:] < values[:-step], at[step:], at[:-step])
+        values, size = np.minimum(values[step:], values[:-step]), size + step
+    return at[starts][np.diff(at[starts], prepend=-1) > 0]
+
+
+def window_minima(words: np.ndarray, lengths: list[int] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and places of the compact windows of texts under each hash function, and how many windows each text has.
+
+    `words` holds the texts one after the other; without `lengths` it is one text.
+    """
+    sizes = np.array([len(words)] if lengths is None else lengths, dtype=np.int64)
+    text, ends, grams = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes), shingles(words, GRAM)
+    starts = np.flatnonzero(np.arange(len(text)) + PASSAGE_WORDS <= ends[text])
+    keys, places = [], []
+    for function in range(FUNCTIONS):
         values = mixed(grams, 100 + function)
-        at = np.array(compact_windows(values, PASSAGE_WORDS - GRAM + 1))
+        at = compact_windows(values, PASSAGE_WORDS - GRAM + 1, starts)
         keys.append(values[at])
         places.append(at)
-    return np.concatenate(keys).view(np.int64), np.concatenate(places).astype(np.int32)
+    at = np.concatenate(places)
+    order = np.argsort(text[at], kind="stable")
+    at, keys_by_text = at[order], np.concatenate(keys)[order]
+    return keys_by_text.view(np.int64), (at - (ends - sizes)[text[at]]).astype(np.int32), np.bincount(text[at], minlength=len(sizes))
+
+
+def short_hashes(text: str) -> Column:
+    """Hashes of the words of a text column in 32 bits, which take no more room than the text.
+
+    Passages are runs of many equal words, so that two words have one hash by chance does not matter.
+    """
+    return F.transform(spaced_words(F.col(text)), lambda w: F.hash(w))
 
 
 @F.pandas_udf(WINDOWS)
 def _windows(texts: pd.Series) -> pd.DataFrame:
-    found = [window_minima(words) for words in texts]
-    return pd.DataFrame({"keys": [keys for keys, _ in found], "places": [places for _, places in found]})
+    keys, places = [], []
+    lengths = texts.map(len)
+    for block in blocks(lengths):
+        found, at, counts = window_minima(np.concatenate(texts.iloc[block].to_list()), lengths.iloc[block].to_list())
+        cuts = np.cumsum(counts)[:-1]
+        keys += np.split(found, cuts)
+        places += np.split(at, cuts)
+    return pd.DataFrame({"keys": keys, "places": places})
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -87,15 +108,16 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def _similar_starts(same: np.ndarray) -> np.ndarray:
     """For each end, where the longest run up to it starts of which 8/9 are shared, as in texts of equal length and similarity 0.8."""
-    total = np.r_[0, np.cumsum(np.where(same, 1, -8))]
+    total = np.zeros(len(same) + 1, dtype=np.int64)
+    np.cumsum(np.where(same, 1, -8), out=total[1:])
     return np.searchsorted(-np.minimum.accumulate(total), -total)
 
 
 def _similar_run(same: np.ndarray, starts: np.ndarray, at: int) -> tuple[int, int]:
     """The longest of these runs through `at`, without unshared ends if it is long enough without them."""
-    ends = np.arange(at + 1, len(starts))
-    best = np.where(starts[ends] <= at, ends - starts[ends], 0).argmax()
-    start, end = int(starts[ends[best]]), int(ends[best])
+    after = starts[at + 1 :]
+    end = at + 1 + int(np.where(after <= at, np.arange(at + 1, len(starts)) - after, 0).argmax())
+    start = int(starts[end])
     shared = start + np.flatnonzero(same[start:end])
     inner = int(shared[0]), int(shared[-1]) + 1
     return inner if inner[1] - inner[0] >= LEAST_SHINGLES else (start, end)
@@ -108,31 +130,48 @@ def _equal_run(same: np.ndarray, starts: np.ndarray, at: int) -> tuple[int, int]
     return int(apart[i - 1]) + 1 if i else 0, int(apart[i]) if i < len(apart) else len(same)
 
 
-def shared_passages(one: np.ndarray, other: np.ndarray, anchors: list[int]) -> list[tuple[int, int, int, int]]:
+def shared_passages(one: np.ndarray, other: np.ndarray, anchors: list[int] | np.ndarray) -> list[tuple[int, int, int, int]]:
     """Verified passages (start, end, other start, other end; in words) of two texts.
 
     Anchors are places in the first text whose shingle is in the other one
     too; the passage is looked for at every place where the other text has it.
     """
-    a, b, out = shingles(one), shingles(other), []
+    both = shingles(np.concatenate([one, other]))
+    a, b = both[: max(0, len(one) - SHINGLE + 1)], both[len(one) :]
     in_b = _among(a, np.sort(b))
     starts = _similar_starts(in_b)
     long_ends = np.flatnonzero(np.arange(len(starts)) - starts >= LEAST_SHINGLES)
     # Most texts with a common key share a phrase only: no run that is long enough holds the anchor.
     edges = np.bincount(starts[long_ends], minlength=len(starts)) - np.bincount(long_ends, minlength=len(starts))
     in_run = np.cumsum(edges) > 0
-    seen: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, set]] = {}  # runs of a text that repeats itself come up often
-    for i in sorted(anchors):
-        if not in_b[i] or not in_run[i] or any(s <= i < e for s, e, _, _ in out):
-            continue
+    tries = np.zeros(len(a), dtype=bool)
+    tries[anchors] = True
+    places = np.flatnonzero(tries & in_b & in_run[:-1]).tolist()
+    if not places:
+        return []
+
+    # Shingles are numbered, so that a set of them is an array of marks.
+    known, numbers = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = numbers[: len(a)], numbers[len(a) :]
+
+    def marks(run: np.ndarray) -> np.ndarray:
+        marked = np.zeros(len(known), dtype=bool)
+        marked[run] = True
+        return marked
+
+    seen: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray, set]] = {}  # runs of a text that repeats itself come up often
+    out, done = [], 0
+    for i in places:
+        if i < done:
+            continue  # inside a passage, since each one holds its anchor
         for run in (_similar_run, _equal_run):  # the longest similar passage, or else the longest equal one
             start, end = run(in_b, starts, i)
             if end - start < LEAST_SHINGLES:
                 break  # the equal run lies inside the similar one
             if (start, end) not in seen:
-                in_a = _among(b, np.sort(a[start:end]))
-                seen[start, end] = in_a, _similar_starts(in_a), set()
-            in_a, back, failed = seen[start, end]
+                x = marks(a[start:end])
+                seen[start, end] = x, x[b], _similar_starts(x[b]), set()
+            x, in_a, back, failed = seen[start, end]
             if (run, a[i]) in failed:
                 continue
             tried, found = 0, []
@@ -143,12 +182,12 @@ def shared_passages(one: np.ndarray, other: np.ndarray, anchors: list[int]) -> l
                 tried = stop
                 if stop - begin < LEAST_SHINGLES:
                     continue
-                x, y = np.unique(a[start:end]), np.unique(b[begin:stop])
-                both = int(_among(x, y).sum())
-                if both >= SIMILARITY * (len(x) + len(y) - both):
+                y = marks(b[begin:stop])
+                if np.count_nonzero(x & y) >= SIMILARITY * np.count_nonzero(x | y):
                     found.append((start, end, begin, stop))
             if found:
                 out += [f for k, f in enumerate(found) if k == 0 or f[2:] not in {o[2:] for o in out}]
+                done = max(done, end)
                 break
             failed.add((run, a[i]))
     return [(s, e + SHINGLE - 1, t, f + SHINGLE - 1) for s, e, t, f in out]
@@ -163,7 +202,7 @@ def run_hashes(words: np.ndarray, start: np.ndarray, offset: np.ndarray, kind: n
     """
     base = 0x9E3779B97F4A7C15
     powers = lambda factor: np.cumprod(np.r_[np.uint64(1), np.full(len(words) + 1, factor, dtype=np.uint64)])
-    sums = np.r_[np.uint64(0), np.cumsum(words.view(np.uint64) * powers(base)[: len(words)])]
+    sums = np.r_[np.uint64(0), np.cumsum(words.astype(np.int64).view(np.uint64) * powers(base)[: len(words)])]
     inverse, edit = powers(pow(base, -1, 2**64)), start + offset
     left, word, right = sums[edit] - sums[start], sums[edit + 1] - sums[edit], sums[start + size + (kind == ADDED)] - sums[edit + 1]
     changed = (left + right) * inverse[start] + mixed(offset.astype(np.uint64), 201)
@@ -238,26 +277,29 @@ def _whole(texts: pd.Series, starts: pd.Series, offsets: pd.Series, kinds: pd.Se
 def _compared(left: pd.Series, right: pd.Series, places: pd.Series) -> pd.DataFrame:
     names, out = ("start", "end", "other_start", "other_end"), []
     for one, other, at in zip(left, right, places, strict=True):
-        passages, covered = shared_passages(one, other, at.tolist()), np.zeros(len(at), dtype=bool)
+        passages, covered = shared_passages(one, other, at), np.zeros(len(at), dtype=bool)
         for s, e, _, _ in passages:
             covered |= (s <= at) & (at < e)
         out.append(([dict(zip(names, p, strict=True)) for p in passages], covered))
     return pd.DataFrame(out, columns=COMPARED.names)
 
 
-def _meetings(windows: DataFrame, *anchor: str | Column) -> DataFrame:
-    """Each text with the least text that has a common key, not as an ADDED run: node, leader, and the columns `anchor` of the keys as `anchors`."""
+def _meetings(windows: DataFrame, *anchor: str | Column, gather=F.collect_list) -> DataFrame:
+    """Each text with the least text that has a common key, not as an ADDED run: node, leader, and the columns `anchor` of the keys as `anchors`.
+
+    Where equal texts may each bring their keys, `gather` is collect_set.
+    """
     leader = F.min(F.when(F.col("kind") != ADDED, F.col("node"))).alias("leader")
     leaders = windows.groupBy("key").agg(leader, F.min("node").alias("least"), F.max("node").alias("last"), F.count(F.lit(1)).alias("members"))
     met = join_by_key(windows, leaders.filter("least <> last and leader is not null").drop("least", "last"), "leaders").filter("node <> leader")
-    return stored(met.groupBy("node", "leader").agg(F.collect_set(F.struct(*anchor)).alias("anchors")), "pairs")
+    return stored(met.groupBy("node", "leader").agg(gather(F.struct(*anchor)).alias("anchors")), "pairs")
 
 
 def _verified(pairs: DataFrame, whole: DataFrame) -> DataFrame:
     """The pairs with their verified passages, and which anchors these cover."""
-    right = whole.select(F.col("node").alias("leader"), F.col("text").alias("right"))
-    texts = pairs.join(whole.withColumnRenamed("text", "left"), "node").join(right, "leader")
-    return stored(texts.select("node", "leader", "anchors", _compared(word_hashes("left"), word_hashes("right"), F.col("anchors.at")).alias("c")), "passages")
+    right = whole.select(F.col("node").alias("leader"), F.col("words").alias("right"))
+    texts = pairs.join(whole.withColumnRenamed("words", "left"), "node").join(right, "leader")
+    return stored(texts.select("node", "leader", "anchors", _compared("left", "right", F.col("anchors.at")).alias("c")), "passages")
 
 
 def _missed(verified: DataFrame, *anchor: str) -> DataFrame:
@@ -278,18 +320,18 @@ def _keys(runs: Column) -> Column:
 def _shorter_runs(places: DataFrame) -> DataFrame:
     """Keys under which texts with a common passage around the places meet: node, key, start, offset, kind.
 
-    `places` has node, text and places. Equal runs have one key, and so have
+    `places` has node, words and places. Equal runs have one key, and so have
     runs with one changed, added or missing word. Such runs have a fragment of
     FRAGMENT words in common that ends at the edit, so only the ends of
     fragments that several texts hold are edited.
     """
-    around = lambda size: places.select("node", _around(size)(word_hashes("text"), F.col("places")).alias("w")).select("node", _keys(F.col("w")))
+    around = lambda size: places.select("node", _around(size)("words", "places").alias("w")).select("node", _keys(F.col("w")))
     fragments = stored(around(FRAGMENT).select("node", "key", "start"), "fragments")
     holders = F.xxhash64(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node"))).alias("holders")
     held = fragments.groupBy("key").agg(holders, F.min("node").alias("least"), F.max("node").alias("last"), F.count(F.lit(1)).alias("members"))
     shared = join_by_key(fragments, held.filter("least <> last").select("key", "holders", "members"), "holders")
-    ends = shared.groupBy("node").agg(F.collect_list(F.struct("start", "holders")).alias("f")).join(places.select("node", "text"), "node")
-    edited = ends.select("node", _edited(word_hashes("text"), F.col("f.start"), F.col("f.holders")).alias("w"))
+    ends = shared.groupBy("node").agg(F.collect_list(F.struct("start", "holders")).alias("f")).join(places.select("node", "words"), "node")
+    edited = ends.select("node", _edited("words", F.col("f.start"), F.col("f.holders")).alias("w"))
     return stored(around(PASSAGE_WORDS - STEP + 1).unionByName(edited.select("node", _keys(F.col("w")))), "runs")
 
 
@@ -305,11 +347,11 @@ def _passages(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     inline = lambda w: F.inline(F.arrays_zip(F.col(f"{w}.keys").alias("key"), F.col(f"{w}.places").alias("at")))
     windows = stored(texts.select("node", _windows(word_hashes("text")).alias("w")).select("node", inline("w")), "windows")
-    pairs = _meetings(windows.withColumn("kind", F.lit(EQUAL)), "key", "at")
+    pairs = _meetings(windows.withColumn("kind", F.lit(EQUAL)), "key", "at", gather=F.collect_set)
     # One document stands for all with an equal text.
     needed = pairs.select(F.explode(F.array("node", "leader")).alias("of")).distinct().join(nodes.select(F.col("node").alias("of"), "least"), "of")
     same = (F.col("node") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("least"))
-    whole = stored(texts.join(needed, same, "left_semi").dropDuplicates(["node", "doc_id"]).select("node", "text"), "texts")
+    whole = stored(texts.join(needed, same, "left_semi").dropDuplicates(["node", "doc_id"]).select("node", short_hashes("text").alias("words")), "texts")
     first = _verified(pairs, whole)
 
     places = stored(_missed(first, "at").groupBy("node").agg(F.collect_set("at").alias("places")).join(whole, "node"), "places")
@@ -318,7 +360,7 @@ def _passages(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     second = _verified(_meetings(_shorter_runs(places), "key", at, *RUN), whole)
 
     left = _missed(second, *RUN).groupBy("node").agg(F.collect_set(F.struct(*RUN)).alias("r")).join(whole, "node")
-    runs = left.select("node", _whole(word_hashes("text"), *(F.col(f"r.{n}") for n in RUN)).alias("w")).select("node", _keys(F.col("w")))
+    runs = left.select("node", _whole("words", *(F.col(f"r.{n}") for n in RUN)).alias("w")).select("node", _keys(F.col("w")))
     third = _verified(_meetings(stored(runs, "whole_runs"), at), whole)
     found = lambda verified: verified.select("node", "leader", F.inline("c.passages"))
     return found(first).unionByName(found(second)).unionByName(found(third))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from binsift.llm import decontamination, mixing, near_duplicates, neighbour_quality, quality_rules, repeated_passages, sharding, toxicity, url_rules, warc
 from binsift.llm.components import components
 from binsift.llm.hot_keys import join_by_key, sift
+from binsift.llm.storage import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, shard string, size long, node string"
 
@@ -126,6 +127,30 @@ def test_passages_with_changed_words_are_found():
         assert set(repeated_passages.window_minima(a)[0]) & set(repeated_passages.window_minima(b)[0])
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in disk.getAllFiles().mkString("|").split("|") if "shuffle_" in f}
+    before = shuffled()
+    table = stored(spark.range(1000).groupBy((F.col("id") % 10).alias("key")).count(), "counts")
+    assert not shuffled() - before
+    assert table.count() == 10
+
+
+def test_windows_of_texts_hashed_together_are_the_minima_of_all_long_runs():
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(0, 2**62, n) for n in (70, 0, 49, 50, 120)] + [np.tile(np.arange(9), 12)]
+    keys, places, counts = repeated_passages.window_minima(np.concatenate(texts), [len(t) for t in texts])
+    cuts = np.cumsum(counts)[:-1]
+    least = repeated_passages.PASSAGE_WORDS - repeated_passages.GRAM + 1
+    for text, key, at in zip(texts, np.split(keys, cuts), np.split(places, cuts), strict=True):
+        grams, expected = repeated_passages.shingles(text, repeated_passages.GRAM), set()
+        for function in range(repeated_passages.FUNCTIONS):
+            values = near_duplicates.mixed(grams, 100 + function)
+            minima = {a + int(values[a:b].argmin()) for a in range(len(values)) for b in range(a + least, len(values) + 1)}
+            expected |= {(int(values[p : p + 1].view(np.int64)[0]), p) for p in minima}
+        assert set(zip(key.tolist(), at.tolist(), strict=True)) == expected
+
+
 def test_a_passage_is_found_behind_a_fragment_of_it():
     passage = np.arange(1000, 1055)
     one, other = np.r_[np.arange(50), passage], np.r_[passage[:40], np.arange(200, 300), passage]
