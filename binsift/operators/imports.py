stream_triage: read the import entries once

Symptom: stream_triage and every other job that resolves ordinal imports scanned the import entries twice.
Evidence: the plan joined two filtered scans of the table by a union, one for named entries and one for entries imported by ordinal; 4,000 samples with 159,763 entries made 344,297 rows read.
Fix: one left join with the list of ordinal names, in which only entries imported by ordinal have a key to look up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1204 -> 851 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 65 -> 38 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5250 -> 3336 s, shuffle 6.36 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 18.10 -> 18.07 GB, longest task 92 -> 58 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1099 -> 788 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 58 -> 35 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -21,19 +21,18 @@ from ..functions.labels import import_library
 def resolve_ordinals(import_entries: DataFrame, ordinal_names: DataFrame, keep_ordinal: bool = False) -> DataFrame:
     """Each import entry with ``name``: func, else the listed ordinal name, else ``ord<N>``.
 
-    Only entries imported by ordinal alone take part in the lookup join; the
-    named entries (nearly all rows, and a popular library's rows are a large
-    share) pass by without a shuffle.
+    The entries are read once. Only those imported by ordinal alone have a key
+    to look up. Where the list of names is too long to be broadcast, the named
+    entries (nearly all rows, many of one popular library) are dealt by path,
+    so they do not meet in one task.
     """
     names = ordinal_names.select(F.lower("dll").alias("_dll"), F.col("ordinal").alias("_ord"), F.col("func").alias("_fn"))
     names = names.dropDuplicates(["_dll", "_ord"])
     by_ordinal = F.col("func").isNull() & F.col("ordinal").isNotNull()
-    lookup = import_entries.filter(by_ordinal)
-    joined = lookup.join(
-        names, (F.lower(lookup["dll"]) == names["_dll"]) & (lookup["ordinal"] == names["_ord"]), "left"
-    ).drop("_dll", "_ord")
-    named = import_entries.filter(~by_ordinal).withColumn("_fn", F.lit(None).cast("string"))
-    both = named.unionByName(joined)
+    library = F.when(by_ordinal, F.lower("dll")).otherwise(F.col("path"))
+    both = import_entries.join(
+        names, (library == F.col("_dll")) & (F.when(by_ordinal, F.col("ordinal")) == F.col("_ord")), "left"
+    )
     name = F.coalesce(
         F.col("func"), F.col("_fn"), F.when(F.col("ordinal").isNotNull(), F.concat(F.lit("ord"), F.col("ordinal").cast("string")))
     )
