match_version_info_terms: search for no patterns, since version terms read no matches

Symptom: the cost of match_version_info_terms grew with the bytes of the executables times the number of patterns.
Evidence: on 1,500 executables (12 MB of content) the stage that searches every content for all text patterns took 29.4 of 50.2 CPU seconds, and no version term reads its matches.
Fix: only patterns that the version terms read are searched for, as in match_imports and match_overlay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 550 -> 380 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1763 -> 733 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 106 -> 49 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 578 -> 355 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -221,11 +221,15 @@ def signature_scan(spark, folder):
     return T.signature_scan(_inputs(spark, folder))
 
 
-def _term_rules(spark, folder, samples=C.accepted_samples):
-    """Executables with the features that the term catalog reads, and the compiled catalog."""
+def _term_rules(spark, folder, samples=C.accepted_samples, terms=None):
+    """Executables with the features that the term catalog reads, and the compiled catalog.
+
+    For one kind of ``terms``, only patterns that these read are searched for.
+    """
     rules, patterns = _t(spark, folder, "term_rules"), _t(spark, folder, "term_patterns")
     compiled = K.compile_catalog(K.load_signature_catalog(rules, patterns), patterns)
-    return M.sample_features(samples(_t(spark, folder, "executables")), compiled), compiled
+    patterns = M.term_patterns(compiled, terms) if terms else None
+    return M.sample_features(samples(_t(spark, folder, "executables")), compiled, patterns=patterns), compiled
 
 
 def _holding(features, compiled):
@@ -251,7 +255,7 @@ def match_resources_terms(spark, folder):
 
 def match_version_info_terms(spark, folder):
     """Each version-string term of the term catalog's conditions on each PE executable, with the string found."""
-    f, compiled = _term_rules(spark, folder)
+    f, compiled = _term_rules(spark, folder, terms="version")
     return M.term_rows(f.filter(F.col("format") == "pe"), compiled, "version", with_value=True, value_type="string")
 
 

@@ -8,7 +8,7 @@ from binsift.operators import matching as M
 from binsift.plans import jobs
 
 
-@pytest.mark.parametrize("job", ["match_imports", "match_overlay"])
+@pytest.mark.parametrize("job", ["match_imports", "match_overlay", "match_version_info_terms"])
 def test_terms_that_read_no_match_search_for_no_pattern(spark, small, monkeypatch, job):
     searched, probe_rows = [], M.probe_rows
 
