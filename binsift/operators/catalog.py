project_match_meta: text patterns are searched for by their text first

Symptom: the CPU time of project_match_meta, and of every other scan, goes to text patterns that are searched for in the whole content of each sample.
Evidence: in stack samples of a run over 4,000 samples nearly half of the task time was regex search; fullword patterns looked at the neighbouring character at every place, and groups around plain texts kept Java from skipping ahead.
Fix: the regex begins with the text, outside any group, and checks the characters around it only where the text occurs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 948 -> 693 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 68 -> 46 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4912 -> 3085 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 5.91 GB, longest task 91 -> 61 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1052 -> 694 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 76 -> 44 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -96,18 +96,20 @@ def _text_forms(text, modifiers):
     full = F.array_contains(modifiers, "fullword")
     wide = F.array_contains(modifiers, "wide")
     ascii_ = F.array_contains(modifiers, "ascii") | ~wide
+    n = F.length(F.encode(text, "UTF-16LE")) / 2
 
-    def wrap(body, before, after):
+    # The text comes first, so that a search skips most places by it alone and looks around it only where it occurs.
+    def wrap(body, neighbour, size):
         body = F.when(nocase, F.concat(F.lit("(?i:"), body, F.lit(")"))).otherwise(body)
-        return F.when(full, F.concat(F.lit(before), body, F.lit(after))).otherwise(body)
+        before = F.concat(F.lit(f"(?<!{neighbour}{ANY_BYTE}{{"), size.cast("int").cast("string"), F.lit("})"))
+        return F.when(full, F.concat(body, before, F.lit(f"(?!{neighbour})"))).otherwise(body)
 
-    ascii_re = wrap(ascii_body, "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])")
-    wide_re = wrap(wide_body, "(?<![0-9A-Za-z]\\x00)", "(?![0-9A-Za-z]\\x00)")
+    ascii_re = wrap(ascii_body, "[0-9A-Za-z]", n)
+    wide_re = wrap(wide_body, "[0-9A-Za-z]\\x00", 2 * n)
     forms = F.concat_ws("|", F.when(ascii_, ascii_re), F.when(wide, wide_re))
-    n = F.length(F.encode(text, "UTF-16LE")) / 2
     width = F.when(wide, 2 * n).otherwise(n).cast("long")
     # without any form the pattern occurs nowhere
-    return F.when(forms == "", F.lit("(?!)")).otherwise(F.concat(F.lit("(?:"), forms, F.lit(")"))), width
+    return F.when(forms == "", F.lit("(?!)")).otherwise(forms), width
 
 
 def compile_patterns(patterns: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def compile_patterns(patterns: DataFrame) -> DataFrame:
     """
     tokens = F.split(F.trim(F.col("hex")), r"\s+")
     hex_ok = F.forall(tokens, lambda t: t.rlike(HEX_TOKEN))
-    hex_regex = F.concat(F.lit("(?:"), F.array_join(F.transform(tokens, _token_regex), ""), F.lit(")"))
+    hex_regex = F.array_join(F.transform(tokens, _token_regex), "")
     hex_width = F.aggregate(F.transform(tokens, _token_width), F.lit(0).cast("long"), lambda a, b: a + b)
     text_regex, text_width = _text_forms(F.col("text"), F.coalesce(F.col("modifiers"), F.array().cast("array<string>")))
     one_source = F.col("hex").isNotNull() != F.col("text").isNotNull()

@@ -63,12 +63,13 @@ def _broadcast_if_small(df: DataFrame, approx_bytes: int) -> DataFrame:
 
 
 def _search_regex(p: Pattern, mode: str) -> str:
+    """The regex that finds the pattern; outside a group, Java skips ahead in search of a plain text."""
     if mode == "anchored" and p.anchor is not None:
         span = int(p.hi) - int(p.lo)
         return f"(?s)^(.{{{CONTEXT}}}.{{0,{span}}}?)(?:{p.regex})"
     if mode == "all":
         return f"(?s)(?=(?:{p.regex}))"
-    return f"(?s)(?:{p.regex})"
+    return f"(?s){p.regex}"
 
 
 def pattern_frame(spark: SparkSession, compiled: CompiledCatalog, modes=("anchored",), patterns=None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from binsift.operators.classify import accepted_samples
 from binsift.plans import triage as T
 
 from .pe_builder import elf64, pe32
+from .test_pattern_brute_force import _text_starts
 
 RULES = "format string, arch string, kind string, rule string, private boolean, condition string, meta map<string,string>"
 PATTERNS = (
@@ -88,6 +91,30 @@ def test_all_occurrences_of_text(spark, compiled):
     assert got == [("fam/good.exe", 0x253), ("fam/good.exe", 0x260)]
 
 
+def test_texts_beside_letters_and_at_the_ends(spark):
+    """Every set of modifiers, anywhere and under an anchor, against a plain search; the search begins with the text."""
+    modifiers = [list(m) for n in range(5) for m in combinations(["ascii", "wide", "nocase", "fullword"], n)]
+    wide = lambda t: t.encode("utf-16le")
+    body = {0x204: b"xhello hello9 HELLO.hello", 0x230: wide("xhello hello9 HELLO.") + wide("hello") + b"x", 0x280: wide("hello")}
+    contents = {"end.exe": pe32(body=body, overlay=b"-hello"), "joined.exe": pe32(body={0x204: b"xhello hellox"}, overlay=b"\0" + wide("hello"))}
+    samples = spark.createDataFrame([(k, len(v), v) for k, v in contents.items()], "path string, length bigint, content binary")
+    places = {"any": (None, None, None), "range": ("file", 0x20B, 0x290), "spot": ("file", 0x20B, 0x20B)}
+    rules = spark.createDataFrame([("pe", "x86", "packer", f"r{i}", False, None, {}) for i in range(len(modifiers))], RULES)
+    patterns = spark.createDataFrame(
+        [("pe", "x86", "packer", f"r{i}", f"${name}", None, "hello", m, *at) for i, m in enumerate(modifiers) for name, at in places.items()], PATTERNS)
+    compiled = K.compile_catalog(K.load_signature_catalog(rules, patterns), patterns)
+    rows = M.match_rows(M.prepare_samples(accepted_samples(samples)), compiled).collect()
+    want = set()
+    for i, m in enumerate(modifiers):
+        for name, (anchor, lo, hi) in places.items():
+            for path, content in contents.items():
+                starts = [s for s in _text_starts(content, "hello", m) if anchor is None or lo <= s <= hi]
+                want |= {(path, f"r{i}", f"${name}", min(starts))} if starts else set()
+    assert {(r.path, r.rule, r.pattern_id, r.start) for r in rows} == want
+    plain = [M._search_regex(p, "anchored") for p in compiled.patterns if p.anchor is None and "nocase" not in modifiers[int(p.rule[1:])]]
+    assert len(plain) == 8 and all(regex.startswith("(?s)\\x68") for regex in plain)
+
+
 def test_signature_scan_reports_public_rules_once(spark, catalog):
     rules, patterns = catalog
     empty = spark.createDataFrame([], "path string, dll_pos int, func_pos int, dll string, func string, ordinal int")
